@@ -10,7 +10,7 @@ and otherwise shuffles both sides, splitting a skewed key across tasks.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -24,20 +24,23 @@ from commerce_lake.defaults import ORDER_STATUSES
 class Check:
     """A row check on one column.
 
-    ``fails`` is a predicate that is true for a failing row; ``case`` is the
-    offending value reported (null for a missing value). ``unique`` checks are
-    evaluated with a keyed count instead of a row predicate.
+    ``fails`` builds a predicate that is true for a failing row; ``case`` builds
+    the offending value reported (null for a missing value). ``unique`` checks
+    are evaluated with a keyed count instead of a row predicate. Builders keep
+    contracts free of Column objects until a session exists.
     """
 
     column: str
     name: str
-    fails: Column | None = None
-    case: Column | None = None
+    fails: Callable[[], Column] | None = None
+    case: Callable[[], Column] | None = None
     unique: bool = False
 
 
 def not_null(column: str) -> Check:
-    return Check(column, "not_null", F.col(column).isNull(), F.lit(None).cast("string"))
+    return Check(
+        column, "not_null", lambda: F.col(column).isNull(), lambda: F.lit(None).cast("string")
+    )
 
 
 def unique(column: str) -> Check:
@@ -45,18 +48,27 @@ def unique(column: str) -> Check:
 
 
 def accepted_values(column: str, values: Sequence[str]) -> Check:
-    c = F.col(column)
-    return Check(column, "accepted_values", c.isNotNull() & ~c.isin(*values), c.cast("string"))
+    return Check(
+        column,
+        "accepted_values",
+        lambda: F.col(column).isNotNull() & ~F.col(column).isin(*values),
+        lambda: F.col(column).cast("string"),
+    )
 
 
 def min_value(column: str, low) -> Check:
-    c = F.col(column)
-    return Check(column, "min_value", c < F.lit(low), c.cast("string"))
+    return Check(
+        column, "min_value", lambda: F.col(column) < F.lit(low), lambda: F.col(column).cast("string")
+    )
 
 
 def min_exclusive(column: str, low) -> Check:
-    c = F.col(column)
-    return Check(column, "min_exclusive", c <= F.lit(low), c.cast("string"))
+    return Check(
+        column,
+        "min_exclusive",
+        lambda: F.col(column) <= F.lit(low),
+        lambda: F.col(column).cast("string"),
+    )
 
 
 ORDERS_CONTRACT = (
@@ -119,7 +131,7 @@ def contract_failures(df: DataFrame, checks: Sequence[Check], keep: Sequence[str
             fails = F.coalesce(F.col(f"__is_dup_{check.column}"), F.lit(False))
             case = F.col(check.column).cast("string")
         else:
-            fails, case = check.fails, check.case
+            fails, case = check.fails(), check.case()
         entries.append(
             F.when(
                 fails,

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from commerce_lake.functions.dedup import latest_first, latest_per_key, newest_first
 from commerce_lake.functions.exprs import utc_date
 
-ZERO_MONEY = F.lit(0).cast("decimal(12,2)")
 
 SILVER_ORDER_COLUMNS = (
     "order_id", "customer_id", "status", "currency", "subtotal", "discount_amount",
@@ -48,7 +47,7 @@ def finish_orders(latest: DataFrame) -> DataFrame:
         "status",
         "currency",
         *[
-            F.coalesce(F.col(c), ZERO_MONEY).alias(c)
+            F.coalesce(F.col(c), F.lit(0).cast("decimal(12,2)")).alias(c)
             for c in ("subtotal", "discount_amount", "tax_amount", "shipping_amount")
         ],
         "total_amount",
