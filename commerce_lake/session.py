@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings every job needs for correct results. Timestamps are UTC instants and
@@ -29,14 +32,22 @@ def prepare(spark: SparkSession) -> SparkSession:
 def work_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or keep stream state write there. The cluster sets it;
-    a job never invents a machine-local folder.
+    Jobs that cut lineage or keep stream state write there. On a cluster the
+    setting must name a folder every executor sees; only a local session (one
+    machine, as in tests) gets a fresh temporary folder when it is unset.
     """
-    value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not value:
-        value = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    value = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
+            )
+        value = tempfile.mkdtemp(prefix="commerce-lake-")
+        sc.setCheckpointDir(value)
     return value.rstrip("/")
+
+
+def run_dir(spark: SparkSession, prefix: str) -> str:
+    """A fresh folder for one job run under the shared work folder."""
+    return f"{work_dir(spark)}/{prefix}-{uuid.uuid4().hex}"
