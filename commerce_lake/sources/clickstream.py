@@ -44,53 +44,69 @@ def decode_records(records: DataFrame) -> DataFrame:
     """Attach the decoded event and a reject reason to every record.
 
     Adds ``is_blank``, ``reason`` (null for accepted events), the event fields,
-    ``event_ts`` (UTC) and a typed ``properties`` struct.
+    ``event_ts`` (UTC) and a typed ``properties`` struct. The value is parsed
+    once per record; every field is then read from the parsed Variant.
     """
     value = F.col("record_value")
     trimmed = F.trim(value)
-    parsed = F.try_parse_json(value)
-    is_object = parsed.isNotNull() & trimmed.startswith("{") & trimmed.endswith("}")
-    ts_text = _get(parsed, "$.timestamp")
-    event_ts = F.when(ts_text.rlike(ISO_TIMESTAMP), ts_text.try_cast("timestamp"))
-    props = F.struct(
-        *[_get(parsed, f"$.properties.{name}", typ).alias(name) for name, typ in PROPERTY_FIELDS]
+    parsed = records.select(
+        "*",
+        F.try_parse_json(value).alias("_v"),
+        (trimmed.startswith("{") & trimmed.endswith("}")).alias("_braced"),
+    ).select(
+        "*",
+        _get(F.col("_v"), "$.timestamp").alias("_ts_text"),
+        _get(F.col("_v"), "$.properties", "variant").alias("_props"),
     )
+    doc, props_v, ts_text = F.col("_v"), F.col("_props"), F.col("_ts_text")
+    is_object = doc.isNotNull() & F.coalesce(F.col("_braced"), F.lit(False))
+    event_ts = F.when(ts_text.rlike(ISO_TIMESTAMP), ts_text.try_cast("timestamp"))
+    props = F.struct(*[_get(props_v, f"$.{name}", typ).alias(name) for name, typ in PROPERTY_FIELDS])
     is_blank = F.coalesce(value.rlike(BLANK), F.lit(True))
     reason = (
         F.when(is_blank, F.lit(None))
         .when(~is_object, F.lit("malformed"))
         .when(event_ts.isNull(), F.lit("bad_timestamp"))
     )
-    return records.select(
-        "*",
+    return parsed.select(
+        *records.columns,
         is_blank.alias("is_blank"),
         reason.cast("string").alias("reason"),
-        *[_get(parsed, f"$.{name}").alias(name) for name in EVENT_FIELDS],
+        *[_get(doc, f"$.{name}").alias(name) for name in EVENT_FIELDS],
         event_ts.alias("event_ts"),
         props.alias("properties"),
     )
 
 
+def _keep(decoded: DataFrame, wanted, columns) -> DataFrame:
+    """Rows of ``decoded`` for which ``wanted`` holds, as a flat-map of each
+    record to zero or one output row. Written as a generator rather than a
+    filter so the decode is evaluated once per record and never copied into a
+    pushed-down predicate."""
+    row = F.struct(wanted.alias("_wanted"), *[F.col(c).alias(c) for c in columns])
+    picked = F.explode(F.filter(F.array(row), lambda r: r["_wanted"])).alias("_r")
+    return decoded.select(picked).select(*[F.col(f"_r.{c}").alias(c) for c in columns])
+
+
 def accepted_events(records: DataFrame) -> DataFrame:
     """Typed events of every non-blank record that decodes cleanly (repeats kept)."""
     decoded = decode_records(records)
-    return decoded.filter(~F.col("is_blank") & F.col("reason").isNull()).select(
-        "record_offset",
-        "record_partition",
-        "record_key",
-        "received_at",
-        *EVENT_FIELDS,
-        "event_ts",
-        "properties",
+    ok = ~F.col("is_blank") & F.col("reason").isNull()
+    return _keep(
+        decoded,
+        ok,
+        [
+            "record_offset", "record_partition", "record_key", "received_at",
+            *EVENT_FIELDS, "event_ts", "properties",
+        ],
     )
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """Quarantine rows: every non-blank record that could not be decoded, with why."""
     decoded = decode_records(records)
-    return decoded.filter(~F.col("is_blank") & F.col("reason").isNotNull()).select(
-        "record_offset", "record_key", "reason", "record_value", "received_at"
-    )
+    bad = ~F.col("is_blank") & F.col("reason").isNotNull()
+    return _keep(decoded, bad, ["record_offset", "record_key", "reason", "record_value", "received_at"])
 
 
 def unique_events(events: DataFrame) -> DataFrame:
