@@ -148,6 +148,37 @@ def contract_failures(df: DataFrame, checks: Sequence[Check], keep: Sequence[str
     )
 
 
+def validate(
+    df: DataFrame, checks: Sequence[Check], types: dict[str, str], keep: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Coerce ``df`` to the contract's column types and list every failure.
+
+    A non-null value that does not convert is a ``dtype`` failure; NaN counts as
+    missing. Rows are never dropped and the run is never stopped: the coerced
+    frame is returned together with the failures, and callers decide.
+    """
+    coerced_cols, type_checks = [], []
+    for c in df.columns:
+        if c in types:
+            raw = F.col(c)
+            if dict(df.dtypes)[c] in ("double", "float"):
+                raw = F.when(~F.isnan(raw), raw)
+            converted = raw.try_cast(types[c])
+            coerced_cols.append(converted.alias(c))
+            type_checks.append(
+                Check(
+                    c,
+                    "dtype",
+                    lambda c=c, t=types[c]: F.col(c).isNotNull() & F.col(c).try_cast(t).isNull(),
+                    lambda c=c: F.col(c).cast("string"),
+                )
+            )
+        else:
+            coerced_cols.append(F.col(c))
+    failures = contract_failures(df, [*type_checks, *checks], keep)
+    return df.select(*coerced_cols), failures
+
+
 def order_contract_failures(orders: DataFrame) -> DataFrame:
     return contract_failures(orders, ORDERS_CONTRACT, ["order_id"])
 

@@ -109,6 +109,20 @@ def rejected_records(records: DataFrame) -> DataFrame:
     return _keep(decoded, bad, ["record_offset", "record_key", "reason", "record_value", "received_at"])
 
 
+def read_event_lines(spark, path: str) -> DataFrame:
+    """Landed JSON-lines event files as records (one line each), ready for
+    ``accepted_events`` / ``rejected_records``. The file name stands in for the
+    topic key; the line's position is not needed downstream."""
+    lines = spark.read.text(path)
+    return lines.select(
+        F.monotonically_increasing_id().alias("record_offset"),
+        F.lit(None).cast("int").alias("record_partition"),
+        F.col("_metadata.file_name").alias("record_key"),
+        F.col("value").alias("record_value"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+    )
+
+
 def unique_events(events: DataFrame) -> DataFrame:
     """One row per event_id: the copy with the smallest record offset.
 
