@@ -154,29 +154,32 @@ def validate(
     """Coerce ``df`` to the contract's column types and list every failure.
 
     A non-null value that does not convert is a ``dtype`` failure; NaN counts as
-    missing. Rows are never dropped and the run is never stopped: the coerced
-    frame is returned together with the failures, and callers decide.
+    missing. The contract's checks run on the coerced values. Rows are never
+    dropped and the run is never stopped: the coerced frame is returned together
+    with the failures, and callers decide.
     """
-    coerced_cols, type_checks = [], []
+    kinds = dict(df.dtypes)
+    coerced_cols, raw_cols, type_checks = [], [], []
     for c in df.columns:
-        if c in types:
-            raw = F.col(c)
-            if dict(df.dtypes)[c] in ("double", "float"):
-                raw = F.when(~F.isnan(raw), raw)
-            converted = raw.try_cast(types[c])
-            coerced_cols.append(converted.alias(c))
-            type_checks.append(
-                Check(
-                    c,
-                    "dtype",
-                    lambda c=c, t=types[c]: F.col(c).isNotNull() & F.col(c).try_cast(t).isNull(),
-                    lambda c=c: F.col(c).cast("string"),
-                )
-            )
-        else:
+        if c not in types:
             coerced_cols.append(F.col(c))
-    failures = contract_failures(df, [*type_checks, *checks], keep)
-    return df.select(*coerced_cols), failures
+            continue
+        raw = F.col(c)
+        if kinds[c] in ("double", "float"):
+            raw = F.when(~F.isnan(raw), raw)
+        coerced_cols.append(raw.try_cast(types[c]).alias(c))
+        raw_cols.append(F.col(c).cast("string").alias(f"__raw_{c}"))
+        type_checks.append(
+            Check(
+                c,
+                "dtype",
+                lambda c=c: F.col(f"__raw_{c}").isNotNull() & F.col(c).isNull(),
+                lambda c=c: F.col(f"__raw_{c}"),
+            )
+        )
+    coerced = df.select(*coerced_cols, *raw_cols)
+    failures = contract_failures(coerced, [*type_checks, *checks], keep)
+    return coerced.select(*df.columns), failures
 
 
 def order_contract_failures(orders: DataFrame) -> DataFrame:

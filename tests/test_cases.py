@@ -365,3 +365,29 @@ def test_create_update_delete_then_replayed_update_leaves_no_row(spark):
     state = cdc.apply_changes(None, cdc.decode_changes(df, cdc.ORDERS))
     assert cdc.current_rows(state, cdc.ORDERS).count() == 0
     assert state.first()._op == "d"
+
+
+def test_validate_coerces_and_reports_bad_values(spark):
+    df = spark.createDataFrame(
+        [("o1", "c1", "pending", "12.5", "2024-01-01"), ("o2", "c1", "shipped", "abc", None)],
+        "order_id string, customer_id string, status string, total_amount string, created_at string",
+    )
+    data, failures = quality.validate(
+        df, quality.ORDERS_CONTRACT, {"total_amount": "decimal(12,2)", "created_at": "timestamp"}, ["order_id"]
+    )
+    assert data.count() == 2 and dict(data.dtypes)["total_amount"] == "decimal(12,2)"
+    got = {(r.order_id, r.column_name, r.check_name) for r in failures.collect()}
+    assert ("o2", "total_amount", "dtype") in got and ("o2", "created_at", "not_null") in got
+
+
+def test_event_lines_decode_like_topic_records(spark, scratch_dir):
+    import os
+
+    path = os.path.join(scratch_dir, "events.jsonl")
+    with open(path, "w") as f:  # made-up event lines for the test
+        f.write('{"event_id":"e1","session_id":"s","event_type":"page_view","timestamp":"2024-01-01T10:00:00Z"}\n')
+        f.write("\n")
+        f.write('{"event_id":"e2",\n')
+    records = clickstream.read_event_lines(spark, path)
+    assert [r.event_id for r in clickstream.accepted_events(records).collect()] == ["e1"]
+    assert [r.reason for r in clickstream.rejected_records(records).collect()] == ["malformed"]
