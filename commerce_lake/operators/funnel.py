@@ -26,6 +26,18 @@ STAGES = (
 STAGE_FLAGS = tuple(f"has_{name}" for name, _ in STAGES)
 SUMMARY_COLUMNS = ("session_id", "first_ts", "first_offset", "traffic_source", *STAGE_FLAGS)
 
+
+def event_columns() -> list:
+    """The decoded event columns the funnel reads (see ``accepted_events``)."""
+    return [
+        "record_offset",
+        "session_id",
+        "event_type",
+        "event_ts",
+        F.struct(F.col("properties.traffic_source").alias("traffic_source")).alias("properties"),
+    ]
+
+
 FUNNEL_COLUMNS = (
     "date", "sessions", *[name for name, _ in STAGES], "cvr_pct", "cart_rate_pct",
 )

@@ -64,11 +64,11 @@ def daily_funnel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def funnel_by_traffic_source(spark: SparkSession, root: str) -> DataFrame:
-    return funnel.funnel_by_traffic_source(Lake(spark, root).events)
+    return funnel.funnel_by_traffic_source(Lake(spark, root).funnel_events)
 
 
 def daily_sessions_approx(spark: SparkSession, root: str) -> DataFrame:
-    return funnel.daily_sessions_estimate(Lake(spark, root).events)
+    return funnel.daily_sessions_estimate(Lake(spark, root).funnel_events)
 
 
 def unknown_product_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -31,7 +31,9 @@ def clickstream_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unique_events(spark: SparkSession, root: str) -> DataFrame:
-    return clickstream.unique_events(Lake(spark, root).events)
+    records = Lake(spark, root).raw.click_records
+    wanted = [c for c in clickstream.EVENT_COLUMNS if c not in ("record_partition", "record_key", "properties")]
+    return clickstream.unique_events(clickstream.accepted_events(records, wanted))
 
 
 # product feed

@@ -46,6 +46,11 @@ class Lake:
     def events(self) -> DataFrame:
         return clickstream.accepted_events(self.raw.click_records)
 
+    @cached_property
+    def funnel_events(self) -> DataFrame:
+        """Accepted events with only the columns the funnel reads."""
+        return clickstream.accepted_events(self.raw.click_records, funnel.event_columns())
+
     # gold
     @cached_property
     def daily_revenue(self) -> DataFrame:
@@ -68,4 +73,4 @@ class Lake:
 
     @cached_property
     def daily_funnel(self) -> DataFrame:
-        return funnel.daily_funnel(self.events)
+        return funnel.daily_funnel(self.funnel_events)

@@ -78,28 +78,33 @@ def decode_records(records: DataFrame) -> DataFrame:
     )
 
 
-def _keep(decoded: DataFrame, wanted, columns) -> DataFrame:
+EVENT_COLUMNS = (
+    "record_offset", "record_partition", "record_key", "received_at",
+    *EVENT_FIELDS, "event_ts", "properties",
+)
+
+
+def _keep(decoded: DataFrame, wanted: Column, columns: Sequence[str | Column]) -> DataFrame:
     """Rows of ``decoded`` for which ``wanted`` holds, as a flat-map of each
     record to zero or one output row. Written as a generator rather than a
     filter so the decode is evaluated once per record and never copied into a
-    pushed-down predicate."""
-    row = F.struct(wanted.alias("_wanted"), *[F.col(c).alias(c) for c in columns])
+    pushed-down predicate. Only the listed columns are decoded."""
+    cols = [F.col(c).alias(c) if isinstance(c, str) else c for c in columns]
+    row = F.struct(wanted.alias("_wanted"), *cols)
     picked = F.explode(F.filter(F.array(row), lambda r: r["_wanted"])).alias("_r")
-    return decoded.select(picked).select(*[F.col(f"_r.{c}").alias(c) for c in columns])
+    return decoded.select(picked).select("_r.*").drop("_wanted")
 
 
-def accepted_events(records: DataFrame) -> DataFrame:
-    """Typed events of every non-blank record that decodes cleanly (repeats kept)."""
+def accepted_events(
+    records: DataFrame, columns: Sequence[str | Column] = EVENT_COLUMNS
+) -> DataFrame:
+    """Typed events of every non-blank record that decodes cleanly (repeats kept).
+
+    ``columns`` narrows the output (names or aliased expressions over the
+    decoded columns) so a query decodes only the fields it uses."""
     decoded = decode_records(records)
     ok = ~F.col("is_blank") & F.col("reason").isNull()
-    return _keep(
-        decoded,
-        ok,
-        [
-            "record_offset", "record_partition", "record_key", "received_at",
-            *EVENT_FIELDS, "event_ts", "properties",
-        ],
-    )
+    return _keep(decoded, ok, columns)
 
 
 def rejected_records(records: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def _process(root: str):
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        events = clickstream.accepted_events(batch)
+        events = clickstream.accepted_events(batch, funnel.event_columns())
         state.write_layer(funnel.session_summaries(events), sessions, batch_id)
         current_funnel(spark, root).write.mode("overwrite").parquet(
             state.layer_path(funnel_root, batch_id)
