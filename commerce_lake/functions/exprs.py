@@ -42,6 +42,11 @@ def ts_lit(value: date | datetime) -> Column:
     return F.timestamp_micros(F.lit(micros))
 
 
+def from_micros(micros: int) -> datetime:
+    """An aware UTC datetime from epoch microseconds (as ``unix_micros`` gives)."""
+    return _EPOCH + timedelta(microseconds=micros)
+
+
 def date_lit(value: date | datetime) -> Column:
     return F.date_from_unix_date(F.lit((as_date(value) - _EPOCH.date()).days))
 

@@ -14,7 +14,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from commerce_lake.defaults import FIRST_RUN_LOOKBACK_DAYS, TAX_RATE
-from commerce_lake.functions.exprs import MICROS_PER_DAY, as_timestamp, date_lit, ts_lit
+from commerce_lake.functions.exprs import (
+    MICROS_PER_DAY,
+    as_timestamp,
+    date_lit,
+    from_micros,
+    ts_lit,
+)
 from commerce_lake.operators.silver import finish_orders, latest_orders
 
 ORDER_COLUMNS = (
@@ -40,11 +46,10 @@ def stored_mark(marks: DataFrame, source: str) -> DataFrame:
 
 def resolve_mark(marks: DataFrame, source: str, as_of: datetime) -> datetime:
     """The stored mark of ``source``, or ``as_of`` minus the first-run look-back."""
-    row = stored_mark(marks, source).select("last_watermark").first()
+    row = stored_mark(marks, source).select(F.unix_micros("last_watermark")).first()
     if row is None or row[0] is None:
         return as_timestamp(as_of) - timedelta(days=FIRST_RUN_LOOKBACK_DAYS)
-    value = row[0]
-    return value if value.tzinfo else as_timestamp(value)
+    return from_micros(row[0])
 
 
 def changed_orders(
@@ -91,34 +96,42 @@ def _day(ts: Column) -> Column:
 
 def late_order_updates(orders: DataFrame, marks: DataFrame) -> DataFrame:
     """Order rows whose update time was already at or below the mark in force
-    when they arrived, so an incremental extract had skipped them."""
+    when they arrived, so an incremental extract had skipped them.
+
+    The mark history is small (one write per run). Its closed intervals are
+    expanded over the UTC days they touch and joined to the rows on the arrival
+    day; the last, open-ended interval is a single (start, mark) pair applied as
+    a literal filter, so the orders table is only scanned once.
+    """
     intervals = mark_intervals(marks, "orders")
     rows = orders.filter(F.col("updated_at").isNotNull()).select(
         "order_id", "updated_at", "_ingested_at"
     )
     t = F.col("_ingested_at")
-    # Expand each interval over the UTC days it touches; the open last interval
-    # stops at the last day any row arrived, so the expansion stays bounded.
-    last_arrival = rows.agg(F.max(_day(t)).alias("_last")).first()["_last"]
-    if last_arrival is None:
-        return rows.select(
-            "order_id", "updated_at", "_ingested_at",
-            F.lit(None).cast("timestamp").alias("mark_at_arrival"),
-        ).limit(0)
-    end_day = F.coalesce(
-        _day(F.col("valid_to") - F.expr("INTERVAL 1 MICROSECOND")), F.lit(last_arrival)
-    )
-    spans = intervals.select(
+    closed = intervals.filter(F.col("valid_to").isNotNull())
+    last_day = _day(F.col("valid_to") - F.expr("INTERVAL 1 MICROSECOND"))
+    spans = closed.select(
         "valid_from",
         "valid_to",
         "mark",
-        F.explode(F.sequence(_day(F.col("valid_from")), F.greatest(end_day, _day(F.col("valid_from"))))).alias(
-            "_day"
-        ),
+        F.explode(F.sequence(_day(F.col("valid_from")), last_day)).alias("_day"),
+    )
+    in_closed = (
+        rows.withColumn("_day", _day(t))
+        .join(spans, "_day", "inner")
+        .filter((F.col("valid_from") <= t) & (t < F.col("valid_to")))
+        .select("order_id", "updated_at", "_ingested_at", "mark")
     )
-    matched = rows.withColumn("_day", _day(t)).join(spans, "_day", "inner").filter(
-        (F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (t < F.col("valid_to")))
+    last = (
+        intervals.filter(F.col("valid_to").isNull())
+        .select(F.unix_micros("valid_from").alias("start"), F.unix_micros("mark").alias("mark"))
+        .first()
     )
+    matched = in_closed
+    if last is not None:
+        mark = F.timestamp_micros(F.lit(last["mark"]).cast("bigint"))
+        in_open = rows.filter(t >= F.timestamp_micros(F.lit(last["start"]))).withColumn("mark", mark)
+        matched = in_closed.unionByName(in_open)
     return matched.filter(F.col("updated_at") <= F.col("mark")).select(
         "order_id", "updated_at", "_ingested_at", F.col("mark").alias("mark_at_arrival")
     )
