@@ -22,9 +22,13 @@ def state_schema(table: cdc.ChangeTable) -> StructType:
     return StructType.fromDDL(f"_key string, last_lsn bigint, _op string, {cols}")
 
 
+def _fold(rows: DataFrame) -> DataFrame:
+    return cdc.apply_changes(None, rows)
+
+
 def current_table(spark: SparkSession, root: str, table: cdc.ChangeTable) -> DataFrame:
-    layers = state.read_layers(spark, root, state_schema(table))
-    return cdc.current_rows(cdc.apply_changes(None, layers), table)
+    """The current table: newest snapshot plus later layers, folded by lsn."""
+    return cdc.current_rows(state.read_state(spark, root, state_schema(table), _fold), table)
 
 
 def start_change_stream(
@@ -33,6 +37,7 @@ def start_change_stream(
     root: str,
     checkpoint: str,
     available_now: bool = True,
+    snapshot_every: int = 10,
 ) -> StreamingQuery:
     """Start applying ``table``'s changes from a streaming DataFrame of change
     records; state layers go under ``root`` and progress to ``checkpoint``."""
@@ -40,6 +45,9 @@ def start_change_stream(
     def process(batch: DataFrame, batch_id: int) -> None:
         newest = cdc.apply_changes(None, cdc.decode_changes(batch, table))
         state.write_layer(newest, root, batch_id)
+        state.maybe_snapshot(
+            batch.sparkSession, root, state_schema(table), _fold, batch_id, snapshot_every
+        )
 
     writer = records.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     if available_now:

@@ -34,7 +34,7 @@ def _paths(root: str) -> tuple[str, str]:
 def current_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Merged session summaries over every committed micro-batch."""
     sessions, _ = _paths(root)
-    return funnel.merge_summaries(state.read_layers(spark, sessions, summary_schema()))
+    return state.read_state(spark, sessions, summary_schema(), funnel.merge_summaries)
 
 
 def current_funnel(spark: SparkSession, root: str) -> DataFrame:
@@ -42,13 +42,16 @@ def current_funnel(spark: SparkSession, root: str) -> DataFrame:
     return funnel.funnel_from_summaries(current_sessions(spark, root))
 
 
-def _process(root: str):
+def _process(root: str, snapshot_every: int):
     sessions, funnel_root = _paths(root)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         events = clickstream.accepted_events(batch, funnel.event_columns())
         state.write_layer(funnel.session_summaries(events), sessions, batch_id)
+        state.maybe_snapshot(
+            spark, sessions, summary_schema(), funnel.merge_summaries, batch_id, snapshot_every
+        )
         current_funnel(spark, root).write.mode("overwrite").parquet(
             state.layer_path(funnel_root, batch_id)
         )
@@ -57,7 +60,11 @@ def _process(root: str):
 
 
 def start_funnel_stream(
-    records: DataFrame, root: str, checkpoint: str, available_now: bool = True
+    records: DataFrame,
+    root: str,
+    checkpoint: str,
+    available_now: bool = True,
+    snapshot_every: int = 10,
 ) -> StreamingQuery:
     """Start the funnel stream over a streaming DataFrame of click records.
 
@@ -65,7 +72,7 @@ def start_funnel_stream(
     and funnel versions live under ``root``. A restart resumes after the last
     committed batch and a re-run batch rewrites only its own layer.
     """
-    writer = records.writeStream.foreachBatch(_process(root)).option(
+    writer = records.writeStream.foreachBatch(_process(root, snapshot_every)).option(
         "checkpointLocation", checkpoint
     )
     if available_now:

@@ -41,7 +41,7 @@ def test_funnel_stream_equals_batch(spark, odd_root, scratch_dir):
             .option("maxFilesPerTrigger", 1)
             .parquet(os.path.join(landing, "chunk_*"))
         )
-        return funnel_stream.start_funnel_stream(source, state_root, checkpoint)
+        return funnel_stream.start_funnel_stream(source, state_root, checkpoint, snapshot_every=2)
 
     land_in_chunks(records, landing, "record_offset", 5, 0, 2)
     run(stream())
@@ -66,7 +66,9 @@ def test_change_stream_equals_batch_with_replays(spark, odd_root, scratch_dir):
             .option("maxFilesPerTrigger", 1)
             .parquet(os.path.join(landing, "chunk_*"))
         )
-        return change_stream.start_change_stream(source, cdc.ORDERS, state_root, checkpoint)
+        return change_stream.start_change_stream(
+            source, cdc.ORDERS, state_root, checkpoint, snapshot_every=2
+        )
 
     land_in_chunks(records, landing, "record_offset", 4, 0, 2)
     run(stream())
