@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from commerce_lake.defaults import AS_OF_DATE, SALES_LOOKBACK_DAYS
 from commerce_lake.functions.exprs import date_lit, exact_ratio
+from commerce_lake.functions.ranking import rank_desc
 
 MONEY = "decimal(18,2)"
 
@@ -104,8 +105,8 @@ def top_products(items: DataFrame, orders: DataFrame, products: DataFrame) -> Da
     """All-time product ranking by line revenue and by units, with catalogue fields.
 
     Sold products missing from the catalogue keep null name, category and price.
-    Ranks share ties and leave gaps. The rank windows see one row per sold
-    product, never a line.
+    Ranks share ties and leave gaps; they are computed over value ranges in
+    parallel, never in one task.
     """
     sales = product_sales(items, orders)
     catalogue = products.select(
@@ -114,9 +115,10 @@ def top_products(items: DataFrame, orders: DataFrame, products: DataFrame) -> Da
         "category",
         F.col("price").alias("list_price"),
     )
-    ranked = sales.join(catalogue, "product_id", "left")
+    joined = sales.join(catalogue, "product_id", "left")
+    ranked = rank_desc(rank_desc(joined, "total_revenue", "rank"), "units_sold", "units_rank")
     return ranked.select(
-        F.rank().over(Window.orderBy(F.col("total_revenue").desc())).cast("bigint").alias("rank"),
+        "rank",
         "product_id",
         "product_name",
         "category",
@@ -125,9 +127,7 @@ def top_products(items: DataFrame, orders: DataFrame, products: DataFrame) -> Da
         "total_revenue",
         exact_ratio("_price_sum", "_lines", 2, 0, 2).alias("avg_selling_price"),
         "list_price",
-        F.rank().over(Window.orderBy(F.col("units_sold").desc())).cast("bigint").alias(
-            "units_rank"
-        ),
+        "units_rank",
     )
 
 

@@ -391,3 +391,18 @@ def test_event_lines_decode_like_topic_records(spark, scratch_dir):
     records = clickstream.read_event_lines(spark, path)
     assert [r.event_id for r in clickstream.accepted_events(records).collect()] == ["e1"]
     assert [r.reason for r in clickstream.rejected_records(records).collect()] == ["malformed"]
+
+
+def test_range_rank_equals_a_global_rank(spark):
+    import random
+
+    from pyspark.sql import Window
+
+    from commerce_lake.functions.ranking import rank_desc
+
+    rng = random.Random(7)
+    rows = [(i, rng.choice([None, *range(40)])) for i in range(2_000)]
+    df = spark.createDataFrame(rows, "id int, v int")
+    got = {r.id: r.rk for r in rank_desc(df, "v", "rk", ranges=7).collect()}
+    want = {r.id: r.rk for r in df.select("id", F.rank().over(Window.orderBy(F.col("v").desc_nulls_last())).alias("rk")).collect()}
+    assert got == want
