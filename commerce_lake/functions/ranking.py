@@ -7,6 +7,9 @@ ranked within their range in parallel, and each range's ranks are shifted by
 the number of rows in the ranges above it. Equal values always fall in the
 same range, so ties stay intact. The per-range counts are one row per range,
 so they are broadcast with a known bound.
+
+Tables of up to ``ONE_TASK_ROWS`` rows are ranked with a plain window instead:
+one task sorts them faster than the range pass can be set up.
 """
 
 from __future__ import annotations
@@ -14,6 +17,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from commerce_lake.session import materialize
+
+# Largest table ranked in a single task (a sort of this many short rows takes
+# seconds and fits comfortably in one executor's memory).
+ONE_TASK_ROWS = 2_000_000
+
 
 def _range_of(value: Column, bounds: list) -> Column:
     """Index of the value's range in descending order: the number of bounds
@@ -25,16 +34,31 @@ def _range_of(value: Column, bounds: list) -> Column:
     return F.when(value.isNull(), F.lit(len(bounds) + 1)).otherwise(index)
 
 
-def rank_desc(df: DataFrame, value: str, out: str, ranges: int | None = None) -> DataFrame:
+def rank_desc(
+    df: DataFrame,
+    value: str,
+    out: str,
+    ranges: int | None = None,
+    one_task_rows: int = ONE_TASK_ROWS,
+    rows: int | None = None,
+) -> DataFrame:
     """Add ``out`` = 1 + number of rows with a larger ``value`` (ties share a
-    rank and leave a gap, nulls rank last), as bigint."""
+    rank and leave a gap, nulls rank last), as bigint.
+
+    ``rows`` is the table's row count when the caller knows it. Above
+    ``one_task_rows`` the table is checkpointed first, because the range pass
+    reads it several times."""
+    order = F.col(value).desc_nulls_last()
+    if (df.count() if rows is None else rows) <= one_task_rows:
+        return df.withColumn(out, F.rank().over(Window.orderBy(order)).cast("bigint"))
+    df = materialize(df)
     if ranges is None:
         ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     probabilities = [i / ranges for i in range(1, ranges)]
     cut = df.select(F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
     bounds = sorted(set(cut.approxQuantile("_v", probabilities, 0.001)))
     keyed = df.withColumn("_range", _range_of(F.col(value).cast("double"), bounds))
-    local = F.rank().over(Window.partitionBy("_range").orderBy(F.col(value).desc_nulls_last()))
+    local = F.rank().over(Window.partitionBy("_range").orderBy(order))
     sizes = keyed.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"))
     above = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_range", F.coalesce(F.sum("_rows").over(above), F.lit(0)).alias("_offset"))

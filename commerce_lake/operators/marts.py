@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from commerce_lake.defaults import AS_OF_DATE, SALES_LOOKBACK_DAYS
+from commerce_lake.session import materialize
 from commerce_lake.functions.exprs import date_lit, exact_ratio
 from commerce_lake.functions.ranking import rank_desc
 
@@ -108,15 +109,17 @@ def top_products(items: DataFrame, orders: DataFrame, products: DataFrame) -> Da
     Ranks share ties and leave gaps; they are computed over value ranges in
     parallel, never in one task.
     """
-    sales = product_sales(items, orders)
     catalogue = products.select(
         "product_id",
         F.col("title").alias("product_name"),
         "category",
         F.col("price").alias("list_price"),
     )
-    joined = sales.join(catalogue, "product_id", "left")
-    ranked = rank_desc(rank_desc(joined, "total_revenue", "rank"), "units_sold", "units_rank")
+    # computed once: counting and ranking read the per-product table again
+    joined = materialize(product_sales(items, orders).join(catalogue, "product_id", "left"))
+    n = joined.count()
+    by_revenue = rank_desc(joined, "total_revenue", "rank", rows=n)
+    ranked = rank_desc(by_revenue, "units_sold", "units_rank", rows=n)
     return ranked.select(
         "rank",
         "product_id",

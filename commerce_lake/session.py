@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job needs for correct results. Timestamps are UTC instants and
 # shop dates are UTC calendar dates.
@@ -51,3 +51,11 @@ def work_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, prefix: str) -> str:
     """A fresh folder for one job run under the shared work folder."""
     return f"{work_dir(spark)}/{prefix}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the
+    shared work folder, so several later passes re-read it instead of
+    recomputing it (and a lost executor cannot take it with it)."""
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -403,6 +403,6 @@ def test_range_rank_equals_a_global_rank(spark):
     rng = random.Random(7)
     rows = [(i, rng.choice([None, *range(40)])) for i in range(2_000)]
     df = spark.createDataFrame(rows, "id int, v int")
-    got = {r.id: r.rk for r in rank_desc(df, "v", "rk", ranges=7).collect()}
+    got = {r.id: r.rk for r in rank_desc(df, "v", "rk", ranges=7, one_task_rows=0).collect()}
     want = {r.id: r.rk for r in df.select("id", F.rank().over(Window.orderBy(F.col("v").desc_nulls_last())).alias("rk")).collect()}
     assert got == want
