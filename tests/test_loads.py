@@ -70,3 +70,39 @@ def test_gold_refresh_writes_marts_and_logs_checks(spark, sf_small, scratch_dir)
     assert len(results) == 11 + 7
     for mart in ("daily_revenue", "category_performance", "top_products", "inventory_health"):
         assert spark.read.parquet(os.path.join(lake, "gold", mart)).count() > 0
+
+
+def test_versioned_merges_equal_one_build_and_replays_change_nothing(spark, odd_root, scratch_dir):
+    from commerce_lake.plans import loads
+
+    orders = read_table(spark, odd_root, "shop_orders")
+    root = os.path.join(scratch_dir, "orders_state")
+    t = F.col("_ingested_at")
+    cut1 = datetime(2026, 5, 1, tzinfo=timezone.utc)
+    cut2 = datetime(2026, 8, 1, tzinfo=timezone.utc)
+    first = orders.filter(t < F.lit(cut1))
+    second = orders.filter((t >= F.lit(cut1)) & (t < F.lit(cut2)))
+    third = orders.filter(t >= F.lit(cut2))
+    assert loads.merge_order_increment(spark, root, first) == 0
+    assert loads.merge_order_increment(spark, root, second) == 1
+    before = normalize(loads.current_silver_orders(spark, root).collect())
+    loads.merge_order_increment(spark, root, second)  # replay
+    assert normalize(loads.current_silver_orders(spark, root).collect()) == before
+    loads.merge_order_increment(spark, root, third)
+    full = normalize(silver.clean_orders(orders).collect())
+    assert normalize(loads.current_silver_orders(spark, root).collect()) == full
+
+
+def test_append_missing_orders_twice_adds_nothing(spark, odd_root, scratch_dir):
+    from commerce_lake.plans import loads
+
+    orders = read_table(spark, odd_root, "shop_orders")
+    path = os.path.join(scratch_dir, "orders_table")
+    cut = datetime(2026, 6, 1, tzinfo=timezone.utc)
+    orders.filter(F.col("_ingested_at") < F.lit(cut)).write.parquet(path)
+    incoming = orders.filter(F.col("_ingested_at") >= F.lit(cut))
+    added = loads.append_missing_orders(spark, path, incoming)
+    assert added > 0
+    assert loads.append_missing_orders(spark, path, incoming) == 0
+    table = spark.read.parquet(path)
+    assert table.select("order_id").distinct().count() == orders.select("order_id").distinct().count()
