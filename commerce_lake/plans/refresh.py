@@ -4,7 +4,9 @@ Every step is a Spark job over whole tables; only counts, marks and step
 outcomes reach the driver. Silver and gold are rebuilt whole from the source
 tables each run; bronze keeps what each run landed. A failed silver check
 blocks gold (the previous gold stays in place); failed expectations only warn.
-Each ingest logs a 'running' row when it starts and a final row when it ends.
+Each ingest logs a 'running' row when it starts and a final row when it ends;
+every check result goes to the quality log and every step's outcome to
+``ops/refresh_steps``.
 """
 
 from __future__ import annotations
@@ -273,7 +275,13 @@ def daily_refresh(
         steps.extend(gold_and_checks(spark, silver, lake, as_timestamp(as_of).date(), run_id))
     rows = [(s.step, s.status, s.rows, s.detail) for s in steps]
     rows.append(("lake", "info", None, lake))
-    return spark.createDataFrame(rows, STEP_SCHEMA)
+    outcome = spark.createDataFrame(rows, STEP_SCHEMA)
+    sinks.append_log(
+        outcome.select(F.lit(run_id).alias("run_id"), "*", ts_lit(_now()).alias("logged_at")),
+        lake,
+        "refresh_steps",
+    )
+    return outcome
 
 
 def gold_refresh(

@@ -4,7 +4,8 @@ Layout under a lake root::
 
     bronze/<source>/year=YYYY/month=MM/day=DD[/batch_id=...]   raw landings by run date
     silver/<table>, gold/<table>                              rebuilt whole each run
-    ops/run_events, ops/mark_updates, ops/check_results        append-only logs
+    ops/run_events, ops/mark_updates, ops/check_results,
+    ops/refresh_steps                                          append-only logs
 
 Bronze replaces only the partitions a write touches (dynamic partition
 overwrite), so re-running a day's snapshot, or an increment with the same
