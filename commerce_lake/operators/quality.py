@@ -253,14 +253,22 @@ def null_counts(df: DataFrame, table_name: str) -> DataFrame:
 
 
 def duplicate_values(df: DataFrame, table_name: str, column: str) -> DataFrame:
-    """Non-null values of ``column`` held by more than one row, compared as text."""
+    """Non-null values of ``column`` held by more than one row, reported as text.
+
+    Rows are grouped on the column's own type (a bigint key shuffles as 8 bytes,
+    not as its text) and only the repeated values are turned into text.
+    """
     return (
-        df.select(F.col(column).cast("string").alias("key_value"))
-        .filter(F.col("key_value").isNotNull())
-        .groupBy("key_value")
+        df.select(column)
+        .filter(F.col(column).isNotNull())
+        .groupBy(column)
         .agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
         .filter(F.col("n_rows") > 1)
-        .select(F.lit(table_name).alias("table_name"), "key_value", "n_rows")
+        .select(
+            F.lit(table_name).alias("table_name"),
+            F.col(column).cast("string").alias("key_value"),
+            "n_rows",
+        )
     )
 
 
