@@ -49,6 +49,7 @@ def start_change_stream(
             batch.sparkSession, root, state_schema(table), _fold, batch_id, snapshot_every
         )
 
+    state.initialize(records.sparkSession, root, state_schema(table))
     writer = records.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -72,6 +72,8 @@ def start_funnel_stream(
     and funnel versions live under ``root``. A restart resumes after the last
     committed batch and a re-run batch rewrites only its own layer.
     """
+    sessions, _ = _paths(root)
+    state.initialize(records.sparkSession, sessions, summary_schema())
     writer = records.writeStream.foreachBatch(_process(root, snapshot_every)).option(
         "checkpointLocation", checkpoint
     )
