@@ -6,5 +6,3 @@ gold marts and served as dashboard, quality and monitoring reports. Every step
 is a function from DataFrames to DataFrames, so Catalyst plans each query as a
 whole and the same code runs on a laptop or a large cluster.
 """
-
-__all__ = ["defaults"]

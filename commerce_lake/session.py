@@ -13,14 +13,6 @@ REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
 }
 
-# Settings that suit the jobs at scale; applied only where the cluster left them unset.
-SUGGESTED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-}
-
-
 def prepare(spark: SparkSession) -> SparkSession:
     """Pin the settings the jobs' semantics depend on."""
     for key, value in REQUIRED_CONF.items():
