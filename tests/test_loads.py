@@ -106,3 +106,18 @@ def test_append_missing_orders_twice_adds_nothing(spark, odd_root, scratch_dir):
     assert loads.append_missing_orders(spark, path, incoming) == 0
     table = spark.read.parquet(path)
     assert table.select("order_id").distinct().count() == orders.select("order_id").distinct().count()
+
+
+def test_reports_served_from_the_lake_equal_reports_from_raw(spark, sf_small, scratch_dir):
+    from commerce_lake.plans import dashboard, served
+
+    lake = os.path.join(scratch_dir, "lake")
+    refresh.daily_refresh(spark, sf_small, lake, block_gold_on_silver_failure=False)
+    for name in ("recent_revenue", "revenue_summary", "recent_categories", "category_totals",
+                 "top_n_products", "share_of_leader", "inventory_by_status", "inventory_alerts",
+                 "dashboard_kpis", "revenue_trend"):
+        from_lake = getattr(served, name)(spark, lake).collect()
+        from_raw = getattr(dashboard, name)(spark, sf_small).collect()
+        assert normalize(from_lake) == normalize(from_raw), name
+    runs = served.recent_runs(spark, lake).collect()
+    assert len(runs) == 4 and {r.status for r in runs} == {"success"}
