@@ -113,7 +113,8 @@ daily_revenue AS (
 summary AS (SELECT 
     sum(total_revenue) FILTER (WHERE date BETWEEN DATE '2026-09-01' AND DATE '2026-09-15') AS mtd,
     sum(order_count) FILTER (WHERE date BETWEEN DATE '2026-09-01' AND DATE '2026-09-15') AS orders,
-    avg(avg_order_value::DOUBLE) FILTER (WHERE date BETWEEN DATE '2026-09-01' AND DATE '2026-09-15') AS aov,
+    sum(avg_order_value) FILTER (WHERE date BETWEEN DATE '2026-09-01' AND DATE '2026-09-15')::DOUBLE
+        / count(avg_order_value) FILTER (WHERE date BETWEEN DATE '2026-09-01' AND DATE '2026-09-15') AS aov,
     sum(total_revenue) FILTER (WHERE date >= DATE '2026-08-01' AND date < DATE '2026-09-01') AS prev_sum FROM daily_revenue)
 SELECT 
     coalesce(mtd, 0)::DECIMAL(18,2) AS total_revenue_mtd,

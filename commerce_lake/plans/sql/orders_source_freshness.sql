@@ -2,7 +2,7 @@
 WITH newest AS (SELECT max(updated_at) AS max_loaded_at FROM shop_orders),
 aged AS (
     SELECT max_loaded_at,
-           (epoch_us(TIMESTAMPTZ '2026-09-15 00:00:00+00') - epoch_us(max_loaded_at)) / 3600000000.0 AS age_hours
+           (epoch_us(TIMESTAMPTZ '2026-09-15 00:00:00+00') - epoch_us(max_loaded_at))::DOUBLE / 3600000000.0::DOUBLE AS age_hours
     FROM newest
 )
 SELECT 'orders' AS source_name, max_loaded_at, age_hours::DOUBLE AS age_hours,
