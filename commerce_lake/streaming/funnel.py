@@ -5,13 +5,18 @@ Each micro-batch decodes its records, folds them into per-session summaries
 summaries as a state layer. Session summaries merge associatively, so a late
 record that moves a session's first event to an earlier day, or adds a stage
 to a past day, is folded in like any other; nothing is dropped for lateness.
-After each batch the funnel is recomputed from the merged summaries and
-written as a new version next to the previous ones.
+
+A batch costs only its own records: it appends one layer. Every few batches
+the folded session state is snapshotted and the funnel computed from that
+snapshot is published as a new version next to the previous ones.
+``current_funnel`` always folds everything committed so far, so it is exact
+between publications too.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -42,6 +47,14 @@ def current_funnel(spark: SparkSession, root: str) -> DataFrame:
     return funnel.funnel_from_summaries(current_sessions(spark, root))
 
 
+def published_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """The newest published funnel version (as of the last snapshot)."""
+    _, funnel_root = _paths(root)
+    versions = spark.read.parquet(funnel_root)
+    newest = versions.agg(F.max("batch_id")).first()[0]
+    return versions.filter(F.col("batch_id") == newest).drop("batch_id")
+
+
 def _process(root: str, snapshot_every: int):
     sessions, funnel_root = _paths(root)
 
@@ -49,12 +62,12 @@ def _process(root: str, snapshot_every: int):
         spark = batch.sparkSession
         events = clickstream.accepted_events(batch, funnel.event_columns())
         state.write_layer(funnel.session_summaries(events), sessions, batch_id)
-        state.maybe_snapshot(
+        if state.maybe_snapshot(
             spark, sessions, summary_schema(), funnel.merge_summaries, batch_id, snapshot_every
-        )
-        current_funnel(spark, root).write.mode("overwrite").parquet(
-            state.layer_path(funnel_root, batch_id)
-        )
+        ):
+            current_funnel(spark, root).write.mode("overwrite").parquet(
+                state.layer_path(funnel_root, batch_id)
+            )
 
     return process
 

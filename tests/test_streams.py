@@ -52,6 +52,10 @@ def test_funnel_stream_equals_batch(spark, odd_root, scratch_dir):
     want = funnel.daily_funnel(Lake(spark, odd_root).events).collect()
     assert normalize(got) == normalize(want)
     assert len(want) > 0
+    # five batches with a snapshot every second one: the last publication
+    # (after batch 3) holds all but the last chunk, never more than the total
+    published = funnel_stream.published_funnel(spark, state_root).collect()
+    assert 0 < sum(r.sessions for r in published) <= sum(r.sessions for r in want)
 
 
 def test_change_stream_equals_batch_with_replays(spark, odd_root, scratch_dir):
