@@ -116,3 +116,36 @@ def test_inventory_stream_takes_each_file_once(spark, odd_root, scratch_dir):
     got = inventory_stream.read_bronze_counts(spark, bronze)
     want = counts.select(*got.columns)
     assert normalize(got.collect()) == normalize(want.collect())
+
+
+def test_event_files_are_ingested_once(spark, odd_root, scratch_dir):
+    from commerce_lake.sources import clickstream
+    from commerce_lake.streaming import events as event_stream
+
+    records = read_table(spark, odd_root, "click_records")
+    values = [r.record_value for r in records.orderBy("record_offset").collect()]
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    bronze = os.path.join(scratch_dir, "bronze")
+    quarantine = os.path.join(scratch_dir, "quarantine")
+    checkpoint = os.path.join(scratch_dir, "checkpoint")
+
+    def land(i, chunk):
+        with open(os.path.join(landing, f"events_{i:03d}.jsonl"), "w") as f:
+            f.write("\n".join(v.replace("\n", " ") for v in chunk) + "\n")
+
+    def stream():
+        source = event_stream.read_event_files(spark, landing)
+        return event_stream.start_event_ingest(source, bronze, quarantine, checkpoint)
+
+    half = len(values) // 2
+    land(0, values[:half])
+    run(stream())
+    land(1, values[half:])
+    run(stream())
+    run(stream())
+    landed = spark.read.parquet(bronze)
+    want = clickstream.accepted_events(records)
+    assert landed.count() == want.count()
+    assert landed.select("event_id").distinct().count() == want.select("event_id").distinct().count()
+    assert spark.read.parquet(quarantine).count() == clickstream.rejected_records(records).count()
