@@ -12,6 +12,7 @@ every check result goes to the quality log and every step's outcome to
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
@@ -104,9 +105,7 @@ def ingest_orders(spark: SparkSession, root: str, lake: str, run_date: date, as_
     bronze batch instead of adding a second copy."""
     raw = Lake(spark, root).raw
     try:
-        marks = spark.read.schema(sinks.MARK_COLUMNS).parquet(
-            sinks.table_dir(lake, "ops", "mark_updates")
-        )
+        marks = sinks.read_log(spark, lake, "mark_updates", sinks.MARK_COLUMNS)
     except AnalysisException:  # no mark written to this lake yet: use the source's log
         marks = raw.mark_updates
     mark = inc.resolve_mark(marks, "orders", as_of)
@@ -256,12 +255,15 @@ def daily_refresh(
     session.prepare(spark)
     lake = lake or session.run_dir(spark, "refresh")
     run_id = str(uuid.uuid4())
-    steps = [
-        ingest_orders(spark, root, lake, run_date, as_timestamp(as_of)),
-        ingest_inventory(spark, root, lake, run_date),
-        ingest_products(spark, root, lake, run_date),
-        ingest_events(spark, root, lake, run_date),
-    ]
+    # the four ingests are independent: submit their Spark jobs side by side
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        ingests = [
+            pool.submit(ingest_orders, spark, root, lake, run_date, as_timestamp(as_of)),
+            pool.submit(ingest_inventory, spark, root, lake, run_date),
+            pool.submit(ingest_products, spark, root, lake, run_date),
+            pool.submit(ingest_events, spark, root, lake, run_date),
+        ]
+        steps = [f.result() for f in ingests]
     source_tables = {name: Lake(spark, root).raw.read(name) for name in
                      ("shop_orders", "shop_order_items", "shop_customers", "shop_products", "stock_counts")}
     steps.append(_check(spark, lake, "check_sources", source_tables, suites.SOURCE_SUITE, run_id, "warn")[0])
@@ -294,7 +296,7 @@ def gold_refresh(
     run_id = str(uuid.uuid4())
     silver = build_silver(spark, root, lake)
     gold_and_checks(spark, silver, lake, as_of, run_id)
-    logged = spark.read.parquet(sinks.table_dir(lake, "ops", "check_results"))
+    logged = sinks.read_log(spark, lake, "check_results", sinks.CHECK_RESULT_COLUMNS)
     return logged.filter(F.col("run_id") == run_id).drop("result_id", "checked_at")
 
 

@@ -74,12 +74,12 @@ def dashboard_kpis(spark: SparkSession, lake: str, as_of: date = AS_OF_DATE) ->
 def recent_runs(spark: SparkSession, lake: str, as_of: datetime = AS_OF_TS) -> DataFrame:
     """The newest runs from the lake's own run log."""
     session.prepare(spark)
-    log = spark.read.schema(sinks.RUN_EVENT_COLUMNS).parquet(sinks.table_dir(lake, "ops", "run_events"))
+    log = sinks.read_log(spark, lake, "run_events", sinks.RUN_EVENT_COLUMNS)
     return monitoring.recent_runs(monitoring.run_state(log), as_of)
 
 
 def run_freshness(spark: SparkSession, lake: str, as_of: datetime = AS_OF_TS) -> DataFrame:
     """Freshness of each source from the lake's own mark log."""
     session.prepare(spark)
-    marks = spark.read.schema(sinks.MARK_COLUMNS).parquet(sinks.table_dir(lake, "ops", "mark_updates"))
+    marks = sinks.read_log(spark, lake, "mark_updates", sinks.MARK_COLUMNS)
     return monitoring.run_freshness(marks, as_of)

@@ -14,6 +14,7 @@ batch id, rewrites the same files and duplicates nothing.
 
 from __future__ import annotations
 
+import uuid
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,10 @@ RUN_EVENT_COLUMNS = (
 MARK_COLUMNS = (
     "source_name string, last_run_at timestamp, last_watermark timestamp, updated_at timestamp"
 )
+CHECK_RESULT_COLUMNS = (
+    "result_id string, run_id string, check_name string, table_name string, column_name string, "
+    "result string, failing_rows int, total_rows int, details string, checked_at timestamp"
+)
 
 
 def table_dir(lake: str, *parts: str) -> str:
@@ -84,7 +89,20 @@ def write_table(df: DataFrame, lake: str, layer: str, name: str) -> str:
 
 
 def append_log(df: DataFrame, lake: str, name: str) -> None:
-    df.write.mode("append").parquet(table_dir(lake, "ops", name))
+    """Append rows to an operational log.
+
+    Each append lands in its own ``write_id=<uuid>`` folder, so jobs running at
+    the same time never share a commit folder, and a log is read whole with
+    ``read_log``.
+    """
+    df.write.mode("overwrite").parquet(table_dir(lake, "ops", name, f"write_id={uuid.uuid4().hex}"))
+
+
+def read_log(spark: SparkSession, lake: str, name: str, schema: str) -> DataFrame:
+    """All rows of an operational log, in its own columns."""
+    path = table_dir(lake, "ops", name)
+    rows = spark.read.schema(schema + ", write_id string").option("basePath", path).parquet(path)
+    return rows.drop("write_id")
 
 
 def run_event(
