@@ -149,15 +149,23 @@ def contract_failures(df: DataFrame, checks: Sequence[Check], keep: Sequence[str
 
 
 def validate(
-    df: DataFrame, checks: Sequence[Check], types: dict[str, str], keep: Sequence[str]
+    df: DataFrame,
+    checks: Sequence[Check],
+    types: dict[str, str],
+    keep: Sequence[str],
+    required: Sequence[str] = (),
 ) -> tuple[DataFrame, DataFrame]:
     """Coerce ``df`` to the contract's column types and list every failure.
 
     A non-null value that does not convert is a ``dtype`` failure; NaN counts as
-    missing. The contract's checks run on the coerced values. Rows are never
-    dropped and the run is never stopped: the coerced frame is returned together
-    with the failures, and callers decide.
+    missing. A column the contract needs but the frame lacks is one
+    ``column_in_dataframe`` failure, and its row checks are skipped. The
+    contract's checks run on the coerced values. Rows are never dropped and the
+    run is never stopped: the coerced frame is returned together with the
+    failures, and callers decide.
     """
+    absent = missing_columns(df, checks, required)
+    checks = [c for c in checks if c.column not in absent]
     kinds = dict(df.dtypes)
     coerced_cols, raw_cols, type_checks = [], [], []
     for c in df.columns:
@@ -179,6 +187,12 @@ def validate(
         )
     coerced = df.select(*coerced_cols, *raw_cols)
     failures = contract_failures(coerced, [*type_checks, *checks], keep)
+    if absent:
+        schema_rows = df.sparkSession.createDataFrame(
+            [(c, "column_in_dataframe", None, *([None] * len(keep))) for c in absent],
+            failures.schema,
+        )
+        failures = failures.unionByName(schema_rows)
     return coerced.select(*df.columns), failures
 
 
@@ -320,15 +334,11 @@ def row_count_check(df: DataFrame, low: int, high: int) -> DataFrame:
     )
 
 
-def _repeated_rows(df: DataFrame, column: str) -> Column:
-    """Aggregate: number of rows whose non-null ``column`` value occurs more than once."""
-    return F.sum(F.when(F.col("n") > 1, F.col("n")).otherwise(0))
-
-
 def repeated_value_rows(df: DataFrame, column: str) -> DataFrame:
     """One row, ``failing_rows``: rows whose non-null value of ``column`` is repeated."""
     counts = df.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-    return counts.agg(F.coalesce(_repeated_rows(counts, column), F.lit(0)).alias("failing_rows"))
+    repeated = F.sum(F.when(F.col("n") > 1, F.col("n")).otherwise(0))
+    return counts.agg(F.coalesce(repeated, F.lit(0)).alias("failing_rows"))
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:

@@ -406,3 +406,11 @@ def test_range_rank_equals_a_global_rank(spark):
     got = {r.id: r.rk for r in rank_desc(df, "v", "rk", ranges=7, one_task_rows=0).collect()}
     want = {r.id: r.rk for r in df.select("id", F.rank().over(Window.orderBy(F.col("v").desc_nulls_last())).alias("rk")).collect()}
     assert got == want
+
+
+def test_validate_reports_a_missing_required_column_once(spark):
+    df = spark.createDataFrame([("1", "A", D("2.00"))], "product_id string, title string, price decimal(10,2)")
+    _, failures = quality.validate(
+        df, quality.PRODUCTS_CONTRACT, {}, ["product_id"], quality.PRODUCTS_REQUIRED_COLUMNS
+    )
+    assert [(r.column_name, r.check_name) for r in failures.collect()] == [("category", "column_in_dataframe")]
