@@ -81,11 +81,17 @@ def read_bronze(spark: SparkSession, lake: str, source: str, schema: str) -> Dat
     return spark.read.schema(full).option("basePath", path).parquet(path)
 
 
-def write_table(df: DataFrame, lake: str, layer: str, name: str) -> str:
-    """Replace a silver or gold table whole."""
+def write_table(
+    df: DataFrame, lake: str, layer: str, name: str, partition_by: str | None = None
+) -> DataFrame:
+    """Replace a silver or gold table whole and return it as read back, with
+    the same columns and types (a partition column stays in its place)."""
     path = table_dir(lake, layer, name)
-    df.write.mode("overwrite").parquet(path)
-    return path
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def append_log(df: DataFrame, lake: str, name: str) -> None:
