@@ -190,14 +190,10 @@ def ingest_events(spark: SparkSession, root: str, lake: str, run_date: date):
 
 
 def build_silver(spark: SparkSession, root: str, lake: str) -> dict[str, DataFrame]:
-    """Rebuild the four silver tables whole and return them as read back.
-
-    Silver orders are partitioned by order date, so date-bounded marts (the
-    sales look-back) read only the days they need.
-    """
+    """Rebuild the four silver tables whole and return them as read back."""
     src = Lake(spark, root)
     return {
-        "silver_orders": sinks.write_table(src.orders, lake, "silver", "silver_orders", "order_date"),
+        "silver_orders": sinks.write_table(src.orders, lake, "silver", "silver_orders"),
         "silver_order_items": sinks.write_table(src.items, lake, "silver", "silver_order_items"),
         "silver_products": sinks.write_table(src.products, lake, "silver", "silver_products"),
         "silver_inventory": sinks.write_table(src.inventory, lake, "silver", "silver_inventory"),
