@@ -16,7 +16,6 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,10 +103,10 @@ def ingest_orders(spark: SparkSession, root: str, lake: str, run_date: date, as_
     mark. A rerun after a stop starts from the same mark, so it rewrites the same
     bronze batch instead of adding a second copy."""
     raw = Lake(spark, root).raw
-    try:
-        marks = sinks.read_log(spark, lake, "mark_updates", sinks.MARK_COLUMNS)
-    except AnalysisException:  # no mark written to this lake yet: use the source's log
-        marks = raw.mark_updates
+    sinks.ensure_log(spark, lake, "mark_updates", sinks.MARK_COLUMNS)
+    lake_marks = sinks.read_log(spark, lake, "mark_updates", sinks.MARK_COLUMNS)
+    # a lake that has not advanced the mark yet starts from the source's own log
+    marks = lake_marks if lake_marks.limit(1).count() else raw.mark_updates
     mark = inc.resolve_mark(marks, "orders", as_of)
 
     def body(run_id: str):

@@ -104,6 +104,13 @@ def append_log(df: DataFrame, lake: str, name: str) -> None:
     df.write.mode("overwrite").parquet(table_dir(lake, "ops", name, f"write_id={uuid.uuid4().hex}"))
 
 
+def ensure_log(spark: SparkSession, lake: str, name: str, schema: str) -> None:
+    """Give a log an empty first part, so a lake that has not written it yet
+    reads as an empty log rather than a missing folder."""
+    empty = spark.createDataFrame([], schema)
+    empty.write.mode("overwrite").parquet(table_dir(lake, "ops", name, "write_id=empty"))
+
+
 def read_log(spark: SparkSession, lake: str, name: str, schema: str) -> DataFrame:
     """All rows of an operational log, in its own columns."""
     path = table_dir(lake, "ops", name)
