@@ -1,12 +1,13 @@
 """Ranking over a whole table without funnelling it through one task.
 
 ``rank()`` over an unpartitioned window sorts every row in a single task. Here
-the value axis is cut into ranges at approximate quantiles (a short list of
-bounds computed once), each row's range follows from its value alone, rows are
-ranked within their range in parallel, and each range's ranks are shifted by
-the number of rows in the ranges above it. Equal values always fall in the
-same range, so ties stay intact. The per-range counts are one row per range,
-so they are broadcast with a known bound.
+the table is first reduced to its distinct values with their row counts (a
+grouped count, combined map-side, so one value held by a third of the rows
+costs no more than any other). The value axis is cut into ranges at
+approximate quantiles (a short list of bounds), each distinct value is ranked
+within its range, and each range is shifted by the row count of the ranges
+above it; those per-range counts are one row per range, so they are broadcast
+with a known bound. Rows then take their value's rank through an equi-join.
 
 Tables of up to ``ONE_TASK_ROWS`` rows are ranked with a plain window instead:
 one task sorts them faster than the range pass can be set up.
@@ -54,17 +55,21 @@ def rank_desc(
     df = materialize(df)
     if ranges is None:
         ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    v = F.col(value)
+    counts = materialize(df.groupBy(value).agg(F.count(F.lit(1)).alias("_n")))
     probabilities = [i / ranges for i in range(1, ranges)]
-    cut = df.select(F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    bounds = sorted(set(cut.approxQuantile("_v", probabilities, 0.001)))
-    keyed = df.withColumn("_range", _range_of(F.col(value).cast("double"), bounds))
-    local = F.rank().over(Window.partitionBy("_range").orderBy(order))
-    sizes = keyed.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"))
+    present = counts.select(v.cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    bounds = sorted(set(present.approxQuantile("_v", probabilities, 0.001)))
+    keyed = counts.withColumn("_range", _range_of(v.cast("double"), bounds))
+    above_in_range = Window.partitionBy("_range").orderBy(order).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    sizes = keyed.groupBy("_range").agg(F.sum("_n").alias("_rows"))
     above = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_range", F.coalesce(F.sum("_rows").over(above), F.lit(0)).alias("_offset"))
-    return (
-        keyed.withColumn("_local", local)
+    ranks = (
+        keyed.withColumn("_before", F.coalesce(F.sum("_n").over(above_in_range), F.lit(0)))
         .join(F.broadcast(offsets), "_range", "inner")
-        .withColumn(out, (F.col("_offset") + F.col("_local")).cast("bigint"))
-        .drop("_range", "_local", "_offset")
+        .select(v.alias("_value"), (F.col("_offset") + F.col("_before") + 1).cast("bigint").alias(out))
     )
+    return df.join(ranks, v.eqNullSafe(F.col("_value")), "inner").drop("_value")

@@ -401,11 +401,13 @@ def test_range_rank_equals_a_global_rank(spark):
     from commerce_lake.functions.ranking import rank_desc
 
     rng = random.Random(7)
-    rows = [(i, rng.choice([None, *range(40)])) for i in range(2_000)]
+    # a third of the rows share one value; nulls and many small ties around it
+    rows = [(i, 17 if i % 3 == 0 else rng.choice([None, *range(40)])) for i in range(2_000)]
     df = spark.createDataFrame(rows, "id int, v int")
-    got = {r.id: r.rk for r in rank_desc(df, "v", "rk", ranges=7, one_task_rows=0).collect()}
     want = {r.id: r.rk for r in df.select("id", F.rank().over(Window.orderBy(F.col("v").desc_nulls_last())).alias("rk")).collect()}
-    assert got == want
+    for ranges in (1, 7, 100):
+        got = {r.id: r.rk for r in rank_desc(df, "v", "rk", ranges=ranges, one_task_rows=0).collect()}
+        assert got == want, ranges
 
 
 def test_validate_reports_a_missing_required_column_once(spark):
