@@ -59,7 +59,7 @@ def rank_desc(
     counts = materialize(df.groupBy(value).agg(F.count(F.lit(1)).alias("_n")))
     probabilities = [i / ranges for i in range(1, ranges)]
     present = counts.select(v.cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    bounds = sorted(set(present.approxQuantile("_v", probabilities, 0.001)))
+    bounds = sorted(set(present.approxQuantile("_v", probabilities, 0.001))) if probabilities else []
     keyed = counts.withColumn("_range", _range_of(v.cast("double"), bounds))
     above_in_range = Window.partitionBy("_range").orderBy(order).rowsBetween(
         Window.unboundedPreceding, -1
