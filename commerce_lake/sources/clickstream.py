@@ -48,7 +48,7 @@ def decode_records(records: DataFrame) -> DataFrame:
     once per record; every field is then read from the parsed Variant.
     """
     value = F.col("record_value")
-    trimmed = F.trim(value)
+    trimmed = F.btrim(value, F.lit(" \t\n\r"))
     parsed = records.select(
         "*",
         F.try_parse_json(value).alias("_v"),

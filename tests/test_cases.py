@@ -416,3 +416,13 @@ def test_validate_reports_a_missing_required_column_once(spark):
         df, quality.PRODUCTS_CONTRACT, {}, ["product_id"], quality.PRODUCTS_REQUIRED_COLUMNS
     )
     assert [(r.column_name, r.check_name) for r in failures.collect()] == [("category", "column_in_dataframe")]
+
+
+def test_surrounding_whitespace_does_not_make_a_record_malformed(spark):
+    # made-up clickstream values for the test
+    value = '\t{"event_id":"e1","session_id":"s","event_type":"page_view","timestamp":"2024-01-01T10:00:00Z"}\n'
+    recs = spark.createDataFrame(
+        [(1, 0, "s", value, ts(2024, 1, 1))],
+        "record_offset bigint, record_partition int, record_key string, record_value string, received_at timestamp",
+    )
+    assert [r.event_id for r in clickstream.accepted_events(recs).collect()] == ["e1"]
