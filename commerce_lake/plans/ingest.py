@@ -32,8 +32,8 @@ def clickstream_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def unique_events(spark: SparkSession, root: str) -> DataFrame:
     records = Lake(spark, root).raw.click_records
-    wanted = [c for c in clickstream.EVENT_COLUMNS if c not in ("record_partition", "record_key", "properties")]
-    return clickstream.unique_events(clickstream.accepted_events(records, wanted))
+    events = clickstream.accepted_events(records, clickstream.UNIQUE_EVENT_COLUMNS)
+    return clickstream.unique_events(events)
 
 
 # product feed

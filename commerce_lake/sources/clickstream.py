@@ -128,6 +128,12 @@ def read_event_lines(spark, path: str) -> DataFrame:
     )
 
 
+UNIQUE_EVENT_COLUMNS = (
+    "event_id", "record_offset", "session_id", "user_id", "event_type", "product_id",
+    "page_url", "event_ts", "received_at",
+)
+
+
 def unique_events(events: DataFrame) -> DataFrame:
     """One row per event_id: the copy with the smallest record offset.
 
@@ -138,15 +144,5 @@ def unique_events(events: DataFrame) -> DataFrame:
         events.filter(F.col("event_id").isNotNull())
         .withColumn("_copy", F.row_number().over(w))
         .filter(F.col("_copy") == 1)
-        .select(
-            "event_id",
-            "record_offset",
-            "session_id",
-            "user_id",
-            "event_type",
-            "product_id",
-            "page_url",
-            "event_ts",
-            "received_at",
-        )
+        .select(*UNIQUE_EVENT_COLUMNS)
     )
