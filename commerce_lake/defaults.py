@@ -11,16 +11,6 @@ AS_OF_TS = datetime(2026, 9, 15, tzinfo=timezone.utc)
 # Order statuses the orders contract accepts, compared exactly.
 ORDER_STATUSES = ("pending", "processing", "shipped", "delivered", "cancelled")
 
-# Funnel stages of a shopping session, in funnel order.
-FUNNEL_STAGES = (
-    "session_start",
-    "page_view",
-    "product_view",
-    "add_to_cart",
-    "checkout_start",
-    "purchase_complete",
-)
-
 TAX_RATE = "0.08"  # sales tax applied to (subtotal - discount)
 SALES_LOOKBACK_DAYS = 30  # window of the sales-velocity estimate
 FIRST_RUN_LOOKBACK_DAYS = 90  # extract window when no high-water mark is stored

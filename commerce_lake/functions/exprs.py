@@ -91,11 +91,6 @@ def exact_ratio(
     return F.when(ad == 0, F.lit(None).cast(f"decimal(18,{places})")).otherwise(out)
 
 
-def round_half_up(c: Column | str, scale: int, places: int) -> Column:
-    """Round a decimal of ``scale`` places to ``places``, half away from zero."""
-    return exact_ratio(c, F.lit(1), scale, 0, places)
-
-
 def elapsed_micros(later: Column | str, earlier: Column | str) -> Column:
     """later - earlier in microseconds (bigint)."""
     return F.unix_micros(col(later)) - F.unix_micros(col(earlier))

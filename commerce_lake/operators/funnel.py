@@ -24,7 +24,6 @@ STAGES = (
     ("purchases", "purchase_complete"),
 )
 STAGE_FLAGS = tuple(f"has_{name}" for name, _ in STAGES)
-SUMMARY_COLUMNS = ("session_id", "first_ts", "first_offset", "traffic_source", *STAGE_FLAGS)
 
 
 def event_columns() -> list:
@@ -38,11 +37,6 @@ def event_columns() -> list:
     ]
 
 
-FUNNEL_COLUMNS = (
-    "date", "sessions", *[name for name, _ in STAGES], "cvr_pct", "cart_rate_pct",
-)
-
-
 def session_summaries(events: DataFrame) -> DataFrame:
     """One row per non-null session_id: first event time and offset, the traffic
     source of that first event, and a 0/1 flag per funnel stage."""

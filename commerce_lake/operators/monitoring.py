@@ -21,10 +21,6 @@ from commerce_lake.functions.exprs import (
     ts_lit,
 )
 
-RUN_STATE_COLUMNS = (
-    "run_id", "source_name", "run_date", "started_at", "finished_at", "status",
-    "rows_extracted", "rows_written", "error_message",
-)
 ERROR_MESSAGE_LIMIT = 2000
 
 

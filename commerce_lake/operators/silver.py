@@ -13,22 +13,9 @@ from commerce_lake.functions.dedup import latest_first, latest_per_key, newest_f
 from commerce_lake.functions.exprs import utc_date
 
 
-SILVER_ORDER_COLUMNS = (
-    "order_id", "customer_id", "status", "currency", "subtotal", "discount_amount",
-    "tax_amount", "shipping_amount", "total_amount", "created_at", "updated_at",
-    "order_date", "is_completed", "is_cancelled",
-)
 SILVER_ITEM_COLUMNS = (
     "item_id", "order_id", "product_id", "quantity", "unit_price", "line_total", "created_at",
 )
-SILVER_PRODUCT_COLUMNS = (
-    "product_id", "title", "category", "price", "description", "image_url", "rating",
-    "rating_count", "created_at",
-)
-SILVER_INVENTORY_COLUMNS = (
-    "sku_id", "product_name", "product_id", "warehouse_id", "quantity_on_hand",
-    "reorder_point", "last_count_date", "supplier_code", "had_negative_quantity",
-)
 
 
 def latest_orders(orders: DataFrame) -> DataFrame:

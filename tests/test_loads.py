@@ -121,3 +121,36 @@ def test_reports_served_from_the_lake_equal_reports_from_raw(spark, sf_small, sc
         assert normalize(from_lake) == normalize(from_raw), name
     runs = served.recent_runs(spark, lake).collect()
     assert len(runs) == 4 and {r.status for r in runs} == {"success"}
+
+
+def test_count_files_read_with_a_fixed_schema_and_missing_files_read_empty(spark, odd_root, scratch_dir):
+    from commerce_lake.streaming.inventory import read_count_file
+
+    counts = read_table(spark, odd_root, "stock_counts")
+    day = counts.select("file_date").first()[0]
+    path = os.path.join(scratch_dir, f"inventory_{day.isoformat()}")
+    rows = counts.filter(F.col("file_date") == F.lit(day)).drop("file_date")
+    rows.coalesce(1).write.options(
+        header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    ).csv(path)
+    got = read_count_file(spark, path)
+    assert normalize(got.collect()) == normalize(rows.collect())
+    assert read_count_file(spark, os.path.join(scratch_dir, "no_such_file.csv")).count() == 0
+
+
+def test_bronze_reads_back_what_an_ingest_landed(spark, sf_small, scratch_dir):
+    from commerce_lake.sources import sinks
+    from commerce_lake.sources.tables import SCHEMAS
+
+    lake = os.path.join(scratch_dir, "lake")
+    refresh.ingest_orders(spark, sf_small, lake, datetime(2026, 9, 14).date(),
+                          datetime(2026, 9, 15, tzinfo=timezone.utc))
+    schema = SCHEMAS["shop_orders"].replace(", _ingested_at timestamp", "") + (
+        ", customer_email string, customer_segment string, _ingested_at timestamp, "
+        "_source string, _run_date string, batch_id string"
+    )
+    landed = sinks.read_bronze(spark, lake, "orders", schema)
+    assert landed.count() > 0
+    assert {tuple(r) for r in landed.select("year", "month", "day", "_run_date").distinct().collect()} == {
+        ("2026", "09", "14", "2026-09-14")
+    }
