@@ -7,7 +7,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commerce_lake.defaults import AS_OF_TS
+from commerce_lake.defaults import AS_OF_TS, LAST_COUNT_FILE
 from commerce_lake.functions.exprs import ts_lit
 from commerce_lake.operators import increments as inc
 from commerce_lake.operators.silver import latest_orders
@@ -17,8 +17,6 @@ from commerce_lake.sources import clickstream, feed
 # Load split used by the incremental-merge examples: rows ingested before it
 # form the existing table, the rest the increment.
 DEFAULT_CUTOFF = datetime(2026, 6, 1, tzinfo=timezone.utc)
-# The newest inventory count file before the reporting date.
-LAST_COUNT_FILE = date(2026, 9, 14)
 
 
 def clickstream_batch_ingest(spark: SparkSession, root: str) -> DataFrame:

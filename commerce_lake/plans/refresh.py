@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from commerce_lake import session
-from commerce_lake.defaults import AS_OF_DATE, AS_OF_TS
+from commerce_lake.defaults import AS_OF_DATE, AS_OF_TS, LAST_COUNT_FILE
 from commerce_lake.functions.exprs import as_timestamp, ts_lit
 from commerce_lake.operators import increments as inc
 from commerce_lake.operators import marts
@@ -29,10 +29,6 @@ from commerce_lake.operators import suites
 from commerce_lake.plans.lake import Lake
 from commerce_lake.sources import clickstream, feed, sinks
 
-# The business day the default refresh processes: the last day before the
-# reporting instant, whose inventory count file is the newest.
-LAST_COUNT_FILE = date(2026, 9, 14)
-
 STEP_SCHEMA = "step string, status string, rows bigint, detail string"
 
 

@@ -24,6 +24,7 @@ from commerce_lake.operators import funnel
 from commerce_lake.sources import clickstream
 from commerce_lake.streaming import state
 
+
 def summary_schema() -> StructType:
     return StructType.fromDDL(
         "session_id string, first_ts timestamp, first_offset bigint, traffic_source string, "
