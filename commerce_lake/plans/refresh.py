@@ -185,14 +185,17 @@ def ingest_events(spark: SparkSession, root: str, lake: str, run_date: date):
 
 
 def build_silver(spark: SparkSession, root: str, lake: str) -> dict[str, DataFrame]:
-    """Rebuild the four silver tables whole and return them as read back."""
+    """Rebuild the four silver tables whole (stamped with the run time) and
+    return them as read back."""
     src = Lake(spark, root)
-    return {
-        "silver_orders": sinks.write_table(src.orders, lake, "silver", "silver_orders"),
-        "silver_order_items": sinks.write_table(src.items, lake, "silver", "silver_order_items"),
-        "silver_products": sinks.write_table(src.products, lake, "silver", "silver_products"),
-        "silver_inventory": sinks.write_table(src.inventory, lake, "silver", "silver_inventory"),
+    built = {
+        "silver_orders": src.orders,
+        "silver_order_items": src.items,
+        "silver_products": src.products,
+        "silver_inventory": src.inventory,
     }
+    run_at = _now()
+    return {name: sinks.write_table(df, lake, "silver", name, run_at) for name, df in built.items()}
 
 
 def build_gold(spark: SparkSession, silver: dict[str, DataFrame], lake: str, as_of: date):
@@ -206,7 +209,8 @@ def build_gold(spark: SparkSession, silver: dict[str, DataFrame], lake: str, as_
         "top_products": marts.top_products(items, orders, products),
         "inventory_health": marts.inventory_health(inventory, velocity),
     }
-    return {name: sinks.write_table(df, lake, "gold", name) for name, df in built.items()}
+    run_at = _now()
+    return {name: sinks.write_table(df, lake, "gold", name, run_at) for name, df in built.items()}
 
 
 def _check(spark, lake, name, tables, rules, run_id, failed_as="fail") -> tuple[Step, int]:

@@ -82,16 +82,26 @@ def read_bronze(spark: SparkSession, lake: str, source: str, schema: str) -> Dat
 
 
 def write_table(
-    df: DataFrame, lake: str, layer: str, name: str, partition_by: str | None = None
+    df: DataFrame,
+    lake: str,
+    layer: str,
+    name: str,
+    run_at: datetime | None = None,
+    partition_by: str | None = None,
 ) -> DataFrame:
     """Replace a silver or gold table whole and return it as read back, with
-    the same columns and types (a partition column stays in its place)."""
+    the same columns and types (a partition column stays in its place).
+
+    ``run_at`` stamps every stored row with the run that built it
+    (``_run_at``); the returned frame leaves the stamp out.
+    """
     path = table_dir(lake, layer, name)
-    writer = df.write.mode("overwrite")
+    stored = df if run_at is None else df.withColumn("_run_at", ts_lit(run_at))
+    writer = stored.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    return df.sparkSession.read.schema(stored.schema).parquet(path).select(*df.columns)
 
 
 def append_log(df: DataFrame, lake: str, name: str) -> None:
