@@ -55,3 +55,17 @@ def test_only_needed_columns_are_scanned(spark, sf_small):
     plan = plan_of(query("status_value_violations")(spark, sf_small))
     assert "ReadSchema: struct<status:string>" in plan
 
+
+
+def simple_plan_of(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
+
+
+def test_sessions_are_combined_before_the_shuffle(spark, sf_small):
+    lines = simple_plan_of(query("daily_funnel")(spark, sf_small)).splitlines()
+    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(session_id" in line)
+    # the node right below the session exchange is the map-side partial fold
+    assert "partial_max" in lines[exchange + 1] and "key=[session_id" in lines[exchange + 1]
