@@ -174,11 +174,12 @@ def ingest_events(spark: SparkSession, root: str, lake: str, run_date: date):
     records = Lake(spark, root).raw.click_records
 
     def body(run_id: str):
+        # counts are observed while writing, so each output costs one pass
         events, obs = _count_while_writing(clickstream.accepted_events(records), "events")
         sinks.write_bronze(events, lake, "events", run_date, _now())
-        sinks.write_bronze(clickstream.rejected_records(records), lake, "event_rejects", run_date, _now())
-        rejects = clickstream.rejected_records(records).count()
-        rows = obs.get["rows"]
+        rejected, obs_rejects = _count_while_writing(clickstream.rejected_records(records), "rejects")
+        sinks.write_bronze(rejected, lake, "event_rejects", run_date, _now())
+        rows, rejects = obs.get["rows"], obs_rejects.get["rows"]
         return rows, rows, None, (f"rejected records: {rejects}" if rejects else None)
 
     return _ingest(spark, lake, "events", run_date, body)
