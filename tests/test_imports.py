@@ -1,4 +1,4 @@
-"""Every library module imports without a Spark session."""
+"""Every library module imports cleanly."""
 
 import importlib
 import pkgutil
