@@ -46,3 +46,36 @@ def test_folding_in_two_parts_equals_one_pass(spark, data, split):
         newest(spark.createDataFrame(first, SCHEMA)).unionByName(spark.createDataFrame(second, SCHEMA))
     )
     assert normalize(folded.collect()) == one
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    pairs=st.lists(
+        st.tuples(
+            st.integers(-10**12, 10**12),
+            st.one_of(st.integers(-10**6, -1), st.integers(1, 10**6), st.just(0)),
+        ),
+        min_size=1,
+        max_size=40,
+    )
+)
+def test_exact_ratio_rounds_once_half_away_from_zero(spark, pairs):
+    from decimal import Decimal
+    from fractions import Fraction
+
+    from commerce_lake.functions.exprs import exact_ratio
+
+    # numerators are cents (two places), denominators whole counts
+    df = spark.createDataFrame(
+        [(Decimal(n).scaleb(-2), d) for n, d in pairs], "num decimal(18,2), den bigint"
+    )
+    got = [r[0] for r in df.select(exact_ratio("num", "den", 2, 0, 2, factor=100)).collect()]
+    for (n, d), value in zip(pairs, got):
+        if d == 0:
+            assert value is None
+            continue
+        # exact value in hundredths, rounded half away from zero with integers
+        exact = Fraction(n, 100) / d * 100 * 100
+        p, q = abs(exact.numerator), exact.denominator
+        hundredths = (2 * p + q) // (2 * q) * (-1 if exact < 0 else 1)
+        assert value == Decimal(hundredths).scaleb(-2), (n, d, value, hundredths)
