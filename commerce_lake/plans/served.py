@@ -83,3 +83,17 @@ def run_freshness(spark: SparkSession, lake: str, as_of: datetime = AS_OF_TS) ->
     session.prepare(spark)
     marks = sinks.read_log(spark, lake, "mark_updates", sinks.MARK_COLUMNS)
     return monitoring.run_freshness(marks, as_of)
+
+
+def data_staleness(spark: SparkSession, lake: str, as_of: datetime = AS_OF_TS) -> DataFrame:
+    """Hours since each source's newest loaded data, from the lake's mark log."""
+    session.prepare(spark)
+    marks = sinks.read_log(spark, lake, "mark_updates", sinks.MARK_COLUMNS)
+    return monitoring.data_staleness(marks, as_of)
+
+
+def recent_quality(spark: SparkSession, lake: str, as_of: datetime = AS_OF_TS) -> DataFrame:
+    """The newest quality results of the last day, from the lake's quality log."""
+    session.prepare(spark)
+    results = sinks.read_log(spark, lake, "check_results", sinks.CHECK_RESULT_COLUMNS)
+    return monitoring.recent_quality(results, as_of)
