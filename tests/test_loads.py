@@ -121,6 +121,9 @@ def test_reports_served_from_the_lake_equal_reports_from_raw(spark, sf_small, sc
         assert normalize(from_lake) == normalize(from_raw), name
     runs = served.recent_runs(spark, lake).collect()
     assert len(runs) == 4 and {r.status for r in runs} == {"success"}
+    assert [r.source_name for r in served.data_staleness(spark, lake).collect()] == ["orders"]
+    assert [r.source_name for r in served.run_freshness(spark, lake).collect()] == ["orders"]
+    assert served.recent_quality(spark, lake).columns[0] == "result_id"
 
 
 def test_count_files_read_with_a_fixed_schema_and_missing_files_read_empty(spark, odd_root, scratch_dir):
