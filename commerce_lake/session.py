@@ -31,11 +31,13 @@ def work_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     value = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not value:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
             )
         value = tempfile.mkdtemp(prefix="commerce-lake-")
+    if not sc.getCheckpointDir():
+        # DataFrame.checkpoint() writes under the context's folder
         sc.setCheckpointDir(value)
     return value.rstrip("/")
 
