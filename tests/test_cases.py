@@ -4,7 +4,7 @@ Inputs are small frames built here; expected values are worked out by hand
 from the rules each function documents.
 """
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal as D
 
 import pytest
@@ -301,7 +301,6 @@ def test_extract_is_strictly_after_the_mark(spark):
 
 def test_freshness_status_is_decided_before_rounding(spark):
     as_of = ts(2024, 1, 2)
-    from datetime import timedelta
     ages = {"a": timedelta(hours=11.96), "b": timedelta(hours=12), "c": timedelta(hours=25)}
     marks = spark.createDataFrame([(s, as_of - a, as_of - a, as_of) for s, a in ages.items()], MARKS)
     out = {r.source_name: (r.hours_since_update, r.status) for r in monitoring.run_freshness(marks, as_of).collect()}
@@ -426,3 +425,26 @@ def test_surrounding_whitespace_does_not_make_a_record_malformed(spark):
         "record_offset bigint, record_partition int, record_key string, record_value string, received_at timestamp",
     )
     assert [r.event_id for r in clickstream.accepted_events(recs).collect()] == ["e1"]
+
+
+def test_late_rows_take_the_mark_in_force_when_they_arrived(spark):
+    marks = spark.createDataFrame([
+        ("orders", ts(2024, 1, 2), ts(2024, 1, 1, 12), ts(2024, 1, 2)),
+        ("orders", ts(2024, 1, 2), ts(2024, 1, 1, 18), ts(2024, 1, 2)),   # same instant: larger mark wins
+        ("orders", ts(2024, 1, 5), ts(2024, 1, 4), ts(2024, 1, 5)),
+        ("orders", ts(2024, 1, 9), ts(2024, 1, 1), None),                 # never in force
+        ("events", ts(2024, 1, 3), ts(2024, 2, 1), ts(2024, 1, 3)),       # another source
+    ], MARKS)
+    rows = orders_df(spark, [
+        order("early", "1.00", updated=ts(2024, 1, 1), ingested=ts(2024, 1, 1, 23)),   # before any mark
+        order("tie", "1.00", updated=ts(2024, 1, 1, 18), ingested=ts(2024, 1, 3)),     # at the mark: late
+        order("fresh", "1.00", updated=ts(2024, 1, 1, 19), ingested=ts(2024, 1, 3)),   # after the mark
+        order("old", "1.00", updated=ts(2024, 1, 3), ingested=ts(2024, 1, 20)),        # open last interval
+        order("nul", "1.00", updated=None, ingested=ts(2024, 1, 20)),
+    ])
+    late = inc.late_order_updates(rows, marks).select("order_id", F.unix_micros("mark_at_arrival"))
+    micros = {"tie": ts(2024, 1, 1, 18), "old": ts(2024, 1, 4)}
+    epoch = ts(1970, 1, 1)
+    assert {r[0]: r[1] for r in late.collect()} == {
+        k: (v - epoch) // timedelta(microseconds=1) for k, v in micros.items()
+    }
