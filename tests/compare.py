@@ -25,8 +25,8 @@ def duckdb_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:
 
 def _norm(v):
     if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        # Spark returns naive local times, DuckDB aware ones: compare both in UTC
+        v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return ("ts", v.isoformat())
     if isinstance(v, bool):
         return ("b", v)
