@@ -259,8 +259,14 @@ def daily_refresh(
         steps = [f.result() for f in ingests]
     source_tables = {name: Lake(spark, root).raw.read(name) for name in
                      ("shop_orders", "shop_order_items", "shop_customers", "shop_products", "stock_counts")}
-    steps.append(_check(spark, lake, "check_sources", source_tables, suites.SOURCE_SUITE, run_id, "warn")[0])
-    silver = build_silver(spark, root, lake)
+    # source checks only warn, so they run beside the silver build
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        sources = pool.submit(
+            _check, spark, lake, "check_sources", source_tables, suites.SOURCE_SUITE, run_id, "warn"
+        )
+        built = pool.submit(build_silver, spark, root, lake)
+        steps.append(sources.result()[0])
+        silver = built.result()
     steps.append(Step("build_silver", "success", None, ", ".join(sorted(silver))))
     silver_step, silver_failed = _check(spark, lake, "check_silver", silver, suites.SILVER_SUITE, run_id)
     steps.append(silver_step)
