@@ -228,10 +228,14 @@ def gold_and_checks(
 ) -> list[Step]:
     gold = build_gold(spark, silver, lake, as_of)
     steps = [Step("build_gold", "success", None, ", ".join(sorted(gold)))]
-    steps.append(_check(spark, lake, "check_gold", gold, suites.GOLD_SUITE, run_id)[0])
-    steps.append(
-        _check(spark, lake, "expectations", gold, suites.EXPECTATION_SUITE, run_id, "warn")[0]
-    )
+    # both suites only read the stored marts, so they run side by side
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        checks = pool.submit(_check, spark, lake, "check_gold", gold, suites.GOLD_SUITE, run_id)
+        expectations = pool.submit(
+            _check, spark, lake, "expectations", gold, suites.EXPECTATION_SUITE, run_id, "warn"
+        )
+        steps.append(checks.result()[0])
+        steps.append(expectations.result()[0])
     return steps
 
 
