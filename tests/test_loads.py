@@ -157,3 +157,13 @@ def test_bronze_reads_back_what_an_ingest_landed(spark, sf_small, scratch_dir):
     assert {tuple(r) for r in landed.select("year", "month", "day", "_run_date").distinct().collect()} == {
         ("2026", "09", "14", "2026-09-14")
     }
+
+
+def test_a_day_without_a_count_file_is_a_successful_empty_run(spark, sf_small, scratch_dir):
+    from datetime import date
+
+    from commerce_lake.plans import ingest
+
+    assert ingest.inventory_file_ingest(spark, sf_small, date(2020, 1, 1)).count() == 0
+    step = refresh.ingest_inventory(spark, sf_small, os.path.join(scratch_dir, "lake"), date(2020, 1, 1))
+    assert (step.status, step.rows) == ("success", 0)
