@@ -448,3 +448,28 @@ def test_late_rows_take_the_mark_in_force_when_they_arrived(spark):
     assert {r[0]: r[1] for r in late.collect()} == {
         k: (v - epoch) // timedelta(microseconds=1) for k, v in micros.items()
     }
+
+
+def test_feed_pages_of_both_shapes_and_unusable_pages(spark):
+    from commerce_lake.sources import feed
+
+    # made-up feed pages for the test
+    primary = '[{"id": 7, "title": "Lamp", "price": 9.5, "category": "home", "image": "i.png", "rating": {"rate": 4.2, "count": 10}}, {"id": 8, "title": "Cup", "price": 2.0, "rating": 3.9}]'
+    fallback = '{"products": [{"id": 9, "title": "Mug", "price": 3.25, "thumbnail": "t.png", "rating": 4.5, "stock": 12}, {"id": 10}], "total": 2}'
+    pages = spark.createDataFrame([
+        ("p1", ts(2024, 1, 1), "primary", 200, primary),
+        ("p2", ts(2024, 1, 1), "fallback", 200, fallback),
+        ("p3", ts(2024, 1, 1), "primary", 204, ""),
+        ("p4", ts(2024, 1, 1), "primary", 200, primary[:40]),
+    ], "fetch_id string, fetched_at timestamp, endpoint string, http_status int, body string")
+    rows = {r.product_id: r for r in feed.flatten_feed(pages).collect()}
+    assert set(rows) == {"7", "8", "9", "10"}
+    assert (rows["7"].rating_rate, rows["7"].rating_count, rows["7"].image_url) == (4.2, 10, "i.png")
+    assert (rows["8"].rating_rate, rows["8"].rating_count, rows["8"].category) == (0.0, 0, None)
+    assert (rows["9"].rating_rate, rows["9"].rating_count, rows["9"].image_url) == (4.5, 12, "t.png")
+    assert (rows["10"].category, rows["10"].title, rows["10"].price, rows["10"].rating_count) == (
+        "general", "", 0.0, 0
+    )
+    assert sorted(r.fetch_id for r in feed.failed_pages(pages).collect()) == ["p3", "p4"]
+    conformed = {r.product_id: r for r in feed.conform_products(feed.flatten_feed(pages)).collect()}
+    assert conformed["9"].price == D("3.25") and conformed["8"].rating == D("0.00")
