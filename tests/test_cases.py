@@ -473,3 +473,22 @@ def test_feed_pages_of_both_shapes_and_unusable_pages(spark):
     assert sorted(r.fetch_id for r in feed.failed_pages(pages).collect()) == ["p3", "p4"]
     conformed = {r.product_id: r for r in feed.conform_products(feed.flatten_feed(pages)).collect()}
     assert conformed["9"].price == D("3.25") and conformed["8"].rating == D("0.00")
+
+
+RUN_EVENTS = (
+    "run_id string, source_name string, dag_id string, run_date date, started_at timestamp, "
+    "finished_at timestamp, status string, rows_extracted int, rows_written int, error_message string, "
+    "watermark_from timestamp, watermark_to timestamp, logged_at timestamp"
+)
+
+
+def test_run_state_prefers_the_final_row_and_cuts_long_errors(spark):
+    start, end = ts(2024, 1, 1), ts(2024, 1, 1, 0, 5)
+    running = ("r1", "orders", None, date(2024, 1, 1), start, None, "running", None, None, None, None, None, end)
+    failed = ("r1", "orders", None, date(2024, 1, 1), start, end, "failed", None, None, "x" * 3000, None, None, end)
+    still_open = ("r2", "events", None, date(2024, 1, 1), start, end, "running", 5, 5, None, None, None, end)
+    events = spark.createDataFrame([running, failed, failed, still_open], RUN_EVENTS)
+    out = {r.run_id: r for r in monitoring.run_state(events).collect()}
+    assert out["r1"].status == "failed" and len(out["r1"].error_message) == 2000
+    assert (out["r1"].rows_extracted, out["r1"].rows_written) == (0, 0)
+    assert out["r2"].finished_at is None
