@@ -492,3 +492,35 @@ def test_run_state_prefers_the_final_row_and_cuts_long_errors(spark):
     assert out["r1"].status == "failed" and len(out["r1"].error_message) == 2000
     assert (out["r1"].rows_extracted, out["r1"].rows_written) == (0, 0)
     assert out["r2"].finished_at is None
+
+
+HEALTH = (
+    "sku_id string, product_name string, product_id string, warehouse_id string, quantity_on_hand int, "
+    "reorder_point int, days_of_stock decimal(18,1), status_flag string, avg_daily_units_sold decimal(18,2)"
+)
+
+
+def test_alerts_put_out_of_stock_first_then_fewest_days_unknown_first(spark):
+    rows = [
+        ("a", "A", "1", "W", 5, 10, D("2.0"), "low_stock", D("2.50")),
+        ("b", "B", "1", "W", 0, 10, D("0.0"), "out_of_stock", D("2.50")),
+        ("c", "C", "1", "W", 3, 10, None, "low_stock", D("0.00")),
+        ("d", "D", "1", "W", 50, 10, D("20.0"), "overstock", D("2.50")),
+        ("e", "E", "1", "W", 0, 10, None, "out_of_stock", D("0.00")),
+    ]
+    health = spark.createDataFrame(rows, HEALTH)
+    assert [r.sku_id for r in reports.inventory_alerts(health).collect()] == ["e", "b", "c", "a"]
+    assert [r.sku_id for r in reports.inventory_by_status(health, "low_stock", 1).collect()] == ["c"]
+    assert reports.inventory_by_status(health, "Low_Stock").count() == 0
+
+
+def test_top_n_cuts_by_rows_even_inside_a_tie(spark):
+    top = spark.createDataFrame(
+        [(1, "b", "B", "x", D("9.00"), 1, 1, D("9.00")), (1, "a", "A", "x", D("9.00"), 1, 1, D("9.00")),
+         (3, None, None, None, D("1.00"), 1, 1, D("1.00"))],
+        "rank bigint, product_id string, product_name string, category string, total_revenue decimal(18,2), "
+        "units_sold bigint, order_count bigint, avg_selling_price decimal(18,2)",
+    )
+    assert [r.product_id for r in reports.top_n_products(top, 1).collect()] == ["a"]
+    shares = {r.product_id: r for r in reports.share_of_leader(reports.top_n_products(top, 3)).collect()}
+    assert shares[None].display_name is None and shares["b"].pct_of_leader == 100.0
