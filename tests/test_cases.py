@@ -4,6 +4,7 @@ Inputs are small frames built here; expected values are worked out by hand
 from the rules each function documents.
 """
 
+import json
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal as D
 
@@ -524,3 +525,30 @@ def test_top_n_cuts_by_rows_even_inside_a_tie(spark):
     assert [r.product_id for r in reports.top_n_products(top, 1).collect()] == ["a"]
     shares = {r.product_id: r for r in reports.share_of_leader(reports.top_n_products(top, 3)).collect()}
     assert shares[None].display_name is None and shares["b"].pct_of_leader == 100.0
+
+
+def test_funnel_dates_sessions_by_their_first_event(spark):
+    # made-up clickstream values for the test
+    def rec(offset, session, etype, when, source="ads"):
+        value = json.dumps({
+            "event_id": f"e{offset}", "session_id": session, "event_type": etype,
+            "timestamp": when, "properties": {"traffic_source": source},
+        })
+        return (offset, 0, session, value, ts(2024, 1, 3))
+
+    recs = spark.createDataFrame([
+        rec(1, "s1", "page_view", "2024-01-02T00:10:00Z"),
+        rec(2, "s1", "add_to_cart", "2024-01-02T00:20:00Z"),
+        rec(3, "s1", "session_start", "2024-01-01T23:50:00Z", "mail"),   # late record, earlier event
+        rec(4, "s2", "purchase_complete", "2024-01-02T09:00:00Z"),
+        rec(5, "s2", "Purchase_Complete", "2024-01-02T09:01:00Z"),       # other case does not count
+        rec(6, "s3", "Page_View", "2024-01-02T10:00:00Z"),
+    ], "record_offset bigint, record_partition int, record_key string, record_value string, received_at timestamp")
+    events = clickstream.accepted_events(recs)
+    out = {r.date: r for r in funnel.daily_funnel(events).collect()}
+    assert set(out) == {date(2024, 1, 1), date(2024, 1, 2)}
+    jan1, jan2 = out[date(2024, 1, 1)], out[date(2024, 1, 2)]
+    assert (jan1.sessions, jan1.page_views, jan1.add_to_carts, jan1.cart_rate_pct) == (1, 1, 1, D("100.00"))
+    assert (jan2.sessions, jan2.page_views, jan2.purchases, jan2.cvr_pct) == (2, 0, 1, D("50.00"))
+    by_source = {(r.date, r.traffic_source): r.sessions for r in funnel.funnel_by_traffic_source(events).collect()}
+    assert by_source == {(date(2024, 1, 1), "mail"): 1, (date(2024, 1, 2), "ads"): 2}
