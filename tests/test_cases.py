@@ -552,3 +552,22 @@ def test_funnel_dates_sessions_by_their_first_event(spark):
     assert (jan2.sessions, jan2.page_views, jan2.purchases, jan2.cvr_pct) == (2, 0, 1, D("50.00"))
     by_source = {(r.date, r.traffic_source): r.sessions for r in funnel.funnel_by_traffic_source(events).collect()}
     assert by_source == {(date(2024, 1, 1), "mail"): 1, (date(2024, 1, 2), "ads"): 2}
+
+
+def test_change_rows_are_typed_from_their_text(spark):
+    # made-up change records for the test
+    after = {"item_id": "i1", "order_id": "o1", "product_id": "p1", "quantity": "3",
+             "unit_price": "12.50", "line_total": "37.50", "created_at": "2024-01-01T10:00:00.000Z"}
+    value = json.dumps({"before": None, "after": after, "op": "r", "source": {"table": "order_items", "lsn": 5}})
+    other = json.dumps({"before": None, "after": {"order_id": "o1"}, "op": "c", "source": {"table": "orders", "lsn": 6}})
+    df = spark.createDataFrame(
+        [(1, "shopdb.source_data.order_items", "i1", value, ts(2024, 1, 1)),
+         (2, "shopdb.source_data.orders", "o1", other, ts(2024, 1, 1)),
+         (3, "shopdb.source_data.order_items", "i2", '{"before": null, "after": {"item_id"', ts(2024, 1, 1))],
+        "record_offset bigint, topic string, record_key string, record_value string, received_at timestamp",
+    )
+    rows = cdc.current_rows(cdc.apply_changes(None, cdc.decode_changes(df, cdc.ORDER_ITEMS)), cdc.ORDER_ITEMS)
+    r = rows.select("*", F.unix_micros("created_at").alias("micros")).first()
+    assert (r.quantity, r.unit_price, r.line_total, r.last_lsn) == (3, D("12.50"), D("37.50"), 5)
+    assert r.micros == (ts(2024, 1, 1, 10) - ts(1970, 1, 1)) // timedelta(microseconds=1)
+    assert rows.count() == 1
