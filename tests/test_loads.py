@@ -167,3 +167,24 @@ def test_a_day_without_a_count_file_is_a_successful_empty_run(spark, sf_small, s
     assert ingest.inventory_file_ingest(spark, sf_small, date(2020, 1, 1)).count() == 0
     step = refresh.ingest_inventory(spark, sf_small, os.path.join(scratch_dir, "lake"), date(2020, 1, 1))
     assert (step.status, step.rows) == ("success", 0)
+
+
+def test_length_limits_count_characters_not_bytes(spark, sf_small, scratch_dir):
+    from commerce_lake.plans import quality as quality_plans
+    from commerce_lake.sources.tables import SCHEMAS, table_path
+
+    root = os.path.join(scratch_dir, "raw")
+    for name in ("shop_orders", "shop_order_items", "shop_products"):
+        read_table(spark, sf_small, name).write.parquet(table_path(root, name))
+    # made-up customers for the test: names of exactly 100 and of 101 accented letters
+    now = datetime(2024, 1, 1, tzinfo=timezone.utc)
+    customers = spark.createDataFrame(
+        [("c1", "a@x", "é" * 100, "Ørsted", None, None, None, now, None),
+         ("c2", "b@x", "é" * 101, "O'Neil", None, None, None, now, None)],
+        SCHEMAS["shop_customers"],
+    )
+    customers.write.parquet(table_path(root, "shop_customers"))
+    out = {(r.table_name, r.constraint_name): r.failing_rows
+           for r in quality_plans.source_constraint_violations(spark, root).collect()}
+    assert out[("shop_customers", "first_name_length_100")] == 1
+    assert out[("shop_customers", "last_name_length_100")] == 0
