@@ -571,3 +571,18 @@ def test_change_rows_are_typed_from_their_text(spark):
     assert (r.quantity, r.unit_price, r.line_total, r.last_lsn) == (3, D("12.50"), D("37.50"), 5)
     assert r.micros == (ts(2024, 1, 1, 10) - ts(1970, 1, 1)) // timedelta(microseconds=1)
     assert rows.count() == 1
+
+
+def test_products_keep_the_newest_load_by_creation_time(spark):
+    rows = [
+        ("p1", "Old", "toys", D("5.00"), "", "", None, None, ts(2024, 1, 1), ts(2024, 3, 1)),
+        ("p1", "New", "toys", D("6.00"), "", "", D("4.10"), 7, ts(2024, 2, 1), ts(2024, 2, 1)),
+        ("p2", "Gone", "toys", D("3.00"), "", "", None, None, ts(2024, 1, 1), ts(2024, 1, 1)),
+        ("p2", "Free", "toys", D("0.00"), "", "", None, None, ts(2024, 2, 1), ts(2024, 2, 1)),
+        ("p3", "Undated", "Toys ", D("2.00"), "", "", None, None, None, ts(2024, 1, 1)),
+        ("p3", "Dated", "toys", D("2.00"), "", "", None, None, ts(2024, 2, 1), ts(2024, 2, 1)),
+    ]
+    out = {r.product_id: r for r in silver.clean_products(spark.createDataFrame(rows, PRODUCTS)).collect()}
+    assert set(out) == {"p1", "p3"}
+    assert (out["p1"].title, out["p1"].rating, out["p1"].rating_count) == ("New", D("4.10"), 7)
+    assert (out["p3"].title, out["p3"].category, out["p3"].rating) == ("Undated", "Toys ", D("0.00"))
