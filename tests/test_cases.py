@@ -586,3 +586,18 @@ def test_products_keep_the_newest_load_by_creation_time(spark):
     assert set(out) == {"p1", "p3"}
     assert (out["p1"].title, out["p1"].rating, out["p1"].rating_count) == ("New", D("4.10"), 7)
     assert (out["p3"].title, out["p3"].category, out["p3"].rating) == ("Undated", "Toys ", D("0.00"))
+
+
+def test_order_lines_keep_the_newest_copy_then_filter(spark):
+    def line(item, qty, created, ingested):
+        return (item, "o1", "p1", qty, D("2.00"), D("2.00") * qty, created, ingested)
+
+    rows = [
+        line("i1", 2, ts(2024, 1, 1), ts(2024, 1, 1)),
+        line("i1", 0, ts(2024, 1, 1), ts(2024, 1, 2)),     # later copy wins the tie, then fails
+        line("i2", 1, ts(2024, 1, 5), ts(2024, 1, 5)),
+        line("i2", 3, None, ts(2024, 1, 1)),               # null creation time counts as newest
+        line("i3", -1, ts(2024, 1, 1), ts(2024, 1, 1)),
+    ]
+    out = {r.item_id: r.quantity for r in silver.clean_order_items(spark.createDataFrame(rows, ITEMS)).collect()}
+    assert out == {"i2": 3}
