@@ -601,3 +601,16 @@ def test_order_lines_keep_the_newest_copy_then_filter(spark):
     ]
     out = {r.item_id: r.quantity for r in silver.clean_order_items(spark.createDataFrame(rows, ITEMS)).collect()}
     assert out == {"i2": 3}
+
+
+def test_summary_in_january_compares_with_the_whole_previous_december(spark):
+    d = _daily(spark, [
+        (date(2023, 12, 1), "100.00", 1, "100.00"),
+        (date(2023, 12, 31), "100.00", 1, "100.00"),
+        (date(2024, 1, 1), "50.00", 2, "25.00"),
+        (date(2024, 1, 2), "999.00", 1, "999.00"),   # after as_of: left out
+    ])
+    r = reports.revenue_summary(d, date(2024, 1, 1)).first()
+    assert (r.total_revenue_mtd, r.order_count_mtd, r.aov, r.revenue_growth_pct) == (
+        D("50.00"), 2, 25.0, D("-75.00")
+    )
