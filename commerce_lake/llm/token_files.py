@@ -81,6 +81,32 @@ def _loaded(definition: str) -> tuple[Tokenizer, dict[str, bytes]]:
     return Tokenizer.from_str(definition), {}
 
 
+def _separator(tokenizer: Tokenizer) -> tuple[int, str] | None:
+    """A special token that cuts a text wherever it stands."""
+    for number, token in tokenizer.get_added_tokens_decoder().items():
+        if token.special and not (token.lstrip or token.rstrip or token.single_word or token.normalized):
+            return number, token.content
+    return None
+
+
+def _tokenized(tokenizer: Tokenizer, pieces: list[str], kind: str) -> Iterator[tuple[str, bytes]]:
+    """Each piece with its ids. Many pieces go through the tokenizer as one text, cut by a special token."""
+    mark = _separator(tokenizer)
+    joined = [x for x in pieces if mark and mark[1] not in x]
+    alone = [x for x in pieces if not mark or mark[1] in x]
+    for low in range(0, len(joined), 2_000):
+        part = joined[low : low + 2_000]
+        ids = np.array(tokenizer.encode_batch_fast([mark[1].join(part)], add_special_tokens=False)[0].ids, kind)
+        ends = [*np.flatnonzero(ids == mark[0]).tolist(), len(ids)]
+        data, width, start = ids.tobytes(), ids.itemsize, 0
+        for piece, end in zip(part, ends, strict=True):
+            yield piece, data[start * width : end * width]
+            start = end + 1
+    for low in range(0, len(alone), 2_000):
+        part = alone[low : low + 2_000]
+        yield from zip(part, (np.array(x.ids, kind).tobytes() for x in tokenizer.encode_batch_fast(part, add_special_tokens=False)))
+
+
 def encoded(texts: list[str | None], definition: str, kind: str) -> list[bytes]:
     """The ids of each text as numpy type ``kind``. Equal pieces are tokenized once."""
     tokenizer, known = _loaded(definition)
@@ -89,9 +115,7 @@ def encoded(texts: list[str | None], definition: str, kind: str) -> list[bytes]:
     if len(known) + len(new) > REMEMBERED:
         known.clear()
         new = list({piece for pieces in cut for piece in pieces})
-    for low in range(0, len(new), 10_000):
-        part = new[low : low + 10_000]
-        known.update(zip(part, (np.array(x.ids, kind).tobytes() for x in tokenizer.encode_batch_fast(part, add_special_tokens=False))))
+    known.update(_tokenized(tokenizer, new, kind))
     return [b"".join([known[piece] for piece in pieces]) for pieces in cut]
 
 
