@@ -2,7 +2,7 @@
 
 Of pages with equal content of 100 bytes or more, the one with the smallest id is
 stored; the others are revisit records that name it. Spark's text writer puts the
-records into files: the two line ends that close each record are its separator.
+records into gzip files: the two line ends that close each record are its separator.
 
 A page can contain text that looks like a record. Readers therefore take every
 ``WARC/1.0`` line as a candidate only. Each candidate says by its lengths where the
@@ -16,6 +16,7 @@ table gives an empty archive, which reads as no records.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
 from collections.abc import Iterator
@@ -62,7 +63,7 @@ def write(pages: DataFrame, path: str) -> None:
         F.lit("\r\n"),
         body,
     )
-    rows.select(record).write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", FILE_RECORDS).text(path)
+    rows.select(record).write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", FILE_RECORDS).option("compression", "gzip").text(path)
 
 
 def _page(value: bytes | None) -> int | None:
@@ -117,7 +118,7 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                if found := candidates(batch.column("path")[row].as_py(), batch.column("content")[row].as_py()):
+                if found := candidates(batch.column("path")[row].as_py(), gzip.decompress(batch.column("content")[row].as_py())):
                     yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*found), _SCHEMA.types)], schema=_SCHEMA)
 
     def keep(table: pa.Table) -> pa.Table:
