@@ -28,7 +28,9 @@ def components(links: DataFrame) -> DataFrame:
         low = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         new = materialize(small.unionByName(low.select("a", F.col("low").alias("b"))).filter("a <> b").distinct())
-        counts = [x.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first() for x in (edges, new)]
-        if counts[0] == counts[1]:
+        # Done when no node has two targets or is itself a target.
+        ends = new.select(F.col("a").alias("node"), F.lit(1).alias("child"), F.lit(0).alias("root")).unionByName(new.select(F.col("b").alias("node"), F.lit(0).alias("child"), F.lit(1).alias("root")))
+        mixed = ends.groupBy("node").agg(F.sum("child").alias("child"), F.max("root").alias("root")).filter("child + root > 1")
+        if mixed.isEmpty():
             return new.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(new.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
         edges = new

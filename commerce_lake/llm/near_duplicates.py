@@ -39,6 +39,8 @@ from commerce_lake.session import materialize
 WORDS, PERCENT = 5, 80
 #: Shingles that one task holds while it looks for links in a cluster.
 PART_SHINGLES = 2_000_000
+#: Places of a filter over document ids. Two ids may share one, so what passes is checked again.
+PLACES = 1 << 25
 #: Sets of each part's main group by which the parts of a cluster are connected.
 BRIDGES = 50
 
@@ -99,8 +101,27 @@ def _packed(n: int, ranges: int):
     return run
 
 
-def _shared(table: pa.Table) -> pa.Table:
-    """How many shingles of each node in this hash range occur more than once."""
+def _shared(ranges: int):
+    """How many shingles of each node in this hash range occur more than once, packed by node."""
+
+    def run(table: pa.Table) -> pa.Table:
+        nodes, counts = _repeated(table)
+        place = nodes.view(np.uint64) % np.uint64(ranges)
+        order = np.argsort(place, kind="stable")
+        edges = np.searchsorted(place[order], np.arange(ranges + 1))
+        own = [order[a:b] for a, b in zip(edges[:-1], edges[1:])]
+        return pa.table({"range": pa.array([k for k, x in enumerate(own) if len(x)], pa.int32()), "nodes": pa.array([nodes[x].tobytes() for x in own if len(x)], pa.binary()), "counts": pa.array([counts[x].tobytes() for x in own if len(x)], pa.binary())})
+
+    return run
+
+
+def _summed(table: pa.Table) -> pa.Table:
+    nodes, counts = (np.concatenate([np.frombuffer(x, np.int64) for x in table.column(name).to_pylist()]) for name in ("nodes", "counts"))
+    nodes, at = np.unique(nodes, return_inverse=True)
+    return pa.table({"node": nodes, "shared": np.bincount(at, counts).astype(np.int64)})
+
+
+def _repeated(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     columns = [table.column(x).to_pylist() for x in ("nodes", "counts", "hashes")]
     nodes, counts = (np.concatenate([np.frombuffer(x, kind) for x in column]) for column, kind in zip(columns, (np.int64, np.int32)))
     hashes = np.concatenate([*(np.frombuffer(x, np.uint32) for x in columns[2] if x is not None), np.empty(0, np.uint32)])
@@ -111,12 +132,16 @@ def _shared(table: pa.Table) -> pa.Table:
     ends = np.cumsum(np.where(packed, counts, 0))
     found = np.where(packed, sums[ends] - sums[ends - np.where(packed, counts, 0)], counts)
     keep = (found > 0) & (nodes != 0)
-    return pa.table({"node": nodes[keep], "shared": found[keep].astype(np.int64)})
+    return nodes[keep], found[keep].astype(np.int64)
+
 
+def _full(n: int, wanted):
+    """The whole sets of the documents whose place is wanted."""
 
-def _full(n: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            place = batch.column("place").to_numpy()
+            batch = batch.filter(pa.array((wanted.value[place >> 3] >> (place & 7) & 1) > 0))
             for _, sets in _sets(batch.column("text"), n):
                 values = np.concatenate(sets).view(np.int64)
                 offsets = np.concatenate([[0], np.cumsum([len(x) for x in sets])]).astype(np.int32)
@@ -139,6 +164,20 @@ def _linked(percent: int):
     return run
 
 
+def _marked(ids: DataFrame) -> np.ndarray:
+    """A bit for each place that one of the ids takes; the size doesn't depend on their number."""
+    at = _place() + 1
+    maps = ids.groupBy(F.bitmap_bucket_number(at).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits"))
+    bits = np.zeros(PLACES // 8, np.uint8)
+    for row in maps.collect():
+        bits[(row.bucket - 1) * len(row.bits) : row.bucket * len(row.bits)] = np.frombuffer(row.bits, np.uint8)
+    return bits
+
+
+def _place():
+    return F.pmod(F.xxhash64("doc_id"), F.lit(PLACES))
+
+
 def _clusters(sets: DataFrame, percent: int) -> DataFrame:
     """(node, cluster): partners are always in one cluster; nodes that can't have any are left out."""
     pieces = sets.select("node", F.explode("shingles").alias("shingle"))
@@ -162,16 +201,17 @@ def _relabelled(sets: DataFrame, links: DataFrame) -> DataFrame:
 
 def _links(sets: DataFrame, percent: int, part_shingles: int) -> DataFrame:
     """Links that connect all sets (cluster, node, shingles) that chains of partners connect."""
-    spread = sets.groupBy("cluster").agg(F.ceil(F.sum(F.size("shingles")) / part_shingles).cast("int").alias("parts"))
-    sets = materialize(sets.join(spread, "cluster").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")).withColumn("label", F.col("node")))
+    sizes = sets.select("cluster", "node", F.size("shingles").alias("size"))
+    spread = sizes.groupBy("cluster").agg(F.ceil(F.sum("size") / part_shingles).cast("int").alias("parts"))
+    crowded = not spread.filter("parts > 1").isEmpty()
+    sets = sets.join(spread, "cluster").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")).withColumn("label", F.col("node"))
     find = lambda groups, *keys: groups.select(*keys, "node", "label", "shingles").groupBy(*keys).applyInArrow(_linked(percent), "a long, b long")
     links = materialize(find(sets, "cluster", "part"))
-    large = sets.filter("parts > 1")
-    if large.isEmpty():
+    if not crowded:
         return links
 
     # Some sets of each part's main group connect the parts.
-    large = materialize(_relabelled(large, links))
+    large = materialize(_relabelled(sets.filter("parts > 1"), links))
     main = large.groupBy("cluster", "part", "label").agg(F.count("*").alias("size"))
     main = main.groupBy("cluster", "part").agg(F.max_by("label", F.struct("size", "label")).alias("label"))
     turn = Window.partitionBy("cluster", "part").orderBy("node")
@@ -200,14 +240,16 @@ def groups(docs: DataFrame, n: int = WORDS, percent: int = PERCENT, part_shingle
 
     known = docs.filter("doc_id is not null")
     packed = known.select("text").mapInArrow(_packed(n, ranges), "range int, nodes binary, counts binary, hashes binary")
-    shared = packed.groupBy("range").applyInArrow(_shared, "node long, shared long").groupBy("node").agg(F.sum("shared").alias("shared"))
+    shared = packed.groupBy("range").applyInArrow(_shared(ranges), "range int, nodes binary, counts binary")
+    shared = shared.groupBy("range").applyInArrow(_summed, "node long, shared long")
     nodes = signed.filter("n_shingles > 0 and doc_id is not null").groupBy("node").agg(F.min("doc_id").alias("first"), F.first("n_shingles").alias("size"))
     nodes = materialize(nodes.join(shared, "node", "left"))
 
-    left = nodes.filter(100 * F.col("shared") >= percent * F.col("size")).select(F.col("first").alias("doc_id"))
-    sets = known.join(left, "doc_id", "left_semi").select("text").mapInArrow(_full(n), "node long, shingles array<long>")
-    sets = materialize(sets.filter(F.size("shingles") > 0).dropDuplicates(["node"]))
-    links = _links(sets.join(_clusters(sets, percent), "node"), percent, part_shingles)
+    left = nodes.filter(100 * F.col("shared") >= percent * F.col("size")).select("node", F.col("first").alias("doc_id"))
+    wanted = spark.sparkContext.broadcast(_marked(left))
+    sets = known.select("text", _place().alias("place")).mapInArrow(_full(n, wanted), "node long, shingles array<long>")
+    sets = materialize(sets.join(left.select("node"), "node", "left_semi").dropDuplicates(["node"]))
+    links = _links(materialize(sets.join(_clusters(sets, percent), "node")), percent, part_shingles)
 
     named = nodes.join(components(links), "node", "left").select("node", "first", F.coalesce("component", "node").alias("component"))
     smallest = named.groupBy("component").agg(F.min("first").alias("component_id"))
