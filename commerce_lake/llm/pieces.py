@@ -28,11 +28,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Words encoded beforehand: the most frequent ones.
-FREQUENT_WORDS = 200_000
+FREQUENT_WORDS = 100_000
 #: Longer words are rare and leave the table of words to the tasks.
 WORD_LENGTH = 40
 #: Other words whose ids a worker remembers.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 _SPACE = "▁"
 #: No piece goes on after the beginning of a run of spaces.
 _WORDS = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
@@ -144,9 +144,10 @@ def lexicon(docs: DataFrame, model: str, words: int = FREQUENT_WORDS) -> dict[st
     frequent = counted.orderBy(F.desc("count"), "word").limit(words).select("word")
     paths = folded(lattice(frequent, pieces, max(len(x[0]) for x in rows))).toArrow()
     first, out = _bytes_from(model), {}
-    for word, path in zip(paths.column("word").to_pylist(), paths.column("path").to_pylist()):
-        ids = [k for x in path for k in ([x["id"]] if x["id"] is not None else [first + y for y in word[x["start"] - 1 : x["end"] - 1].encode()])]
-        out[word] = np.array(ids, "<u4").tobytes()
+    for batch in paths.to_batches(max_chunksize=2_000):
+        for word, path in zip(batch.column("word").to_pylist(), batch.column("path").to_pylist()):
+            ids = [k for x in path for k in ([x["id"]] if x["id"] is not None else [first + y for y in word[x["start"] - 1 : x["end"] - 1].encode()])]
+            out[word] = np.array(ids, "<u4").tobytes()
     return out
 
 
@@ -181,9 +182,10 @@ def decode(encoded: DataFrame, model: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("ids")
-            texts = [b"".join(map(shared.value.__getitem__, x.values.to_numpy().tolist()))[1:].decode(errors="replace") if x.is_valid else None for x in ids]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
+            for low in range(0, batch.num_rows, 500):
+                part = batch.slice(low, 500)
+                texts = [b"".join(map(shared.value.__getitem__, x.values.to_numpy().tolist()))[1:].decode(errors="replace") if x.is_valid else None for x in part.column("ids")]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "text"])
 
     fields = ", ".join(f"`{x.name}` {x.dataType.simpleString()}" for x in encoded.schema)
     return encoded.mapInArrow(run, f"{fields}, text string")
