@@ -3,73 +3,39 @@
 ``rank()`` over an unpartitioned window sorts every row in a single task. Here
 the table is first reduced to its distinct values with their row counts (a
 grouped count, combined map-side, so one value held by a third of the rows
-costs no more than any other). The value axis is cut into ranges at
-approximate quantiles (a short list of bounds), each distinct value is ranked
-within its range, and each range is shifted by the row count of the ranges
-above it; those per-range counts are one row per range, so they are broadcast
-with a known bound. Rows then take their value's rank through an equi-join.
-
-Tables of up to ``ONE_TASK_ROWS`` rows are ranked with a plain window instead:
-one task sorts them faster than the range pass can be set up.
+costs no more than any other). The values are sorted into ranges, each range is
+ranked by itself, and its ranks are shifted by the row count of the ranges above
+it, of which there is one number per range. Rows then take their value's rank
+through an equi-join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from commerce_lake.session import materialize
 
-# Largest table ranked in a single task (a sort of this many short rows takes
-# seconds and fits comfortably in one executor's memory).
-ONE_TASK_ROWS = 2_000_000
-
-
-def _range_of(value: Column, bounds: list) -> Column:
-    """Index of the value's range in descending order: the number of bounds
-    strictly greater than the value; nulls go after every range."""
-    if not bounds:
-        index = F.lit(0)
-    else:
-        index = sum((F.when(value < F.lit(b), 1).otherwise(0) for b in bounds), F.lit(0))
-    return F.when(value.isNull(), F.lit(len(bounds) + 1)).otherwise(index)
 
-
-def rank_desc(
-    df: DataFrame,
-    value: str,
-    out: str,
-    ranges: int | None = None,
-    one_task_rows: int = ONE_TASK_ROWS,
-    rows: int | None = None,
-) -> DataFrame:
+def rank_desc(df: DataFrame, value: str, out: str, ranges: int | None = None) -> DataFrame:
     """Add ``out`` = 1 + number of rows with a larger ``value`` (ties share a
     rank and leave a gap, nulls rank last), as bigint.
 
-    ``rows`` is the table's row count when the caller knows it. Above
-    ``one_task_rows`` the table is checkpointed first, because the range pass
-    reads it several times."""
-    order = F.col(value).desc_nulls_last()
-    if (df.count() if rows is None else rows) <= one_task_rows:
-        return df.withColumn(out, F.rank().over(Window.orderBy(order)).cast("bigint"))
-    df = materialize(df)
-    if ranges is None:
-        ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    v = F.col(value)
-    counts = materialize(df.groupBy(value).agg(F.count(F.lit(1)).alias("_n")))
-    probabilities = [i / ranges for i in range(1, ranges)]
-    present = counts.select(v.cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    bounds = sorted(set(present.approxQuantile("_v", probabilities, 0.001))) if probabilities else []
-    keyed = counts.withColumn("_range", _range_of(v.cast("double"), bounds))
-    above_in_range = Window.partitionBy("_range").orderBy(order).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    ``df`` is read twice. ``ranges`` defaults to the shuffle partitions."""
+    v, order = F.col(value), F.col(value).desc_nulls_last()
+    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    sorted_ = counts.repartitionByRange(order) if ranges is None else counts.repartitionByRange(ranges, order)
+    # stored, so that every later pass sees the same ranges
+    keyed = materialize(sorted_.withColumn("_range", F.spark_partition_id()))
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
     sizes = keyed.groupBy("_range").agg(F.sum("_n").alias("_rows"))
-    above = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_range", F.coalesce(F.sum("_rows").over(above), F.lit(0)).alias("_offset"))
+    offsets = sizes.select(
+        "_range", F.coalesce(F.sum("_rows").over(before.orderBy("_range")), F.lit(0)).alias("_offset")
+    )
+    inside = F.coalesce(F.sum("_n").over(before.partitionBy("_range").orderBy(order)), F.lit(0))
     ranks = (
-        keyed.withColumn("_before", F.coalesce(F.sum("_n").over(above_in_range), F.lit(0)))
-        .join(F.broadcast(offsets), "_range", "inner")
+        keyed.withColumn("_before", inside)
+        .join(F.broadcast(offsets), "_range")
         .select(v.alias("_value"), (F.col("_offset") + F.col("_before") + 1).cast("bigint").alias(out))
     )
     return df.join(ranks, v.eqNullSafe(F.col("_value")), "inner").drop("_value")

@@ -406,7 +406,7 @@ def test_range_rank_equals_a_global_rank(spark):
     df = spark.createDataFrame(rows, "id int, v int")
     want = {r.id: r.rk for r in df.select("id", F.rank().over(Window.orderBy(F.col("v").desc_nulls_last())).alias("rk")).collect()}
     for ranges in (1, 7, 100):
-        got = {r.id: r.rk for r in rank_desc(df, "v", "rk", ranges=ranges, one_task_rows=0).collect()}
+        got = {r.id: r.rk for r in rank_desc(df, "v", "rk", ranges=ranges).collect()}
         assert got == want, ranges
 
 
