@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commerce_lake.functions.dedup import latest_per_key
+from commerce_lake.functions.json import whole_json
 
 TOPIC_PREFIX = "shopdb.source_data."
 
@@ -95,7 +96,7 @@ def decode_changes(records: DataFrame, table: ChangeTable) -> DataFrame:
 
     Records of other topics, tombstones and values that are not JSON are skipped.
     """
-    v = F.try_parse_json("record_value")
+    v = whole_json("record_value")
     parsed = records.filter(
         (F.col("topic") == table.topic) & F.col("record_value").isNotNull()
     ).select("record_offset", v.alias("_v"))

@@ -1,7 +1,7 @@
 """Clickstream topic records: decode, quarantine and deduplicate.
 
 A record's value is one JSON event. Decoding happens in the JVM with
-``try_parse_json`` and ``try_variant_get``; nothing is parsed in Python.
+``whole_json`` and ``try_variant_get``; nothing is parsed in Python.
 Blank values are skipped, values that are not a JSON object are rejected as
 ``malformed`` and events whose timestamp is missing or not ISO 8601 as
 ``bad_timestamp``. The same functions serve a batch scan or a stream of records.
@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from commerce_lake.functions.json import whole_json
+
 # ISO 8601 date-time with optional fraction and optional zone (Z or +hh:mm).
 ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
 BLANK = r"^\s*$"
@@ -51,7 +53,7 @@ def decode_records(records: DataFrame) -> DataFrame:
     trimmed = F.btrim(value, F.lit(" \t\n\r"))
     parsed = records.select(
         "*",
-        F.try_parse_json(value).alias("_v"),
+        whole_json(value).alias("_v"),
         (trimmed.startswith("{") & trimmed.endswith("}")).alias("_braced"),
     ).select(
         "*",

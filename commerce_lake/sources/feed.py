@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from commerce_lake.functions.json import whole_json
+
 FEED_COLUMNS = (
     "fetch_id", "product_id", "title", "category", "price", "description", "image_url",
     "rating_rate", "rating_count", "endpoint", "fetched_at",
@@ -42,8 +44,8 @@ def _primary(rec: Column) -> list[Column]:
         _get(rec, "$.price", "double").alias("price"),
         _get(rec, "$.description", "string").alias("description"),
         _get(rec, "$.image", "string").alias("image_url"),
-        F.when(rated, _get(rating, "$.rate", "double")).otherwise(F.lit(0.0)).alias("rating_rate"),
-        F.when(rated, _get(rating, "$.count", "int")).otherwise(F.lit(0)).alias("rating_count"),
+        F.when(rated, F.coalesce(_get(rating, "$.rate", "double"), F.lit(0.0))).otherwise(F.lit(0.0)).alias("rating_rate"),
+        F.when(rated, F.coalesce(_get(rating, "$.count", "int"), F.lit(0))).otherwise(F.lit(0)).alias("rating_count"),
     ]
 
 
@@ -65,7 +67,7 @@ def _fallback(rec: Column) -> list[Column]:
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Pages with their parsed body and shape: 'primary', 'fallback' or null."""
-    body = F.try_parse_json("body")
+    body = whole_json("body")
     ok = F.col("http_status") == 200
     return pages.select(
         "*",
