@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from commerce_lake.operators import increments as inc
 from commerce_lake.operators.silver import finish_orders, latest_orders
 from commerce_lake.sources.tables import SCHEMAS
+from commerce_lake.sources.versions import finished_versions
 
 
 def append_missing_orders(spark: SparkSession, target_path: str, incoming: DataFrame) -> int:
@@ -38,23 +39,17 @@ def append_missing_orders(spark: SparkSession, target_path: str, incoming: DataF
     return appended
 
 
-def _versions(spark: SparkSession, root: str) -> DataFrame | None:
+def _versions(spark: SparkSession, root: str) -> DataFrame:
     schema = SCHEMAS["shop_orders"] + ", v bigint"
-    try:
-        return spark.read.schema(schema).option("basePath", root).parquet(root)
-    except AnalysisException:
-        return None
+    return spark.read.schema(schema).option("basePath", root).parquet(root)
 
 
 def latest_version(spark: SparkSession, root: str) -> tuple[int | None, DataFrame | None]:
-    """The newest stored version number and its rows (None, None when empty)."""
-    versions = _versions(spark, root)
-    if versions is None:
-        return None, None
-    newest = versions.agg(F.max("v")).first()[0]
-    if newest is None:
+    """The newest finished version's number and its rows (None, None when empty)."""
+    finished = finished_versions(spark, root)
+    if not finished:
         return None, None
-    return newest, versions.filter(F.col("v") == newest).drop("v")
+    return finished[-1], _versions(spark, root).filter(F.col("v") == finished[-1]).drop("v")
 
 
 def merge_order_increment(spark: SparkSession, root: str, increment: DataFrame) -> int:
