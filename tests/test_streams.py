@@ -100,7 +100,7 @@ def test_inventory_stream_takes_each_file_once(spark, odd_root, scratch_dir):
         for d in ds:
             (
                 counts.filter(F.col("file_date") == F.lit(d)).drop("file_date").coalesce(1)
-                .write.options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+                .write.options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
                 .csv(os.path.join(landing, f"inventory_{d.isoformat()}"))
             )
 
