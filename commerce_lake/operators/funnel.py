@@ -48,7 +48,7 @@ def session_summaries(events: DataFrame) -> DataFrame:
             F.min(first).alias("_first"),
             F.min_by(F.col("properties.traffic_source"), first).alias("traffic_source"),
             *[
-                F.max((F.col("event_type") == F.lit(etype)).cast("int")).alias(flag)
+                F.coalesce(F.max((F.col("event_type") == F.lit(etype)).cast("int")), F.lit(0)).alias(flag)
                 for (_, etype), flag in zip(STAGES, STAGE_FLAGS)
             ],
         )

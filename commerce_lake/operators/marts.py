@@ -115,11 +115,10 @@ def top_products(items: DataFrame, orders: DataFrame, products: DataFrame) -> Da
         "category",
         F.col("price").alias("list_price"),
     )
-    # computed once: counting and ranking read the per-product table again
+    # computed once: ranking reads the per-product table again
     joined = materialize(product_sales(items, orders).join(catalogue, "product_id", "left"))
-    n = joined.count()
-    by_revenue = rank_desc(joined, "total_revenue", "rank", rows=n)
-    ranked = rank_desc(by_revenue, "units_sold", "units_rank", rows=n)
+    by_revenue = rank_desc(joined, "total_revenue", "rank")
+    ranked = rank_desc(by_revenue, "units_sold", "units_rank")
     return ranked.select(
         "rank",
         "product_id",
@@ -173,7 +172,7 @@ def inventory_health(inventory: DataFrame, velocity: DataFrame) -> DataFrame:
     status = (
         F.when(q == 0, "out_of_stock")
         .when(q < rp, "low_stock")
-        .when(q > rp * 3, "overstock")
+        .when(q > rp.cast("bigint") * 3, "overstock")
         .otherwise("healthy")
     )
     return joined.select(

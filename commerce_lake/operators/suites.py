@@ -178,7 +178,8 @@ def run_suite(
     return results.select(
         "check_name", "table_name", "column_name",
         F.when(F.col("failing_rows") == 0, "pass").otherwise(failed_as).alias("result"),
-        F.col("failing_rows").cast("int").alias("failing_rows"),
-        F.col("total_rows").cast("int").alias("total_rows"),
+        # the log's counts are 32-bit; larger ones are stored as the largest it can hold
+        F.least("failing_rows", F.lit(2**31 - 1)).cast("int").alias("failing_rows"),
+        F.least("total_rows", F.lit(2**31 - 1)).cast("int").alias("total_rows"),
         "details",
     )
