@@ -101,7 +101,7 @@ def late_order_updates(orders: DataFrame, marks: DataFrame) -> DataFrame:
     The mark history is small (one write per run). Its closed intervals are
     expanded over the UTC days they touch and joined to the rows on the arrival
     day; the last, open-ended interval is a single (start, mark) pair applied as
-    a literal filter, so the orders table is only scanned once.
+    a literal filter. The orders table is read once for each of the two.
     """
     intervals = mark_intervals(marks, "orders")
     rows = orders.filter(F.col("updated_at").isNotNull()).select(

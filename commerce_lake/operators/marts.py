@@ -1,8 +1,8 @@
 """Gold marts built from silver tables.
 
-Aggregation happens before any join to small dimension tables, so the wide fact
-rows are shuffled once, on their grouping key, with map-side partial
-aggregation. Global windows only ever see aggregated rows (one per day or per
+Order lines are aggregated on their grouping key with map-side partial
+aggregation. Product ranking and velocity join the catalogue after that; category
+performance needs each line's category and joins it before. Global windows only ever see aggregated rows (one per day or per
 product), never fact rows.
 """
 

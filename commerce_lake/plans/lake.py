@@ -1,7 +1,8 @@
 """Lazy silver and gold views over one folder of raw tables.
 
-``Lake`` wires raw scans to the silver builders and the marts. Nothing runs
-until a result is written or collected, so a query that needs only silver
+``Lake`` wires raw scans to the silver builders and the marts. Except for
+product ranking, which stores its table first, nothing runs until a result is
+written or collected, so a query that needs only silver
 orders scans only the order columns it uses.
 """
 
