@@ -23,16 +23,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from commerce_lake.llm.textops import parts, strung
+
 #: Words encoded beforehand: the most frequent ones.
 FREQUENT_WORDS = 100_000
 #: Longer words are rare and leave the table of words to the tasks.
 WORD_LENGTH = 40
 #: Other words whose ids a worker remembers.
-REMEMBERED = 150_000
+REMEMBERED = 300_000
 _SPACE = "▁"
 #: No piece goes on after the beginning of a run of spaces.
 _WORDS = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
@@ -80,24 +83,28 @@ class WordEncoder:
     """Ids of single words: the frequent ones as given, any other by the same fold."""
 
     def __init__(self, pieces: list[tuple[str, int, int]], bytes_from: int, frequent: dict[str, bytes]):
-        self.pieces = {piece: (rank, id_) for piece, id_, rank in pieces}
-        self.longest = max(map(len, self.pieces))
-        self.bytes_from, self.frequent, self.other = bytes_from, frequent, {}
+        # Beginnings of pieces are there too, with rank -1: a search ends where no piece goes on.
+        self.pieces = {piece[:k]: (-1, b"") for piece, _, _ in pieces for k in range(2, len(piece))}
+        self.pieces |= {piece: (rank, id_.to_bytes(4, "little")) for piece, id_, rank in pieces}
+        self.bytes = [(bytes_from + k).to_bytes(4, "little") for k in range(256)]
+        self.frequent, self.other = frequent, {}
 
     def __call__(self, word: str) -> bytes:
         found = self.frequent.get(word) or self.other.get(word)
         if found is None:
             if len(self.other) >= REMEMBERED:
                 self.other.clear()
-            found = self.other[word] = self.ids(word).tobytes()
+            found = self.other[word] = self.ids(word)
         return found
 
-    def ids(self, word: str) -> np.ndarray:
+    def ids(self, word: str) -> bytes:
         size, pieces = len(word), self.pieces
         edges = []
         for start in range(size - 1):
-            for end in range(start + 2, min(size, start + self.longest) + 1):
-                if (found := pieces.get(word[start:end])) is not None:
+            for end in range(start + 2, size + 1):
+                if (found := pieces.get(word[start:end])) is None:
+                    break
+                if found[0] >= 0:
                     edges.append((found[0], start, end))
         edges.sort()
         after = list(range(1, size + 2))  # the next border, -1 where there is none any more
@@ -108,14 +115,10 @@ class WordEncoder:
         out, at = [], 0
         while at < size:
             part = word[at : after[at]]
-            out += self.spelled(part)
+            found = pieces.get(part)
+            out += [found[1]] if found else [self.bytes[x] for x in part.encode()]
             at = after[at]
-        return np.array(out, "<u4")
-
-    def spelled(self, part: str) -> list[int]:
-        if (found := self.pieces.get(part)) is not None:
-            return [found[1]]
-        return [self.bytes_from + x for x in part.encode()]
+        return b"".join(out)
 
 
 _ENCODERS: dict[str, WordEncoder] = {}
@@ -163,12 +166,15 @@ def encode(docs: DataFrame, model: str, words: int = FREQUENT_WORDS) -> DataFram
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word_ids = _encoder(name, shared)
         for batch in batches:
-            for low in range(0, batch.num_rows, 500):
-                part = batch.slice(low, 500)
-                made = [b"".join(map(word_ids, _WORDS.findall(_SPACE + text.replace(" ", _SPACE)))) if text else b"" for text in part.column("text").to_pylist()]
-                offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in made])]).astype(np.int32)
-                ids = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(made), "<i4"))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids, part.column("text_crc32")], ["doc_id", "ids", "text_crc32"])
+            text = batch.column("text").cast(pa.large_string())
+            # The model reads every text as if it began with a space.
+            text = pc.if_else(pc.equal(text, ""), text, pc.binary_join_element_wise(pa.scalar("", pa.large_string()), text, pa.scalar(" ", pa.large_string())))
+            for row, distinct, numbers, borders in parts(text):
+                made = [b"".join(map(word_ids, _WORDS.findall(x.replace(" ", _SPACE)))) for x in distinct.to_pylist()]
+                ids, borders = strung(made, numbers, borders, "<i4")
+                part = batch.slice(row, len(borders) - 1)
+                lists = pa.ListArray.from_arrays(borders.astype(np.int32), ids)
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists, part.column("text_crc32")], ["doc_id", "ids", "text_crc32"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")).mapInArrow(run, f"doc_id {kind}, ids array<int>, text_crc32 long")

@@ -15,6 +15,8 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 2 << 20
+#: Text whose parts are told apart at once; the more, the fewer of them are new.
+PART_BYTES = 8 << 20
 #: Odd multipliers of the hash functions; any odd 64-bit numbers would do.
 _BASE, _MIX = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 _MASK = (1 << 64) - 1
@@ -70,6 +72,41 @@ def words(data: np.ndarray, offsets: np.ndarray, word: np.ndarray) -> tuple[np.n
     return starts, ends, np.searchsorted(offsets, starts, "right") - 1
 
 
+def _joined(data: np.ndarray) -> np.ndarray:
+    """Where a character ends that a following space may belong to: white space, or one like it."""
+    ends = ~SPACED[data] | (data >= 0x1C) & (data <= 0x1F)
+    # White space beyond ASCII, and the mark for a space, begin with one of these bytes.
+    ends[1:] |= data[:-1] == 0xC2
+    ends[2:] |= (data[:-2] >= 0xE1) & (data[:-2] <= 0xE3)
+    return ends
+
+
+def parts(column: pa.Array) -> Iterator[tuple[int, pa.Array, np.ndarray, np.ndarray]]:
+    """(first row, distinct parts, number of each part, borders) of consecutive rows.
+
+    A part begins with a text, and with each space after anything but white space. The
+    parts of a row are those between its two borders; null and empty texts have none.
+    """
+    for row, data, offsets in slices(column, PART_BYTES):
+        first = data == 0x20
+        first[1:] &= ~_joined(data)[:-1]
+        first[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
+        starts = np.flatnonzero(first)
+        buffers = [None, pa.py_buffer(np.append(starts, len(data)).astype(np.int64)), pa.py_buffer(data)]
+        coded = pa.Array.from_buffers(pa.large_string(), len(starts), buffers).dictionary_encode()
+        yield row, coded.dictionary, coded.indices.to_numpy(), np.searchsorted(starts, offsets)
+
+
+def strung(ids: list[bytes], numbers: np.ndarray, borders: np.ndarray, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """(ids of all texts, borders of each text's) from the ids of each distinct part."""
+    flat = np.frombuffer(b"".join(ids), kind)
+    sizes = np.array([len(x) for x in ids], np.int64) // flat.itemsize
+    lengths = sizes[numbers]
+    ends = np.concatenate([[0], np.cumsum(lengths)])
+    places = np.repeat((np.cumsum(sizes) - sizes)[numbers] - ends[:-1], lengths) + np.arange(ends[-1])
+    return flat[places], ends[borders]
+
+
 @lru_cache(maxsize=2)
 def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse, modulo 2^64."""

@@ -22,7 +22,6 @@ index.
 
 from __future__ import annotations
 
-import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -35,20 +34,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from commerce_lake.llm.textops import parts, strung
 from commerce_lake.session import materialize
 
 END_ID = 0
 #: Records in one file at most; a reader takes a file at a time.
 FILE_RECORDS = 5_000
-#: Pieces of text whose ids a worker remembers.
+#: Parts of texts whose ids a worker remembers, about.
 REMEMBERED = 600_000
 _HEAD = struct.Struct("<QI")
 _FOOT = struct.Struct("<I")
 _DOCUMENT = struct.Struct("<qB")
 #: Stands for a document without an id.
 _NO_ID = -(1 << 63)
-#: A space after anything but white space always begins a new piece of text.
-_CUT = re.compile(r"(?<=\S)(?= )")
 
 
 def masked_crc(data: bytes) -> int:
@@ -77,46 +75,53 @@ def records(content: bytes) -> Iterator[tuple[int, bytes]]:
 
 
 @lru_cache(maxsize=1)
-def _loaded(definition: str) -> tuple[Tokenizer, dict[str, bytes]]:
-    return Tokenizer.from_str(definition), {}
+def _loaded(definition: str) -> tuple[Tokenizer, np.ndarray, dict[str, bytes]]:
+    """The tokenizer, the bytes of text that each id stands for, and the ids of parts seen before."""
+    tokenizer = Tokenizer.from_str(definition)
+    vocabulary = tokenizer.get_vocab()
+    lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    for token, number in vocabulary.items():
+        lengths[number] = len(token)  # a byte-level token has a character for each byte
+    for number, token in tokenizer.get_added_tokens_decoder().items():
+        lengths[number] = len(token.content.encode())
+    return tokenizer, lengths, {}
 
 
-def _separator(tokenizer: Tokenizer) -> tuple[int, str] | None:
-    """A special token that cuts a text wherever it stands."""
-    for number, token in tokenizer.get_added_tokens_decoder().items():
-        if token.special and not (token.lstrip or token.rstrip or token.single_word or token.normalized):
-            return number, token.content
-    return None
-
-
-def _tokenized(tokenizer: Tokenizer, pieces: list[str], kind: str) -> Iterator[tuple[str, bytes]]:
-    """Each piece with its ids. Many pieces go through the tokenizer as one text, cut by a special token."""
-    mark = _separator(tokenizer)
-    joined = [x for x in pieces if mark and mark[1] not in x]
-    alone = [x for x in pieces if not mark or mark[1] in x]
-    for low in range(0, len(joined), 2_000):
-        part = joined[low : low + 2_000]
-        ids = np.array(tokenizer.encode_batch_fast([mark[1].join(part)], add_special_tokens=False)[0].ids, kind)
-        ends = [*np.flatnonzero(ids == mark[0]).tolist(), len(ids)]
+def _tokenized(tokenizer: Tokenizer, lengths: np.ndarray, texts: list[str], kind: str) -> Iterator[tuple[str, bytes]]:
+    """Each part with its ids.
+
+    Parts that a text may hold in a row go through the tokenizer together, and the lengths of
+    the tokens tell where each ends. Where they don't, as without a byte-level tokenizer, and
+    for the other parts, each goes alone.
+    """
+    inner, alone = [], []
+    for text in texts:
+        (inner if text[0] == " " and not text[-1].isspace() else alone).append(text)
+    for low in range(0, len(inner), 2_000):
+        some = inner[low : low + 2_000]
+        ids = np.array(tokenizer.encode_batch_fast(["".join(some)], add_special_tokens=False)[0].ids, kind)
+        reached, ends = np.cumsum(lengths[ids]), np.cumsum([len(x.encode()) for x in some])
+        if not len(ids) or reached[-1] != ends[-1] or not np.isin(ends, reached).all():
+            alone += some
+            continue
         data, width, start = ids.tobytes(), ids.itemsize, 0
-        for piece, end in zip(part, ends, strict=True):
-            yield piece, data[start * width : end * width]
-            start = end + 1
+        for text, end in zip(some, (np.searchsorted(reached, ends, "right")).tolist()):
+            yield text, data[start * width : end * width]
+            start = end
     for low in range(0, len(alone), 2_000):
-        part = alone[low : low + 2_000]
-        yield from zip(part, (np.array(x.ids, kind).tobytes() for x in tokenizer.encode_batch_fast(part, add_special_tokens=False)))
+        some = alone[low : low + 2_000]
+        yield from zip(some, (np.array(x.ids, kind).tobytes() for x in tokenizer.encode_batch_fast(some, add_special_tokens=False)))
 
 
-def encoded(texts: list[str | None], definition: str, kind: str) -> list[bytes]:
-    """The ids of each text as numpy type ``kind``. Equal pieces are tokenized once."""
-    tokenizer, known = _loaded(definition)
-    cut = [_CUT.split(text) if text else [] for text in texts]
-    new = list({piece for pieces in cut for piece in pieces if piece not in known})
-    if len(known) + len(new) > REMEMBERED:
-        known.clear()
-        new = list({piece for pieces in cut for piece in pieces})
-    known.update(_tokenized(tokenizer, new, kind))
-    return [b"".join([known[piece] for piece in pieces]) for pieces in cut]
+def encoded(texts: pa.Array, definition: str, kind: str) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first row, ids, borders of each text's ids) of consecutive texts. Equal parts are tokenized once."""
+    tokenizer, lengths, known = _loaded(definition)
+    for row, distinct, numbers, borders in parts(texts):
+        distinct = distinct.to_pylist()
+        if len(known) > REMEMBERED:
+            known.clear()
+        known.update(_tokenized(tokenizer, lengths, [x for x in distinct if x not in known], kind))
+        yield row, *strung([known[x] for x in distinct], numbers, borders, kind)
 
 
 def write(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID) -> None:
@@ -131,11 +136,10 @@ def write(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID) -> N
 
     def serialize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low in range(0, batch.num_rows, 500):
-                part = batch.slice(low, 500)
-                ids = part.column("doc_id").fill_null(_NO_ID).to_pylist()
-                tokens = encoded(part.column("text").to_pylist(), shared.value, kind)
-                made = [framed(doc, x + end, kind) for doc, x in zip(ids, tokens)]
+            documents = batch.column("doc_id").fill_null(_NO_ID).to_pylist()
+            for row, ids, borders in encoded(batch.column("text"), shared.value, kind):
+                spans = zip(documents[row:], borders[:-1].tolist(), borders[1:].tolist())
+                made = [framed(document, ids[low:high].tobytes() + end, kind) for document, low, high in spans]
                 yield pa.RecordBatch.from_arrays([pa.array(made, pa.binary())], ["record"])
 
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
