@@ -190,7 +190,11 @@ def decode(encoded: DataFrame, model: str) -> DataFrame:
         for batch in batches:
             for low in range(0, batch.num_rows, 500):
                 part = batch.slice(low, 500)
-                texts = [b"".join(map(shared.value.__getitem__, x.values.to_numpy().tolist()))[1:].decode(errors="replace") if x.is_valid else None for x in part.column("ids")]
+                column = part.column("ids")
+                borders = np.concatenate([[0], np.cumsum(column.value_lengths().fill_null(0).to_numpy())])
+                data, borders = strung(shared.value, column.flatten().to_numpy(), borders, "u1")
+                data, spans = data.tobytes(), zip(column.is_valid().to_pylist(), borders[:-1].tolist(), borders[1:].tolist())
+                texts = [data[low + 1 : high].decode(errors="replace") if valid else None for valid, low, high in spans]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "text"])
 
     fields = ", ".join(f"`{x.name}` {x.dataType.simpleString()}" for x in encoded.schema)
