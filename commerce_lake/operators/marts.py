@@ -133,6 +133,21 @@ def top_products(items: DataFrame, orders: DataFrame, products: DataFrame) -> Da
     )
 
 
+def leading_products(items: DataFrame, orders: DataFrame, products: DataFrame, limit: int) -> DataFrame:
+    """The first ``limit`` rows of the revenue ranking, cut before anything is ranked.
+
+    Every product with more revenue than a row's is in the cut too, so ranks within
+    it equal those within the whole catalogue.
+    """
+    order = F.col("total_revenue").desc_nulls_last()
+    first = product_sales(items, orders).orderBy(order, F.col("product_id").asc_nulls_last()).limit(limit)
+    ranked = first.withColumn("rank", F.rank().over(Window.orderBy(order)).cast("bigint"))
+    catalogue = products.select("product_id", F.col("title").alias("product_name"), "category")
+    return ranked.join(catalogue, "product_id", "left").withColumn(
+        "avg_selling_price", exact_ratio("_price_sum", "_lines", 2, 0, 2)
+    )
+
+
 def sales_velocity(
     items: DataFrame,
     orders: DataFrame,

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from commerce_lake.defaults import AS_OF_DATE
 from commerce_lake.functions.exprs import as_date, date_lit, exact_ratio, ts_lit
+from commerce_lake.operators import marts
 
 MONEY = "decimal(18,2)"
 
@@ -137,6 +138,12 @@ def top_n_products(top: DataFrame, limit: int = 10) -> DataFrame:
     )
 
 
+def leading_products(items: DataFrame, orders: DataFrame, products: DataFrame, limit: int = 10) -> DataFrame:
+    """The rows of ``top_n_products`` from silver tables, without a stored ranking."""
+    _check_range("limit", limit, 1, 50)
+    return top_n_products(marts.leading_products(items, orders, products, limit), limit)
+
+
 def share_of_leader(top_n: DataFrame) -> DataFrame:
     """Each product's revenue as a percentage of the largest among ``top_n``.
 

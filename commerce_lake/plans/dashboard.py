@@ -104,7 +104,8 @@ def category_totals(
 
 
 def top_n_products(spark: SparkSession, root: str, limit: int = 10) -> DataFrame:
-    return reports.top_n_products(Lake(spark, root).top_products, limit)
+    lake = Lake(spark, root)
+    return reports.leading_products(lake.items, lake.orders, lake.products, limit)
 
 
 def share_of_leader(spark: SparkSession, root: str, limit: int = 10) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Every step is a Spark job over whole tables; only counts, marks and step
 outcomes reach the driver. Silver and gold are rebuilt whole from the source
-tables each run; bronze keeps what each run landed. A failed silver check
+tables each run; bronze keeps what each run landed. A failed ingest leaves silver
+and gold as they were, and a failed silver check
 blocks gold (the previous gold stays in place); failed expectations only warn.
 Each ingest logs a 'running' row when it starts and a final row when it ends;
 every check result goes to the quality log and every step's outcome to
@@ -69,7 +70,7 @@ def _ingest(
     )
     try:
         extracted, written, marks, note = body(run_id)
-    except Exception as exc:  # the failure is logged, then the refresh goes on
+    except Exception as exc:  # the failure is logged; the caller decides what may still run
         ended = _now()
         sinks.append_log(
             sinks.run_event(
@@ -95,7 +96,7 @@ def _ingest(
 
 def ingest_orders(spark: SparkSession, root: str, lake: str, run_date: date, as_of: datetime):
     """Extract orders past the stored mark (plus their lines), validate, land them
-    in bronze under the run date and the batch's starting mark, then advance the
+    in bronze under the batch's starting mark, then advance the
     mark. A rerun after a stop starts from the same mark, so it rewrites the same
     bronze batch instead of adding a second copy."""
     raw = Lake(spark, root).raw
@@ -149,15 +150,17 @@ def ingest_inventory(spark: SparkSession, root: str, lake: str, run_date: date):
 
 
 def ingest_products(spark: SparkSession, root: str, lake: str, run_date: date):
-    """Flatten the fetched feed pages, validate and land them; unusable pages
+    """Flatten the fetched feed pages, validate them as products and land them as
+    fetched; unusable pages
     are reported in the run log's error field."""
     pages = Lake(spark, root).raw.catalog_feed
 
     def body(run_id: str):
-        rows_df = feed.conform_products(feed.flatten_feed(pages))
+        rows_df = feed.flatten_feed(pages)
+        conformed = feed.conform_products(rows_df)
         _log_quality(
             spark, lake,
-            q.quality_log_rows(q.product_contract_failures(rows_df), "products", run_id).drop("run_id"),
+            q.quality_log_rows(q.product_contract_failures(conformed), "products", run_id).drop("run_id"),
             run_id,
         )
         observed, obs = _count_while_writing(rows_df, "products")
@@ -199,19 +202,22 @@ def build_silver(spark: SparkSession, root: str, lake: str) -> dict[str, DataFra
     return {name: sinks.write_table(df, lake, "silver", name, run_at) for name, df in built.items()}
 
 
-def build_gold(spark: SparkSession, silver: dict[str, DataFrame], lake: str, as_of: date):
-    """Rebuild the four gold marts whole from silver and return them as read back."""
+def gold_marts(silver: dict[str, DataFrame], as_of: date) -> dict[str, DataFrame]:
+    """The four gold marts over silver tables."""
     orders, items = silver["silver_orders"], silver["silver_order_items"]
     products, inventory = silver["silver_products"], silver["silver_inventory"]
-    velocity = marts.sales_velocity(items, orders, as_of)
-    built = {
+    return {
         "daily_revenue": marts.daily_revenue(orders),
         "category_performance": marts.category_performance(items, orders, products),
         "top_products": marts.top_products(items, orders, products),
-        "inventory_health": marts.inventory_health(inventory, velocity),
+        "inventory_health": marts.inventory_health(inventory, marts.sales_velocity(items, orders, as_of)),
     }
+
+
+def build_gold(spark: SparkSession, silver: dict[str, DataFrame], lake: str, as_of: date):
+    """Rebuild the four gold marts whole from silver and return them as read back."""
     run_at = _now()
-    return {name: sinks.write_table(df, lake, "gold", name, run_at) for name, df in built.items()}
+    return {name: sinks.write_table(df, lake, "gold", name, run_at) for name, df in gold_marts(silver, as_of).items()}
 
 
 def _check(spark, lake, name, tables, rules, run_id, failed_as="fail") -> tuple[Step, int]:
@@ -239,6 +245,31 @@ def gold_and_checks(
     return steps
 
 
+def silver_and_gold(
+    spark: SparkSession, root: str, lake: str, as_of: date, run_id: str, block_gold: bool
+) -> list[Step]:
+    """Check the sources, build and check silver, then gold."""
+    steps = []
+    source_tables = {name: Lake(spark, root).raw.read(name) for name in
+                     ("shop_orders", "shop_order_items", "shop_customers", "shop_products", "stock_counts")}
+    # source checks only warn, so they run beside the silver build
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        sources = pool.submit(
+            _check, spark, lake, "check_sources", source_tables, suites.SOURCE_SUITE, run_id, "warn"
+        )
+        built = pool.submit(build_silver, spark, root, lake)
+        steps.append(sources.result()[0])
+        silver = built.result()
+    steps.append(Step("build_silver", "success", None, ", ".join(sorted(silver))))
+    silver_step, silver_failed = _check(spark, lake, "check_silver", silver, suites.SILVER_SUITE, run_id)
+    steps.append(silver_step)
+    if silver_failed and block_gold:
+        steps.append(Step("build_gold", "skipped", None, "silver checks failed; gold left as it was"))
+    else:
+        steps.extend(gold_and_checks(spark, silver, lake, as_of, run_id))
+    return steps
+
+
 def daily_refresh(
     spark: SparkSession,
     root: str,
@@ -261,23 +292,11 @@ def daily_refresh(
             pool.submit(ingest_events, spark, root, lake, run_date),
         ]
         steps = [f.result() for f in ingests]
-    source_tables = {name: Lake(spark, root).raw.read(name) for name in
-                     ("shop_orders", "shop_order_items", "shop_customers", "shop_products", "stock_counts")}
-    # source checks only warn, so they run beside the silver build
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        sources = pool.submit(
-            _check, spark, lake, "check_sources", source_tables, suites.SOURCE_SUITE, run_id, "warn"
-        )
-        built = pool.submit(build_silver, spark, root, lake)
-        steps.append(sources.result()[0])
-        silver = built.result()
-    steps.append(Step("build_silver", "success", None, ", ".join(sorted(silver))))
-    silver_step, silver_failed = _check(spark, lake, "check_silver", silver, suites.SILVER_SUITE, run_id)
-    steps.append(silver_step)
-    if silver_failed and block_gold_on_silver_failure:
-        steps.append(Step("build_gold", "skipped", None, "silver checks failed; gold left as it was"))
+    failed = [s.step for s in steps if s.status == "failed"]
+    if failed:
+        steps.append(Step("build_silver", "skipped", None, f"{', '.join(failed)} failed; silver and gold left as they were"))
     else:
-        steps.extend(gold_and_checks(spark, silver, lake, as_timestamp(as_of).date(), run_id))
+        steps += silver_and_gold(spark, root, lake, as_timestamp(as_of).date(), run_id, block_gold_on_silver_failure)
     rows = [(s.step, s.status, s.rows, s.detail) for s in steps]
     rows.append(("lake", "info", None, lake))
     outcome = spark.createDataFrame(rows, STEP_SCHEMA)
@@ -292,35 +311,40 @@ def daily_refresh(
 def gold_refresh(
     spark: SparkSession, root: str, lake: str | None = None, as_of: date = AS_OF_DATE
 ) -> DataFrame:
-    """Rebuild silver and the four gold marts, run the gold checks and the daily
-    revenue expectations, and return the logged check results."""
+    """Rebuild and check silver, rebuild the four gold marts, run the gold checks and
+    the daily revenue expectations, and return the logged check results.
+
+    Failed silver checks are logged and don't keep gold from being built."""
     session.prepare(spark)
     lake = lake or session.run_dir(spark, "gold")
     run_id = str(uuid.uuid4())
     silver = build_silver(spark, root, lake)
+    _check(spark, lake, "check_silver", silver, suites.SILVER_SUITE, run_id)
     gold_and_checks(spark, silver, lake, as_of, run_id)
     logged = sinks.read_log(spark, lake, "check_results", sinks.CHECK_RESULT_COLUMNS)
     return logged.filter(F.col("run_id") == run_id).drop("result_id", "checked_at")
 
 
-def quality_suite_run(spark: SparkSession, root: str, as_of: date = AS_OF_DATE) -> DataFrame:
-    """All four check suites over the source, silver and gold tables as of now,
-    one result row per check (not written anywhere)."""
-    lake = Lake(spark, root, as_of)
-    raw = {name: lake.raw.read(name) for name in
+def quality_suite_run(
+    spark: SparkSession, root: str, as_of: date = AS_OF_DATE, lake: str | None = None
+) -> DataFrame:
+    """All four check suites over the source, silver and gold tables as of now.
+
+    Returns one row per check and appends these rows to the quality log of ``lake``
+    (a fresh folder under the shared work folder by default). Silver and gold tables
+    are computed once and stored before their checks."""
+    source = Lake(spark, root, as_of)
+    lake = lake or session.run_dir(spark, "quality")
+    raw = {name: source.raw.read(name) for name in
            ("shop_orders", "shop_order_items", "shop_customers", "shop_products", "stock_counts")}
     silver = {
-        "silver_orders": lake.orders,
-        "silver_order_items": lake.items,
-        "silver_products": lake.products,
-        "silver_inventory": lake.inventory,
-    }
-    gold = {
-        "daily_revenue": lake.daily_revenue,
-        "category_performance": lake.category_performance,
-        "top_products": lake.top_products,
-        "inventory_health": lake.inventory_health,
+        "silver_orders": source.orders,
+        "silver_order_items": source.items,
+        "silver_products": source.products,
+        "silver_inventory": source.inventory,
     }
+    silver = {name: session.materialize(df) for name, df in silver.items()}
+    gold = {name: session.materialize(df) for name, df in gold_marts(silver, as_of).items()}
     parts = [
         suites.run_suite(raw, suites.SOURCE_SUITE).withColumn("suite", F.lit("source")),
         suites.run_suite(silver, suites.SILVER_SUITE).withColumn("suite", F.lit("silver")),
@@ -329,4 +353,7 @@ def quality_suite_run(spark: SparkSession, root: str, as_of: date = AS_OF_DATE)
             "suite", F.lit("expectations")
         ),
     ]
-    return q.union_all(parts).select("suite", *[c for c in parts[0].columns if c != "suite"])
+    results = q.union_all(parts).select("suite", *[c for c in parts[0].columns if c != "suite"])
+    results = session.materialize(results)
+    _log_quality(spark, lake, results.drop("suite"), str(uuid.uuid4()))
+    return results

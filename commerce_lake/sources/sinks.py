@@ -2,7 +2,8 @@
 
 Layout under a lake root::
 
-    bronze/<source>/year=YYYY/month=MM/day=DD[/batch_id=...]   raw landings by run date
+    bronze/<source>/year=YYYY/month=MM/day=DD                 snapshots by run date
+    bronze/<source>/batch_id=...                              increments by batch
     silver/<table>, gold/<table>                              rebuilt whole each run
     ops/run_events, ops/mark_updates, ops/check_results,
     ops/refresh_steps                                          append-only logs
@@ -48,8 +49,9 @@ def write_bronze(
     ingested_at: datetime,
     batch_id: str | None = None,
 ) -> None:
-    """Land rows under the run date with ingest stamps (_ingested_at, _source,
-    _run_date). Only the run date's partition (and batch) is replaced."""
+    """Land rows with ingest stamps (_ingested_at, _source, _run_date), under the
+    run date or, where it has an id, under the batch. Only that partition is
+    replaced, so a batch tried again on a later day is still there once."""
     parts = {
         "year": f"{run_date.year:04d}",
         "month": f"{run_date.month:02d}",
@@ -65,7 +67,7 @@ def write_bronze(
     keys = list(parts)
     if batch_id is not None:
         stamped = stamped.withColumn("batch_id", F.lit(batch_id))
-        keys.append("batch_id")
+        keys = ["batch_id"]
     (
         stamped.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -75,7 +77,7 @@ def write_bronze(
 
 
 def read_bronze(spark: SparkSession, lake: str, source: str, schema: str) -> DataFrame:
-    """Read a bronze source back; partition columns are read as text."""
+    """Read a bronze source back; the run date's parts are text."""
     full = schema + ", year string, month string, day string"
     path = table_dir(lake, "bronze", source)
     return spark.read.schema(full).option("basePath", path).parquet(path)

@@ -64,10 +64,46 @@ def test_orders_ingest_rerun_adds_no_copy(spark, sf_small, scratch_dir):
     assert spark.read.parquet(marks).count() == 1
 
 
+def test_orders_batch_tried_again_a_day_later_lands_once(spark, sf_small, scratch_dir, monkeypatch):
+    from datetime import date
+
+    lake, as_of = os.path.join(scratch_dir, "lake"), datetime(2026, 9, 15, tzinfo=timezone.utc)
+
+    def stopped(*_):
+        raise RuntimeError("stopped before the mark was written")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(refresh.sinks, "mark_write", stopped)
+        assert refresh.ingest_orders(spark, sf_small, lake, date(2026, 9, 14), as_of).status == "failed"
+    bronze = os.path.join(lake, "bronze", "orders")
+    first = spark.read.parquet(bronze).count()
+    assert refresh.ingest_orders(spark, sf_small, lake, date(2026, 9, 15), as_of).status == "success"
+    assert spark.read.parquet(bronze).count() == first > 0
+
+
+def test_failed_ingest_leaves_silver_alone(spark, odd_root, scratch_dir, monkeypatch):
+    def broken(*_):
+        raise RuntimeError("no records")
+
+    monkeypatch.setattr(refresh.clickstream, "accepted_events", broken)
+    lake = os.path.join(scratch_dir, "lake")
+    steps = {r.step: r.status for r in refresh.daily_refresh(spark, odd_root, lake).collect()}
+    assert (steps["ingest_events"], steps["build_silver"]) == ("failed", "skipped")
+    assert not os.path.exists(os.path.join(lake, "silver"))
+
+
+def test_suite_results_are_logged(spark, odd_root, scratch_dir):
+    lake = os.path.join(scratch_dir, "lake")
+    results = refresh.quality_suite_run(spark, odd_root, lake=lake)
+    logged = refresh.sinks.read_log(spark, lake, "check_results", refresh.sinks.CHECK_RESULT_COLUMNS)
+    columns = ["check_name", "table_name", "column_name", "result", "failing_rows", "total_rows", "details"]
+    assert normalize(logged.select(*columns).collect()) == normalize(results.select(*columns).collect())
+
+
 def test_gold_refresh_writes_marts_and_logs_checks(spark, sf_small, scratch_dir):
     lake = os.path.join(scratch_dir, "lake")
     results = refresh.gold_refresh(spark, sf_small, lake).collect()
-    assert len(results) == 11 + 7
+    assert len(results) == 18 + 11 + 7
     for mart in ("daily_revenue", "category_performance", "top_products", "inventory_health"):
         assert spark.read.parquet(os.path.join(lake, "gold", mart)).count() > 0
 
