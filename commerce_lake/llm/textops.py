@@ -8,11 +8,12 @@ first, so memory does not follow the number of rows in it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SLICE_BYTES = 2 << 20
 #: Text whose parts are told apart at once; the more, the fewer of them are new.
@@ -36,6 +37,13 @@ SPACED = separators((0x20, 0x20), (0x09, 0x0D))
 ALPHANUMERIC = separators((0x00, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7F))
 
 
+def raw(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(bytes, offsets) of a large_string column without nulls."""
+    _, offsets, data = column.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1] if len(column) else np.zeros(1, np.int64)
+    return np.frombuffer(data, np.uint8) if data is not None and data.size else np.empty(0, np.uint8), offsets
+
+
 def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, bytes, offsets) of consecutive rows with about ``size`` bytes; null reads as empty.
 
@@ -46,9 +54,7 @@ def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, np.
     column = column.cast(pa.large_string()).fill_null("")
     if not len(column):
         return
-    _, offsets, data = column.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
-    data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.empty(0, np.uint8)
+    data, offsets = raw(column)
     row = 0
     while row < len(column):
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1)
@@ -72,7 +78,7 @@ def words(data: np.ndarray, offsets: np.ndarray, word: np.ndarray) -> tuple[np.n
     return starts, ends, np.searchsorted(offsets, starts, "right") - 1
 
 
-def _joined(data: np.ndarray) -> np.ndarray:
+def joined(data: np.ndarray) -> np.ndarray:
     """Where a character ends that a following space may belong to: white space, or one like it."""
     ends = ~SPACED[data] | (data >= 0x1C) & (data <= 0x1F)
     # White space beyond ASCII, and the mark for a space, begin with one of these bytes.
@@ -89,7 +95,7 @@ def parts(column: pa.Array) -> Iterator[tuple[int, pa.Array, np.ndarray, np.ndar
     """
     for row, data, offsets in slices(column, PART_BYTES):
         first = data == 0x20
-        first[1:] &= ~_joined(data)[:-1]
+        first[1:] &= ~joined(data)[:-1]
         first[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
         starts = np.flatnonzero(first)
         buffers = [None, pa.py_buffer(np.append(starts, len(data)).astype(np.int64)), pa.py_buffer(data)]
@@ -100,13 +106,55 @@ def parts(column: pa.Array) -> Iterator[tuple[int, pa.Array, np.ndarray, np.ndar
 def strung(ids: list[bytes], numbers: np.ndarray, borders: np.ndarray, kind: str) -> tuple[np.ndarray, np.ndarray]:
     """(ids of all texts, borders of each text's) from the ids of each distinct part."""
     flat = np.frombuffer(b"".join(ids), kind)
-    sizes = np.array([len(x) for x in ids], np.int64) // flat.itemsize
+    return laid(flat, np.array([len(x) for x in ids], np.int64) // flat.itemsize, numbers, borders)
+
+
+def laid(flat: np.ndarray, sizes: np.ndarray, numbers: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same from the ids of all distinct parts in a row, and how many each part has."""
     lengths = sizes[numbers]
     ends = np.concatenate([[0], np.cumsum(lengths)])
     places = np.repeat((np.cumsum(sizes) - sizes)[numbers] - ends[:-1], lengths) + np.arange(ends[-1])
     return flat[places], ends[borders]
 
 
+#: Encodes parts in any order: that order, their ids in a row, how many each has.
+Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+
+class Memory:
+    """The ids of parts that a worker has met, so that equal parts are encoded once.
+
+    When they take more than ``most`` bytes, only those of the text at hand stay.
+    """
+
+    def __init__(self, kind: str, most: int = 128 << 20):
+        self.parts, self.most = pa.array([], pa.large_string()), most
+        self.ids, self.sizes = np.empty(0, kind), np.empty(0, np.int64)
+
+    def add(self, parts: pa.Array, ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.parts = pa.concat_arrays([self.parts, parts])
+        self.ids, self.sizes = np.concatenate([self.ids, ids]), np.concatenate([self.sizes, sizes])
+
+    def places(self, distinct: pa.Array, encode: Encoder) -> np.ndarray:
+        """Where each of the parts is in the memory, which learns those it doesn't know."""
+        met = pc.index_in(self.parts, value_set=distinct)
+        known = np.flatnonzero(met.is_valid().to_numpy(zero_copy_only=False))
+        met = met.drop_null().to_numpy()
+        if self.parts.nbytes + self.ids.nbytes + self.sizes.nbytes > self.most:
+            self.ids, _ = laid(self.ids, self.sizes, known, np.zeros(1, np.int64))
+            self.parts, self.sizes = self.parts.take(pa.array(known)), self.sizes[known]
+            known = np.arange(len(known))
+        places = np.full(len(distinct), -1, np.int64)
+        places[met] = known
+        new = np.flatnonzero(places < 0)
+        if len(new):
+            parts = distinct.take(pa.array(new))
+            order, ids, sizes = encode(parts)
+            places[new[order]] = len(self.parts) + np.arange(len(new))
+            self.add(parts.take(pa.array(order)), ids, sizes)
+        return places
+
+
 @lru_cache(maxsize=2)
 def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse, modulo 2^64."""

@@ -25,7 +25,7 @@ from __future__ import annotations
 import struct
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -34,14 +34,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from commerce_lake.llm.textops import parts, strung
+from commerce_lake.llm.textops import Memory, joined, laid, parts, raw
 from commerce_lake.session import materialize
 
 END_ID = 0
 #: Records in one file at most; a reader takes a file at a time.
 FILE_RECORDS = 5_000
-#: Parts of texts whose ids a worker remembers, about.
-REMEMBERED = 600_000
+#: Parts of texts that go through the tokenizer at once.
+TOGETHER = 2_000
 _HEAD = struct.Struct("<QI")
 _FOOT = struct.Struct("<I")
 _DOCUMENT = struct.Struct("<qB")
@@ -75,7 +75,7 @@ def records(content: bytes) -> Iterator[tuple[int, bytes]]:
 
 
 @lru_cache(maxsize=1)
-def _loaded(definition: str) -> tuple[Tokenizer, np.ndarray, dict[str, bytes]]:
+def _loaded(definition: str, kind: str) -> tuple[Tokenizer, np.ndarray, Memory]:
     """The tokenizer, the bytes of text that each id stands for, and the ids of parts seen before."""
     tokenizer = Tokenizer.from_str(definition)
     vocabulary = tokenizer.get_vocab()
@@ -84,44 +84,47 @@ def _loaded(definition: str) -> tuple[Tokenizer, np.ndarray, dict[str, bytes]]:
         lengths[number] = len(token)  # a byte-level token has a character for each byte
     for number, token in tokenizer.get_added_tokens_decoder().items():
         lengths[number] = len(token.content.encode())
-    return tokenizer, lengths, {}
+    return tokenizer, lengths, Memory(kind)
 
 
-def _tokenized(tokenizer: Tokenizer, lengths: np.ndarray, texts: list[str], kind: str) -> Iterator[tuple[str, bytes]]:
-    """Each part with its ids.
+def _tokenized(tokenizer: Tokenizer, lengths: np.ndarray, kind: str, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order of the parts, their ids in that order, and how many each has.
 
     Parts that a text may hold in a row go through the tokenizer together, and the lengths of
     the tokens tell where each ends. Where they don't, as without a byte-level tokenizer, and
     for the other parts, each goes alone.
     """
-    inner, alone = [], []
-    for text in texts:
-        (inner if text[0] == " " and not text[-1].isspace() else alone).append(text)
-    for low in range(0, len(inner), 2_000):
-        some = inner[low : low + 2_000]
-        ids = np.array(tokenizer.encode_batch_fast(["".join(some)], add_special_tokens=False)[0].ids, kind)
-        reached, ends = np.cumsum(lengths[ids]), np.cumsum([len(x.encode()) for x in some])
+    data, offsets = raw(texts)
+    inner = (data[offsets[:-1]] == 0x20) & ~joined(data)[offsets[1:] - 1]
+    alone, order, found, sizes = [np.flatnonzero(~inner)], [], [], []
+    inner = np.flatnonzero(inner)
+    data, offsets = raw(texts.take(pa.array(inner)))
+    for low in range(0, len(inner), TOGETHER):
+        borders = offsets[low : low + TOGETHER + 1]
+        some = data[borders[0] : borders[-1]].tobytes().decode()
+        ids = np.array(tokenizer.encode_batch_fast([some], add_special_tokens=False)[0].ids, kind)
+        reached, ends = np.cumsum(lengths[ids]), borders[1:] - borders[0]
         if not len(ids) or reached[-1] != ends[-1] or not np.isin(ends, reached).all():
-            alone += some
+            alone.append(inner[low : low + TOGETHER])
             continue
-        data, width, start = ids.tobytes(), ids.itemsize, 0
-        for text, end in zip(some, (np.searchsorted(reached, ends, "right")).tolist()):
-            yield text, data[start * width : end * width]
-            start = end
-    for low in range(0, len(alone), 2_000):
-        some = alone[low : low + 2_000]
-        yield from zip(some, (np.array(x.ids, kind).tobytes() for x in tokenizer.encode_batch_fast(some, add_special_tokens=False)))
+        order.append(inner[low : low + TOGETHER])
+        found.append(ids)
+        sizes.append(np.diff(np.searchsorted(reached, ends, "right"), prepend=0))
+    rest = np.concatenate(alone)
+    for low in range(0, len(rest), TOGETHER):
+        some = texts.take(pa.array(rest[low : low + TOGETHER])).to_pylist()
+        ids = [np.array(x.ids, kind) for x in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+        found += ids
+        sizes.append(np.array([len(x) for x in ids]))
+    return np.concatenate([*order, rest]), np.concatenate(found), np.concatenate(sizes)
 
 
 def encoded(texts: pa.Array, definition: str, kind: str) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, ids, borders of each text's ids) of consecutive texts. Equal parts are tokenized once."""
-    tokenizer, lengths, known = _loaded(definition)
+    tokenizer, lengths, memory = _loaded(definition, kind)
     for row, distinct, numbers, borders in parts(texts):
-        distinct = distinct.to_pylist()
-        if len(known) > REMEMBERED:
-            known.clear()
-        known.update(_tokenized(tokenizer, lengths, [x for x in distinct if x not in known], kind))
-        yield row, *strung([known[x] for x in distinct], numbers, borders, kind)
+        places = memory.places(distinct, partial(_tokenized, tokenizer, lengths, kind))
+        yield row, *laid(memory.ids, memory.sizes, places[numbers], borders)
 
 
 def write(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID) -> None:
