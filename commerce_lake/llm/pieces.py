@@ -10,14 +10,13 @@ sum of scores would not.
 
 The frequent words are encoded this way once and sent to all tasks. Their number is a
 parameter and bounds what a task holds. Every other word goes through the same fold in
-the task that meets it. Characters without a piece become the pieces of their bytes.
+the task that meets it, together with the other new words of a slice of text. Characters without a piece become the pieces of their bytes.
 
 Null and empty texts have no ids. Repeated rows get equal ids.
 """
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Iterator
 
@@ -28,17 +27,15 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commerce_lake.llm.textops import parts, strung
+from commerce_lake.llm.textops import Memory, laid, parts, raw
 
 #: Words encoded beforehand: the most frequent ones.
 FREQUENT_WORDS = 100_000
 #: Longer words are rare and leave the table of words to the tasks.
 WORD_LENGTH = 40
-#: Other words whose ids a worker remembers.
-REMEMBERED = 300_000
+#: Below this number of words, their edges are folded word by word.
+FEW_WORDS = 50
 _SPACE = "▁"
-#: No piece goes on after the beginning of a run of spaces.
-_WORDS = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
 
 
 def table(model: str) -> list[tuple[str, int, int]]:
@@ -79,56 +76,99 @@ def folded(lattices: DataFrame) -> DataFrame:
     return cut.select("word", F.transform(spans, lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), F.when(F.exists("edges", lambda y: (y["start"] == x["start"]) & (y["end"] == x["end"])), id_of(x)).alias("id"))).alias("path"))
 
 
-class WordEncoder:
-    """Ids of single words: the frequent ones as given, any other by the same fold."""
-
-    def __init__(self, pieces: list[tuple[str, int, int]], bytes_from: int, frequent: dict[str, bytes]):
-        # Beginnings of pieces are there too, with rank -1: a search ends where no piece goes on.
-        self.pieces = {piece[:k]: (-1, b"") for piece, _, _ in pieces for k in range(2, len(piece))}
-        self.pieces |= {piece: (rank, id_.to_bytes(4, "little")) for piece, id_, rank in pieces}
-        self.bytes = [(bytes_from + k).to_bytes(4, "little") for k in range(256)]
-        self.frequent, self.other = frequent, {}
-
-    def __call__(self, word: str) -> bytes:
-        found = self.frequent.get(word) or self.other.get(word)
-        if found is None:
-            if len(self.other) >= REMEMBERED:
-                self.other.clear()
-            found = self.other[word] = self.ids(word)
-        return found
-
-    def ids(self, word: str) -> bytes:
-        size, pieces = len(word), self.pieces
-        edges = []
-        for start in range(size - 1):
-            for end in range(start + 2, size + 1):
-                if (found := pieces.get(word[start:end])) is None:
-                    break
-                if found[0] >= 0:
-                    edges.append((found[0], start, end))
-        edges.sort()
-        after = list(range(1, size + 2))  # the next border, -1 where there is none any more
-        for _, start, end in edges:
-            middle = after[start]
-            if 0 < middle < end and after[middle] == end:
-                after[start], after[middle] = end, -1
-        out, at = [], 0
-        while at < size:
-            part = word[at : after[at]]
-            found = pieces.get(part)
-            out += [found[1]] if found else [self.bytes[x] for x in part.encode()]
-            at = after[at]
-        return b"".join(out)
-
-
-_ENCODERS: dict[str, WordEncoder] = {}
-
-
-def _encoder(name: str, shared) -> WordEncoder:
-    """The worker's encoder, which later tasks of the same job find again."""
+class Lattices:
+    """The same fold over the lattices of many words at once.
+
+    The pieces are a tree: ``keys`` are a state and the byte that leads on from it, sorted,
+    and ``states`` where it leads. A state that ends a piece has its id and rank.
+    """
+
+    def __init__(self, pieces: list[tuple[str, int, int]], bytes_from: int):
+        steps: dict[int, int] = {}
+        ends = {}
+        for piece, id_, rank in pieces:
+            state = 0
+            for byte in piece.replace(_SPACE, " ").encode():
+                state = steps.setdefault(state << 8 | byte, len(steps) + 1)
+            ends[state] = id_, rank
+        self.keys = np.array(sorted(steps), np.int64)
+        self.states = np.array([steps[k] for k in self.keys.tolist()], np.int64)
+        self.ids, self.ranks = (np.array([ends.get(k, (-1, -1))[x] for k in range(len(steps) + 1)], np.int64) for x in (0, 1))
+        self.bytes_from = bytes_from
+
+    def _edges(self, data: np.ndarray, offsets: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
+        """(word, start, end, id) of each piece in the words, by word, rank and start."""
+        word = np.searchsorted(offsets, starts, "right") - 1
+        state, found, size = np.zeros(len(starts), np.int64), [], 0
+        while len(starts):
+            inside = starts + size < offsets[word + 1]
+            starts, word, state = starts[inside], word[inside], state[inside]
+            key = state << 8 | data[starts + size]
+            at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+            known = self.keys[at] == key
+            starts, word, state = starts[known], word[known], self.states[at[known]]
+            size += 1
+            ends = self.ids[state] >= 0
+            found.append((word[ends], self.ranks[state[ends]], starts[ends], starts[ends] + size, self.ids[state[ends]]))
+        word, rank, start, end, id_ = (np.concatenate(x) for x in zip(*found))
+        # Edges of one rank are one piece and lie in order already.
+        order = np.argsort(word * len(self.ids) + rank, kind="stable")
+        return word[order], start[order], end[order], id_[order]
+
+    def __call__(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The order of the words, as given; their ids in a row; how many each has."""
+        data, offsets = raw(pc.replace_substring(words, _SPACE, " "))
+        border = np.append((data[: offsets[-1]] & 0xC0) != 0x80, True)
+        starts = np.flatnonzero(border)
+        after = np.zeros(len(border), np.int64)
+        after[starts[:-1]] = starts[1:]
+        word, start, end, id_ = self._edges(data, offsets, starts[:-1])
+        chosen = np.full(len(border), -1, np.int64)
+        single = after[start] == end
+        chosen[start[single]] = id_[single]
+        word, start, end, id_ = (x[~single] for x in (word, start, end, id_))
+
+        # Each turn takes the next edge of every word that has one.
+        counts = np.bincount(word, minlength=len(words))
+        first, busy = np.cumsum(counts) - counts, np.argsort(-counts, kind="stable")
+        left, turn = -counts[busy], 0
+        while (some := int(np.searchsorted(left, -turn))) >= FEW_WORDS:
+            edge = first[busy[:some]] + turn
+            low, high = start[edge], end[edge]
+            middle = after[low]
+            fits = border[low] & (middle < high) & (after[middle] == high)
+            after[low[fits]], border[middle[fits]], chosen[low[fits]] = high[fits], False, id_[edge[fits]]
+            turn += 1
+        for k in busy[:some].tolist():
+            own = slice(first[k] + turn, first[k] + counts[k])
+            for low, high, piece in zip(start[own].tolist(), end[own].tolist(), id_[own].tolist()):
+                middle = after[low]
+                if border[low] and middle < high and after[middle] == high:
+                    after[low], border[middle], chosen[low] = high, False, piece
+
+        starts = np.flatnonzero(border[:-1])
+        ids = chosen[starts]
+        sizes = np.where(ids < 0, after[starts] - starts, 1)
+        reached = np.concatenate([[0], np.cumsum(sizes)])
+        place = np.repeat(starts - reached[:-1], sizes) + np.arange(reached[-1])
+        ids = np.repeat(ids, sizes)
+        ids = np.where(ids < 0, self.bytes_from + data[place], ids).astype("<i4")
+        return np.arange(len(words)), ids, np.diff(reached[np.searchsorted(starts, offsets)])
+
+
+_ENCODERS: dict[str, tuple[Lattices, Memory]] = {}
+
+
+def _encoder(name: str, shared) -> tuple[Lattices, Memory]:
+    """The worker's encoder and the words it knows, which later tasks of the same job find again."""
     if name not in _ENCODERS:
         _ENCODERS.clear()
-        _ENCODERS[name] = WordEncoder(*shared.value)
+        lattices, frequent = shared.value
+        memory = Memory("<i4")
+        ids = [np.frombuffer(x, "<i4") for x in frequent.values()]
+        if ids:
+            memory.add(pa.array([x.replace(_SPACE, " ") for x in frequent], pa.large_string()), np.concatenate(ids), np.array([len(x) for x in ids]))
+        _ENCODERS[name] = lattices, memory
     return _ENCODERS[name]
 
 
@@ -159,19 +199,18 @@ def encode(docs: DataFrame, model: str, words: int = FREQUENT_WORDS) -> DataFram
 
     ``model`` is the path of a SentencePiece file on this machine.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((table(model), _bytes_from(model), lexicon(docs, model, words)))
-
+    shared = docs.sparkSession.sparkContext.broadcast((Lattices(table(model), _bytes_from(model)), lexicon(docs, model, words)))
     name = uuid.uuid4().hex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        word_ids = _encoder(name, shared)
+        lattices, memory = _encoder(name, shared)
         for batch in batches:
             text = batch.column("text").cast(pa.large_string())
             # The model reads every text as if it began with a space.
             text = pc.if_else(pc.equal(text, ""), text, pc.binary_join_element_wise(pa.scalar("", pa.large_string()), text, pa.scalar(" ", pa.large_string())))
             for row, distinct, numbers, borders in parts(text):
-                made = [b"".join(map(word_ids, _WORDS.findall(x.replace(" ", _SPACE)))) for x in distinct.to_pylist()]
-                ids, borders = strung(made, numbers, borders, "<i4")
+                places = memory.places(distinct, lattices)
+                ids, borders = laid(memory.ids, memory.sizes, places[numbers], borders)
                 part = batch.slice(row, len(borders) - 1)
                 lists = pa.ListArray.from_arrays(borders.astype(np.int32), ids)
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists, part.column("text_crc32")], ["doc_id", "ids", "text_crc32"])
@@ -184,7 +223,7 @@ def decode(encoded: DataFrame, model: str) -> DataFrame:
     """The rows with one more column, ``text``: what their ids stand for."""
     loaded = sentencepiece.SentencePieceProcessor(model_file=model)
     spelled = [bytes([int(loaded.id_to_piece(k)[3:5], 16)]) if loaded.is_byte(k) else b"" if loaded.is_control(k) else loaded.id_to_piece(k).replace(_SPACE, " ").encode() for k in range(loaded.vocab_size())]
-    shared = encoded.sparkSession.sparkContext.broadcast(spelled)
+    shared = encoded.sparkSession.sparkContext.broadcast((np.frombuffer(b"".join(spelled), np.uint8), np.array([len(x) for x in spelled])))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -192,7 +231,7 @@ def decode(encoded: DataFrame, model: str) -> DataFrame:
                 part = batch.slice(low, 500)
                 column = part.column("ids")
                 borders = np.concatenate([[0], np.cumsum(column.value_lengths().fill_null(0).to_numpy())])
-                data, borders = strung(shared.value, column.flatten().to_numpy(), borders, "u1")
+                data, borders = laid(*shared.value, column.flatten().to_numpy(), borders)
                 data, spans = data.tobytes(), zip(column.is_valid().to_pylist(), borders[:-1].tolist(), borders[1:].tolist())
                 texts = [data[low + 1 : high].decode(errors="replace") if valid else None for valid, low, high in spans]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "text"])

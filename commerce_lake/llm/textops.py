@@ -103,14 +103,11 @@ def parts(column: pa.Array) -> Iterator[tuple[int, pa.Array, np.ndarray, np.ndar
         yield row, coded.dictionary, coded.indices.to_numpy(), np.searchsorted(starts, offsets)
 
 
-def strung(ids: list[bytes], numbers: np.ndarray, borders: np.ndarray, kind: str) -> tuple[np.ndarray, np.ndarray]:
-    """(ids of all texts, borders of each text's) from the ids of each distinct part."""
-    flat = np.frombuffer(b"".join(ids), kind)
-    return laid(flat, np.array([len(x) for x in ids], np.int64) // flat.itemsize, numbers, borders)
-
-
 def laid(flat: np.ndarray, sizes: np.ndarray, numbers: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The same from the ids of all distinct parts in a row, and how many each part has."""
+    """(ids of all texts, borders of each text's).
+
+    ``flat`` are the ids of all distinct parts in a row, ``sizes`` how many each has.
+    """
     lengths = sizes[numbers]
     ends = np.concatenate([[0], np.cumsum(lengths)])
     places = np.repeat((np.cumsum(sizes) - sizes)[numbers] - ends[:-1], lengths) + np.arange(ends[-1])
