@@ -33,6 +33,8 @@ from commerce_lake.llm.textops import Memory, laid, parts, raw
 FREQUENT_WORDS = 100_000
 #: Longer words are rare and leave the table of words to the tasks.
 WORD_LENGTH = 40
+#: Words whose lattices a task holds at once.
+WORDS_AT_ONCE = 30_000
 #: Below this number of words, their edges are folded word by word.
 FEW_WORDS = 50
 _SPACE = "▁"
@@ -117,6 +119,10 @@ class Lattices:
 
     def __call__(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The order of the words, as given; their ids in a row; how many each has."""
+        made = [self._folded(words.slice(low, WORDS_AT_ONCE)) for low in range(0, len(words), WORDS_AT_ONCE)]
+        return np.arange(len(words)), *(np.concatenate(x) for x in zip(*made))
+
+    def _folded(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = raw(pc.replace_substring(words, _SPACE, " "))
         border = np.append((data[: offsets[-1]] & 0xC0) != 0x80, True)
         starts = np.flatnonzero(border)
@@ -153,7 +159,7 @@ class Lattices:
         place = np.repeat(starts - reached[:-1], sizes) + np.arange(reached[-1])
         ids = np.repeat(ids, sizes)
         ids = np.where(ids < 0, self.bytes_from + data[place], ids).astype("<i4")
-        return np.arange(len(words)), ids, np.diff(reached[np.searchsorted(starts, offsets)])
+        return ids, np.diff(reached[np.searchsorted(starts, offsets)])
 
 
 _ENCODERS: dict[str, tuple[Lattices, Memory]] = {}
