@@ -4,11 +4,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from commerce_lake.llm import pieces, sharding, token_files, warc
+from commerce_lake.llm.textops import Memory, laid
 from commerce_lake.session import run_dir
 from tests.llm.cases import documents, odd_texts, prose
 
@@ -92,3 +94,21 @@ def test_pieces_equal_the_models_own(spark, frequent):
     encoded = pieces.encode(documents(spark, rows), PIECES, frequent)
     found = {x.doc_id: (list(x.ids), x.text) for x in pieces.decode(encoded, PIECES).collect()}
     assert found == {k: (own.encode(text or ""), text or "") for k, text in rows}
+
+
+@pytest.mark.parametrize("most", [0, 60, 1 << 20])
+def test_memory_encodes_only_what_it_does_not_know(most):
+    asked = []
+
+    def spelled(parts):
+        # In another order than given, as an encoder may.
+        words = parts.to_pylist()[::-1]
+        asked.extend(words)
+        return np.arange(len(words))[::-1], np.frombuffer("".join(words).encode(), np.uint8), np.array([len(x) for x in words])
+
+    memory = Memory("u1", most)
+    for words in (["a", "bcd", "ef"], ["ef", "a"], ["ghij", "ef"], ["ef"], [], ["bcd", "a", "ghij"]):
+        places = memory.places(pa.array(words, pa.large_string()), spelled)
+        ids, borders = laid(memory.ids, memory.sizes, places, np.arange(len(words) + 1))
+        assert [ids[a:b].tobytes().decode() for a, b in zip(borders, borders[1:])] == words
+    assert most < 1000 or sorted(asked) == ["a", "bcd", "ef", "ghij"]
