@@ -8,7 +8,8 @@ A page can contain text that looks like a record. Readers therefore take every
 ``WARC/1.0`` line as a candidate only. Each candidate says by its lengths where the
 next record would begin. From the start of the file the chain of these places is
 followed by pointer jumping, where every pointer doubles its reach in each turn,
-and only candidates on the chain are records.
+and only candidates on the chain are records. The other headers are read for records
+alone, as those of quoted text can hold anything.
 
 Null content is written as empty. Repeated page ids keep all their rows. An empty
 table gives an empty archive, which reads as no records.
@@ -31,8 +32,10 @@ REVISIT_BYTES = 100
 #: Records in one file at most; a reader takes a file at a time.
 FILE_RECORDS = 2_000
 _CANDIDATE = re.compile(rb"WARC/1\.0\r\n((?:[\w-]+: ?[^\r\n]*\r\n)+)\r\n")
-_SCHEMA = pa.schema([("file", pa.string()), ("start", pa.int64()), ("next", pa.int64()), ("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("refers_to", pa.int64())])
-_KINDS = "file string, start long, next long, page_id long, url string, record_type string, payload_bytes long, payload_digest string, refers_to long"
+#: More digits than the length of any file has.
+_LENGTH_DIGITS = 18
+_SCHEMA = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("refers_to", pa.int64())])
+_KINDS = "page_id long, url string, record_type string, payload_bytes long, payload_digest string, refers_to long"
 
 
 def _line(name: str, value: Column | str) -> Column:
@@ -70,23 +73,31 @@ def _page(value: bytes | None) -> int | None:
     return int(value[10:-1]) if value else None
 
 
-def candidates(file: str, content: bytes) -> list[tuple]:
-    """What each place that looks like a record would be, and where the next would begin."""
+def _head(lines: bytes) -> dict[bytes, bytes]:
+    head = dict(line.split(b":", 1) for line in lines.splitlines())
+    return {name.lower(): value.strip() for name, value in head.items()}
+
+
+def candidates(content: bytes) -> np.ndarray:
+    """(start, start of the body, start of the next record) of each place that looks like a record."""
     out = []
     for found in _CANDIDATE.finditer(content):
-        head = dict(line.split(b":", 1) for line in found[1].splitlines())
-        head = {name.lower(): value.strip() for name, value in head.items()}
-        size = head.get(b"content-length", b"")
-        if not size.isdigit() or found.end() + int(size) + 4 > len(content):
-            continue
-        body = content[found.end() : found.end() + int(size)]
-        kind = head.get(b"warc-type", b"").decode()
-        digest, length = hashlib.sha256(body).hexdigest(), len(body)
-        if kind == "revisit":
-            digest, length = head[b"warc-payload-digest"].decode().removeprefix("sha256:"), int(head[b"warc-payload-length"])
-        url = head[b"warc-target-uri"].decode(errors="replace") if b"warc-target-uri" in head else None
-        out.append((file, found.start(), found.end() + int(size) + 4, _page(head.get(b"warc-record-id")), url, kind, length, digest, _page(head.get(b"warc-refers-to"))))
-    return out
+        size = _head(found[1]).get(b"content-length", b"")
+        if size.isdigit() and len(size) <= _LENGTH_DIGITS and found.end() + int(size) + 4 <= len(content):
+            out.append((found.start(), found.end(), found.end() + int(size) + 4))
+    return np.array(out, np.int64).reshape(-1, 3)
+
+
+def _record(content: bytes, start: int, body: int, after: int) -> tuple:
+    """The row of a record that lies at these places."""
+    head, payload = _head(content[start:body].split(b"\r\n", 1)[1].rstrip()), content[body : after - 4]
+    kind = head.get(b"warc-type", b"").decode()
+    if kind == "revisit":
+        digest, length = head[b"warc-payload-digest"].decode().removeprefix("sha256:"), int(head[b"warc-payload-length"])
+    else:
+        digest, length = hashlib.sha256(payload).hexdigest(), len(payload)
+    url = head[b"warc-target-uri"].decode(errors="replace") if b"warc-target-uri" in head else None
+    return _page(head.get(b"warc-record-id")), url, kind, length, digest, _page(head.get(b"warc-refers-to"))
 
 
 def chained(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -117,13 +128,11 @@ def read(spark: SparkSession, path: str) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(batch.num_rows):
-                if found := candidates(batch.column("path")[row].as_py(), gzip.decompress(batch.column("content")[row].as_py())):
+            for content in batch.column("content"):
+                content = gzip.decompress(content.as_py())
+                places = candidates(content)
+                if found := [_record(content, *place) for place in places[chained(places[:, 0], places[:, 2])].tolist()]:
                     yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*found), _SCHEMA.types)], schema=_SCHEMA)
 
-    def keep(table: pa.Table) -> pa.Table:
-        return table.filter(pa.array(chained(table.column("start").to_numpy(), table.column("next").to_numpy())))
-
     files = spark.read.schema("path string, modificationTime timestamp, length long, content binary").format("binaryFile").load(path)
-    found = files.select("path", "content").mapInArrow(scan, _KINDS)
-    return found.groupBy("file").applyInArrow(keep, _KINDS).drop("start", "next")
+    return files.select("content").mapInArrow(scan, _KINDS)

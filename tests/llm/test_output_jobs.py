@@ -78,6 +78,20 @@ def test_archive_round_trip(spark):
     assert sorted(map(tuple, found)) == expected
 
 
+def test_pages_that_quote_other_archives(spark):
+    # Made-up records as other programs write them; they are text of the pages here.
+    quoted = [
+        "WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:4b1c0c1e-0000-4000-8000-000000000001>\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n",
+        "WARC/1.0\r\nWARC-Type: revisit\r\nContent-Length: 0\r\n\r\n\r\n\r\n",
+        "WARC/1.0\r\nWARC-Type: \u00e9\r\nContent-Length: " + "9" * 5000 + "\r\n\r\n\r\n\r\n",
+    ]
+    rows = [(k, f"http://a.example/{k}", f"{before}{text}") for k, (before, text) in enumerate((b, t) for b in ("", "See: ") for t in quoted)]
+    path = run_dir(spark, "warc")
+    warc.write(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), path)
+    found = warc.read(spark, path).select("page_id", "url", "record_type", "payload_digest").collect()
+    assert sorted(map(tuple, found)) == [(k, url, "response", hashlib.sha256(text.encode()).hexdigest()) for k, url, text in rows]
+
+
 def test_empty_archive(spark):
     path = run_dir(spark, "warc")
     warc.write(spark.createDataFrame([], "page_id long, url string, html string"), path)
