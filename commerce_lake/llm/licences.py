@@ -1,15 +1,16 @@
 """Find licence notices in documents, paragraph by paragraph.
 
-A logistic regression over hashed words and word pairs names a paragraph's licence
+A paragraph can be a whole text without line ends, so notices are looked for in windows
+of one and of two notices' lengths, wherever these share enough words, in order, with a
+notice. A logistic regression over hashed words and word pairs names a window's licence
 family, or none. It is trained on passages of the notices below, cut and thinned at
-random, against paragraphs of the documents at hand. Most weights are exactly 0, so a
-scan only touches the few words that matter. The score a paragraph needs is set on
-paragraphs kept from training, so that at most one ordinary paragraph in a thousand passes.
-A prediction counts only if the paragraph also shares enough words, in order, with a
-notice of that family.
+random, against passages of the documents at hand. The score a window needs is set on
+passages kept from training, so that at most one ordinary passage in a thousand passes.
+A prediction counts only if the window shares enough words with a notice of that very
+family. Of windows that overlap, the best one counts.
 
 Null and empty texts have no paragraphs. Repeated rows get equal results. A document
-with several notices lists all their families.
+with several notices lists all their families, also if they stand in one paragraph.
 """
 
 from __future__ import annotations
@@ -39,11 +40,14 @@ NOTICES = {
     "public-domain": ["This is free and unencumbered software released into the public domain.", "This work is dedicated to the public domain under CC0 1.0.", "This work is in the public domain."],
 }
 FAMILIES = list(NOTICES)
-#: Documents whose paragraphs stand for text without a notice, and paragraphs used.
+#: Documents whose paragraphs stand for text without a notice, and paragraphs used; as
+#: many passages of these are learned from.
 ORDINARY_DOCUMENTS, ORDINARY_PARAGRAPHS = 400, 4_000
 PASSED_ORDINARY = 0.001
-#: Share of a paragraph's word pairs, or of a notice's, that both must have.
+#: Share of a window's word pairs, or of a notice's, that both must have.
 CONFIRMED_FROM = 0.6
+#: Windows that are scored at once.
+_WINDOWS = 20_000
 _SLOTS = 1 << 15
 _PARAGRAPHS = separators((0x0A, 0x0A))
 _COPIES, _STEPS, _RATE, _THIN = 60, 250, 4.0, 2e-4
@@ -56,6 +60,14 @@ class LicenceModel:
     least: float
     used: np.ndarray  # slots with any weight
     pairs: list[list[np.ndarray]]  # word pairs of each notice
+    lengths: list[int]  # words of each notice, all families in a row
+
+    def __post_init__(self) -> None:
+        notices = [x for family in self.pairs for x in family]
+        self.every = np.unique(np.concatenate(notices))
+        self.known = np.zeros(_SLOTS, bool)  # slots with any notice's pair
+        self.known[self.every % np.uint64(_SLOTS)] = True
+        self.holds = [np.isin(self.every, x) for x in notices]
 
 
 def _terms(hashed: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -81,14 +93,15 @@ def _pairs(hashed: np.ndarray) -> np.ndarray:
 
 
 def _confirmed(own: np.ndarray, notices: list[np.ndarray]) -> float:
-    """The larger share of common word pairs, of the paragraph's or of a notice's."""
+    """The larger share of common word pairs, of the window's or of a notice's."""
     return max((len(np.intersect1d(own, x, assume_unique=True)) / max(1, min(len(own), len(x))) for x in notices), default=0.0)
 
 
 def train(ordinary: list[str], seed: int = 3) -> LicenceModel:
-    """Fit the classifier with ``ordinary`` paragraphs as the class without a licence."""
+    """Fit the classifier with passages of ``ordinary`` paragraphs as the class without a licence."""
     random = np.random.default_rng(seed)
     pairs = [[_pairs(x) for x in hashes_of(notices, ALPHANUMERIC)] for notices in NOTICES.values()]
+    lengths = [len(x) for notices in NOTICES.values() for x in hashes_of(notices, ALPHANUMERIC)]
     rows, labels = [], []
     for label, notices in enumerate(NOTICES.values()):
         for hashed in hashes_of(notices, ALPHANUMERIC):
@@ -98,7 +111,12 @@ def train(ordinary: list[str], seed: int = 3) -> LicenceModel:
                 passage = hashed[first : first + length]
                 rows.append(passage if length < 6 else passage[random.random(length) > 0.1])
                 labels.append(label)
+    passages = []
     for hashed in hashes_of(ordinary, ALPHANUMERIC):
+        ends = np.cumsum(random.integers(min(lengths), 2 * max(lengths), len(hashed) // min(lengths) + 1))
+        passages += np.split(hashed, ends[ends < len(hashed)])
+    for k in random.permutation(len(passages))[:ORDINARY_PARAGRAPHS]:
+        hashed = passages[k]
         own = _pairs(hashed)
         if len(hashed) and max(_confirmed(own, x) for x in pairs) < CONFIRMED_FROM / 2:
             rows.append(hashed)
@@ -107,12 +125,12 @@ def train(ordinary: list[str], seed: int = 3) -> LicenceModel:
     owner = np.repeat(np.arange(len(rows)), [len(x) for x in rows])
     slots, owner, _ = _terms(np.concatenate(rows), owner)
     classes = len(FAMILIES) + 1
-    model = LicenceModel(np.zeros((_SLOTS, classes)), np.zeros(classes), 0.5, np.ones(_SLOTS, bool), pairs)
+    model = LicenceModel(np.zeros((_SLOTS, classes)), np.zeros(classes), 0.5, np.ones(_SLOTS, bool), pairs, lengths)
     seen, inverse = np.unique(slots, return_inverse=True)
     scale = 1 / np.sqrt(np.bincount(owner, minlength=len(rows)))
     fitted = ~kept
     truth = np.eye(classes)[labels]
-    # Each class weighs the same, however many paragraphs it has.
+    # Each class weighs the same, however many passages it has.
     weight = fitted / np.maximum(1, np.bincount(labels[fitted], minlength=classes))[labels] / classes
     for _ in range(_STEPS):
         miss = (truth - _chances(slots, owner, len(rows), model)) * weight[:, None]
@@ -128,6 +146,47 @@ def train(ordinary: list[str], seed: int = 3) -> LicenceModel:
     return model
 
 
+def _windows(hashed: np.ndarray, owner: np.ndarray, model: LicenceModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(first word, words, whether of two lengths) of windows that share enough pairs with a notice.
+
+    A window begins with a common pair, or ends with its paragraph. Others hold no more.
+    """
+    pairs = mixed(hashed[:-1] * np.uint64(3) + hashed[1:])
+    at = np.flatnonzero(model.known[pairs % np.uint64(_SLOTS)] & (owner[:-1] == owner[1:]))
+    number = np.minimum(np.searchsorted(model.every, pairs[at]), len(model.every) - 1)
+    same = model.every[number] == pairs[at]
+    at, number = at[same], number[same]
+    first, last = np.searchsorted(owner, owner[at]), np.searchsorted(owner, owner[at], "right")
+    out = [np.empty(0, np.int64)]
+    for size, holds in zip(model.lengths, model.holds):
+        common = holds[number]
+        here, begin, end = at[common], first[common], last[common]
+        for wide in (0, 1):
+            length = np.minimum(size * (1 + wide), end - begin)
+            start = np.minimum(here, end - length)
+            shared = np.searchsorted(here, start + length - 1) - np.searchsorted(here, start)
+            enough = shared >= CONFIRMED_FROM * np.minimum(holds.sum(), length - 1)
+            out.append((start[enough] << 16) + (length[enough] << 1) + wide)
+    windows = np.unique(np.concatenate(out))
+    return windows >> 16, (windows & 0xFFFF) >> 1, windows & 1
+
+
+def _judged(hashed: np.ndarray, starts: np.ndarray, lengths: np.ndarray, model: LicenceModel) -> tuple[np.ndarray, np.ndarray]:
+    """The likeliest family of each window and its score, 0 where it doesn't pass."""
+    families, scores = [np.empty(0, np.int64)], [np.empty(0)]
+    for low in range(0, len(starts), _WINDOWS):
+        start, length = starts[low : low + _WINDOWS], lengths[low : low + _WINDOWS]
+        window = np.repeat(np.arange(len(start)), length)
+        places = np.repeat(start - np.cumsum(length) + length, length) + np.arange(len(window))
+        slots, window, _ = _terms(hashed[places], window)
+        chances = _chances(slots, window, len(start), model)
+        best = chances[:, :-1].argmax(1)
+        score = chances[np.arange(len(start)), best]
+        families.append(best)
+        scores.append(np.where((score >= model.least) & (score > chances[:, -1]), score, 0))
+    return np.concatenate(families), np.concatenate(scores)
+
+
 def _found(data: np.ndarray, offsets: np.ndarray, model: LicenceModel) -> tuple[np.ndarray, list[tuple[int, int, str, float, float]]]:
     """Paragraphs per text, and (text, paragraph, family, score, match) of each notice."""
     size = len(offsets) - 1
@@ -138,17 +197,21 @@ def _found(data: np.ndarray, offsets: np.ndarray, model: LicenceModel) -> tuple[
         return count, []
     hashed = word_hashes(data, starts, stops)
     owner = np.searchsorted(begins, starts, "right") - 1
-    slots, places, _ = _terms(hashed, owner)
-    chances = _chances(slots, places, len(begins), model)
-    best = chances[:, :-1].argmax(1)
-    score = chances[np.arange(len(begins)), best]
-    out, first = [], np.searchsorted(texts, np.arange(size))
-    for k in np.flatnonzero((score >= model.least) & (score > chances[:, -1])):
-        low, high = np.searchsorted(owner, [k, k + 1])
-        match = _confirmed(_pairs(hashed[low:high]), model.pairs[best[k]])
+    starts, lengths, wide = _windows(hashed, owner, model)
+    family, score = _judged(hashed, starts, lengths, model)
+    out, first = {}, np.searchsorted(texts, np.arange(size))
+    taken = np.zeros(len(hashed), bool)
+    order = np.lexsort((-score, wide))
+    for k in order[score[order] > 0].tolist():
+        low, high = starts[k], starts[k] + lengths[k]
+        if taken[low:high].any():
+            continue
+        match = _confirmed(_pairs(hashed[low:high]), model.pairs[family[k]])
         if match >= CONFIRMED_FROM:
-            out.append((int(texts[k]), int(k - first[texts[k]]), FAMILIES[best[k]], float(score[k]), match))
-    return count, out
+            taken[low:high] = True
+            place = int(owner[low])
+            out.setdefault((place, int(family[k])), (int(texts[place]), int(place - first[texts[place]]), FAMILIES[family[k]], float(score[k]), match))
+    return count, [out[key] for key in sorted(out)]
 
 
 _NOTICE = pa.list_(pa.struct([("paragraph", pa.int32()), ("family", pa.string()), ("score", pa.float64()), ("match", pa.float64())]))
@@ -159,6 +222,7 @@ def scan(docs: DataFrame, model: LicenceModel | None = None) -> DataFrame:
 
     A notice has its paragraph (from 0, empty lines not counted), family, the
     classifier's score and the share of words it has in common with the family's text.
+    Of a family's notices in one paragraph, the best is given.
     """
     if model is None:
         some = docs.select("text").filter("text is not null").orderBy(F.xxhash64("text")).limit(ORDINARY_DOCUMENTS).collect()

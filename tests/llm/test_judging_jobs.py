@@ -87,6 +87,19 @@ def test_licences_are_found_and_named(spark):
     assert [found[k].n_paragraphs for k in (5, 6, 9)] == [0, 0, 1]
 
 
+def test_licences_inside_long_lines(spark):
+    notices = [(family, notice) for family, texts in licences.NOTICES.items() for notice in texts]
+    rows, expected = [], []
+    for k, (family, notice) in enumerate(notices):
+        for before, after in ((0, 300), (150, 150), (300, 0), (20, 20)):
+            rows.append((len(rows), f"{prose(k, before)} {notice} {prose(k + 99, after)}"))
+            expected.append([family])
+    rows.append((len(rows), f"{prose(1, 90)} Released under the MIT License. Licensed under the Apache License, Version 2.0. {prose(2, 90)} All rights reserved. {prose(3, 9)}"))
+    expected.append(["all-rights-reserved", "apache", "mit"])
+    found = {x.doc_id: x.families for x in licences.scan(documents(spark, rows)).collect()}
+    assert [(rows[k][1], found[k]) for k in found if found[k] != expected[k]] == []
+
+
 def test_licences_of_given_documents(spark, sf_small):
     docs = spark.read.parquet(f"{sf_small}/documents.parquet")
     texts = {x.doc_id: x.text for x in docs.collect()}
