@@ -111,11 +111,14 @@ def train(ordinary: list[str], seed: int = 3) -> LicenceModel:
                 passage = hashed[first : first + length]
                 rows.append(passage if length < 6 else passage[random.random(length) > 0.1])
                 labels.append(label)
-    passages = []
+    passages, turns = [], []
     for hashed in hashes_of(ordinary, ALPHANUMERIC):
         ends = np.cumsum(random.integers(min(lengths), 2 * max(lengths), len(hashed) // min(lengths) + 1))
-        passages += np.split(hashed, ends[ends < len(hashed)])
-    for k in random.permutation(len(passages))[:ORDINARY_PARAGRAPHS]:
+        parts = np.split(hashed, ends[ends < len(hashed)])
+        passages += parts
+        turns.append(random.permutation(len(parts)))
+    # One passage of each paragraph comes first, then a second, so that no long one prevails.
+    for k in np.argsort(np.concatenate([*turns, np.empty(0, np.int64)]), kind="stable")[:ORDINARY_PARAGRAPHS]:
         hashed = passages[k]
         own = _pairs(hashed)
         if len(hashed) and max(_confirmed(own, x) for x in pairs) < CONFIRMED_FROM / 2:
@@ -217,6 +220,16 @@ def _found(data: np.ndarray, offsets: np.ndarray, model: LicenceModel) -> tuple[
 _NOTICE = pa.list_(pa.struct([("paragraph", pa.int32()), ("family", pa.string()), ("score", pa.float64()), ("match", pa.float64())]))
 
 
+def ordinary_lines(docs: DataFrame) -> list[str]:
+    """Lines of some distinct texts, about as many of each, chosen by their hashes."""
+    texts = docs.select("text", F.xxhash64("text").alias("key")).filter("text is not null")
+    keys = [x.key for x in texts.select("key").distinct().orderBy("key").limit(ORDINARY_DOCUMENTS).collect()]
+    some = texts.filter(F.col("key").isin(keys)).dropDuplicates(["key"])
+    hashed = F.transform(F.array_distinct(F.split("text", "\n")), lambda x: F.struct(F.xxhash64(x).alias("key"), x.alias("line")))
+    lines = some.select(F.posexplode(F.array_sort(hashed)).alias("turn", "found")).groupBy("found").agg(F.min("turn").alias("turn"))
+    return [x.line for x in lines.orderBy("turn", "found").limit(ORDINARY_PARAGRAPHS).select("found.line").collect()]
+
+
 def scan(docs: DataFrame, model: LicenceModel | None = None) -> DataFrame:
     """Per document (doc_id, text): n_paragraphs, families, and the notices found.
 
@@ -225,8 +238,7 @@ def scan(docs: DataFrame, model: LicenceModel | None = None) -> DataFrame:
     Of a family's notices in one paragraph, the best is given.
     """
     if model is None:
-        some = docs.select("text").filter("text is not null").orderBy(F.xxhash64("text")).limit(ORDINARY_DOCUMENTS).collect()
-        model = train([line for row in some for line in row.text.split("\n")][:ORDINARY_PARAGRAPHS])
+        model = train(ordinary_lines(docs))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

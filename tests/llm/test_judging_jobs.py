@@ -100,6 +100,16 @@ def test_licences_inside_long_lines(spark):
     assert [(rows[k][1], found[k]) for k in found if found[k] != expected[k]] == []
 
 
+def test_ordinary_lines_come_from_many_texts(spark):
+    texts = [f"{prose(k, 9)}\n{prose(k + 500, 9)}" for k in range(100)]
+    long = "\n".join(f"line {k}" for k in range(3 * licences.ORDINARY_PARAGRAPHS))
+    rows = list(enumerate([*texts, *[prose(999, 9)] * 1000, long, None]))
+    lines = licences.ordinary_lines(documents(spark, rows))
+    assert len(lines) == len(set(lines)) == licences.ORDINARY_PARAGRAPHS
+    assert {line for text in texts for line in text.split("\n")} | {prose(999, 9)} <= set(lines)
+    assert licences.ordinary_lines(documents(spark, [])) == []
+
+
 def test_licences_of_given_documents(spark, sf_small):
     docs = spark.read.parquet(f"{sf_small}/documents.parquet")
     texts = {x.doc_id: x.text for x in docs.collect()}
