@@ -8,7 +8,10 @@ likely a neighbour lies there. The candidates of all tables are merged and ranke
 the exact inner product in double precision.
 
 Vectors get one more component that brings them to equal length, so the largest
-inner product is the smallest distance. Equal vectors are searched once, and only
+inner product is the smallest distance. This is done apart for vectors whose lengths
+differ by more than a factor of two, as the component would outweigh the others in
+short vectors; queries look into the buckets of every such group. A query that finds
+fewer than ``k`` others there is compared with all vectors. Equal vectors are searched once, and only
 as many of them are candidates as an answer can hold. Large buckets are split, and
 every part sees the queries of the bucket.
 
@@ -36,34 +39,35 @@ PROBES = 24
 #: Vectors of a bucket that are compared in one group.
 BUCKET_ROWS = 1_000
 _SEED = 17
+#: More than there are powers of two among the lengths of vectors.
+_GROUPS = 4096
 
 
 def _vectors(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy().astype(np.float64).reshape(len(column), -1)
 
 
-def _projected(vectors: np.ndarray, longest: float, query: bool, table: int) -> np.ndarray:
-    """The projections in steps; queries are scaled to the length of the vectors."""
-    lengths = np.linalg.norm(vectors, axis=1)
-    if query:
-        vectors, extra = vectors / lengths[:, None], np.zeros(len(vectors))
-    else:
-        vectors, extra = vectors / longest, np.sqrt(np.maximum(0, 1 - (lengths / longest) ** 2))
+def _projected(vectors: np.ndarray, lengths: np.ndarray, longest: np.ndarray, table: int) -> np.ndarray:
+    """The projections in steps, of vectors scaled by the ``longest`` of their group."""
+    vectors, extra = vectors / longest[:, None], np.sqrt(np.maximum(0, 1 - (lengths / longest) ** 2))
     random = np.random.default_rng([_SEED, table, vectors.shape[1]])
     directions = np.linalg.qr(random.normal(size=(vectors.shape[1] + 1, max(1, min(DIRECTIONS, vectors.shape[1])))))[0]
     return (np.column_stack([vectors, extra]) @ directions + random.uniform(0, STEP, directions.shape[1])) / STEP
 
 
-def _bucket(table: int, dimension: int, steps: np.ndarray) -> np.ndarray:
-    """One number for table, dimension and steps; a step lies within 16 of 0."""
-    out = np.full(steps.shape[:-1], dimension * TABLES + table, np.int64)
+def _bucket(table: int, dimension: int, group: np.ndarray | int, steps: np.ndarray) -> np.ndarray:
+    """One number for table, dimension, group of lengths and steps; a step lies within 16 of 0."""
+    out = np.zeros(steps.shape[:-1], np.int64) + (int(dimension) * _GROUPS + group) * TABLES + table
     for k in range(steps.shape[-1]):
         out = out * 32 + steps[..., k].astype(np.int64) + 16
     return out
 
 
-def _hashed(longest: float, probes: int | None):
-    """Rows by bucket: a candidate in one of each table, a query in ``probes``."""
+def _hashed(longest: np.ndarray, probes: int | None):
+    """Rows by bucket: a candidate in one of each table, a query in ``probes`` of each group.
+
+    ``longest`` has the greatest length in each group, in ascending order.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -71,20 +75,24 @@ def _hashed(longest: float, probes: int | None):
             for size in np.unique(sizes):
                 part = batch.take(pa.array(np.flatnonzero(sizes == size)))
                 vectors = _vectors(part.column("embedding"))
+                lengths = np.linalg.norm(vectors, axis=1)
+                # Lengths that differ by rounding alone belong together.
+                group = np.minimum(np.searchsorted(longest * (1 + 1e-9), lengths), len(longest) - 1)
                 for table in range(TABLES):
-                    at = _projected(vectors, longest, probes is not None, table)
+                    at = _projected(vectors, lengths, longest[group] if probes is None else lengths, table)
                     steps = np.floor(at)
                     if probes is None:
-                        rows, buckets = np.arange(len(at)), _bucket(table, size, steps)
+                        found = [(np.arange(len(at)), _bucket(table, size, group, steps))]
                     else:
                         moves = np.array(list(itertools.product((0, -1, 1), repeat=at.shape[1])))
                         inside = at - steps
                         away = np.stack([np.zeros_like(inside), 1 - inside, inside], axis=-1)[:, np.arange(at.shape[1]), moves]
                         order = np.argsort((away**2).sum(-1), axis=1, kind="stable")[:, :probes]
                         rows = np.repeat(np.arange(len(at)), order.shape[1])
-                        buckets = _bucket(table, size, steps[:, None, :] + moves[order]).ravel()
-                    taken = part.take(pa.array(rows))
-                    yield pa.RecordBatch.from_arrays([pa.array(buckets), taken.column("vec_id"), taken.column("embedding")], ["bucket", "vec_id", "embedding"])
+                        found = ((rows, _bucket(table, size, k, steps[:, None, :] + moves[order]).ravel()) for k in range(len(longest)))
+                    for rows, buckets in found:
+                        taken = part.take(pa.array(rows))
+                        yield pa.RecordBatch.from_arrays([pa.array(buckets), taken.column("vec_id"), taken.column("embedding")], ["bucket", "vec_id", "embedding"])
 
     return run
 
@@ -117,6 +125,19 @@ def _usable(vector: str) -> Column:
     return F.col(vector).isNotNull() & finite & F.exists(vector, lambda x: x != 0)
 
 
+def _against_all(queries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
+    """query_id, vec_id and score of the best rows for each query, from blocks of both."""
+    parts, blocks = (-(-x.count() // BUCKET_ROWS) or 1 for x in (rows, queries))
+
+    def dealt(table: DataFrame, own: int, others: int, place: Column) -> DataFrame:
+        table = table.select(F.size("embedding").cast("long").alias("bucket"), "vec_id", "embedding", F.pmod(F.xxhash64("vec_id"), F.lit(own)).alias("own"))
+        return table.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(others - 1)))).withColumn("part", place).drop("own", "other")
+
+    rows = dealt(rows, parts, blocks, F.col("own") * blocks + F.col("other"))
+    queries = dealt(queries, blocks, parts, F.col("other") * blocks + F.col("own"))
+    return queries.groupBy("bucket", "part").cogroup(rows.groupBy("bucket", "part")).applyInArrow(_ranked(k), "query_id long, vec_id long, score double")
+
+
 def nearest(vectors: DataFrame, is_query: Column, k: int, probes: int = PROBES) -> DataFrame:
     """query_id, rank, vec_id and score of the ``k`` nearest rows found for each query row.
 
@@ -124,7 +145,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, probes: int = PROBES)
     """
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), is_query.alias("asks")).filter(_usable("embedding") & F.col("vec_id").isNotNull())
     length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x))
-    longest = rows.agg(F.max(length)).first()[0] or 1.0
+    most = rows.agg(F.max(length)).first()[0] or 1.0
+    groups = rows.groupBy(F.floor(F.log2(F.lit(most)) - F.log2(length))).agg(F.max(length).alias("longest"))
+    longest = np.array(sorted(x.longest for x in groups.collect() if x.longest) or [1.0])
     kinds = "bucket long, vec_id long, embedding array<double>"
 
     copies = Window.partitionBy("embedding").orderBy("vec_id")
@@ -141,7 +164,13 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, probes: int = PROBES)
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     merged = pairs.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    merged = merged.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k + 1)
+    merged = materialize(merged.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k + 1))
+    served = merged.filter(F.col("rank") == k + 1).select("query_id")
+    short = materialize(distinct.join(served, F.col("vec_id") == F.col("query_id"), "left_anti"))
+    if not short.isEmpty():
+        rest = _against_all(short, kept.select("vec_id", "embedding"), k + 1)
+        rest = rest.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k + 1)
+        merged = merged.join(served, "query_id", "left_semi").unionByName(rest)
     answers = merged.groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct("rank", "vec_id", "score"))).alias("answers"))
 
     # Every query with the same vector gets the answer, without itself.

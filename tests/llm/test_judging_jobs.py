@@ -57,6 +57,30 @@ def test_few_vectors_are_all_returned(spark):
     assert neighbours.nearest(table.limit(0), F.col("vec_id") == 0, 20).count() == 0
 
 
+def test_few_long_vectors_are_all_returned(spark):
+    vectors = np.random.default_rng(5).normal(size=(15, 64))
+    table = spark.createDataFrame([(k, x.tolist()) for k, x in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {}
+    for x in neighbours.nearest(table, F.lit(True), 20).orderBy("query_id", "rank").collect():
+        found.setdefault(x.query_id, []).append(x.vec_id)
+    products = vectors @ vectors.T
+    assert found == {k: [x for x in np.argsort(-products[k]).tolist() if x != k] for k in range(15)}
+
+
+def test_one_very_long_vector_hides_no_neighbours(spark):
+    vectors = np.random.default_rng(6).normal(size=(2000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[7] *= 20
+    table = spark.createDataFrame([(k, x.tolist()) for k, x in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {}
+    for x in neighbours.nearest(table, F.col("vec_id") % 20 == 0, 20).collect():
+        found.setdefault(x.query_id, set()).add(x.vec_id)
+    products = vectors @ vectors.T
+    true = {k: {x for x in np.argsort(-products[k])[:21].tolist() if x != k} for k in range(0, 2000, 20)}
+    assert {len(x) for x in found.values()} == {20} and len(found) == 100
+    assert sum(len(found[k] & set(sorted(true[k], key=lambda x: -products[k][x])[:20])) for k in true) >= 0.95 * 2000
+
+
 def test_quality_on_documents_kept_from_training(spark, sf_small):
     folder = sf_small.replace("sf0.001", "sf0.01")
     docs, labels = (spark.read.parquet(f"{folder}/{x}.parquet") for x in ("documents", "labels"))
