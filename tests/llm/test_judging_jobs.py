@@ -25,6 +25,21 @@ def test_templates_learn_from_listed_pages(spark):
     assert {(x.template, x.verdict) for x in found if x.host == "c.net"} == {("/fr/*", "allow"), ("/de/*", "block")}
 
 
+def test_branches_without_labels_follow_their_parent_path(spark):
+    words = [a + b for a in "klmnprst" for b in ("ado", "ebi", "iru", "ona", "ul")]
+    listed = [f"http://a.com/{lang}/{word}" for lang in ("fr", "de") for word in words]
+    found = {(x.host, x.path): x for x in judged(spark, [*listed, "http://c.net/de/paris", "http://c.net/fr/paris/x/y/z"])}
+    assert (found["c.net", "/de/paris"].verdict, found["c.net", "/fr/paris/x/y/z"].verdict) == ("block", "allow")
+    assert {x.template for x in found.values() if x.host == "a.com"} == {"/fr/*", "/de/*"}
+
+
+def test_deep_branches_are_told_apart(spark):
+    rules = [urls.Rule("block", "a.com", "/w/x/y/z/bad/"), urls.Rule("allow", "a.com", "/w/x/y/z/good/")]
+    addresses = [f"http://{host}/w/x/y/z/{kind}/{k}" for host in ("a.com", "b.net") for kind in ("bad", "good") for k in range(20)]
+    found = urls.judge(spark.createDataFrame(list(enumerate(addresses)), "page_id long, url string"), rules).collect()
+    assert {(x.template, x.verdict) for x in found if x.host == "b.net"} == {("/w/x/y/z/bad/*", "block"), ("/w/x/y/z/good/*", "allow")}
+
+
 def test_neighbours_against_all_vectors(spark):
     random = np.random.default_rng(1)
     centres = random.normal(size=(12, 64))
