@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commerce_lake.llm import decontamination, licences, near_duplicates, neighbours, pieces, quality, sharding, token_files, urls, warc
+from commerce_lake.llm import decontamination, licences, near_duplicates, neighbours, pieces, quality, sharding, token_files, urls, warc, word_merges
 from commerce_lake.llm.workers import importable
 from commerce_lake.session import prepare, run_dir
 
@@ -97,3 +97,10 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     path = run_dir(spark, "tokens")
     token_files.write(_table(spark, root, "documents"), path, _tokenizer("byte_bpe_50k.json"))
     return token_files.read_index(spark, path).select("doc_id", "start", "n_tokens", "ids_crc32", "offset", "length")
+
+
+def document_word_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's number of word-level BPE ids, and digests of the ids and of their text."""
+    coded = word_merges.encode(_table(spark, root, "documents"), _tokenizer("word_bpe_49k.json"))
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
