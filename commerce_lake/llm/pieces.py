@@ -17,7 +17,6 @@ Null and empty texts have no ids. Repeated rows get equal ids.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commerce_lake.llm.textops import Memory, laid, parts, raw
+from commerce_lake.session import materialize
 
 #: Words encoded beforehand: the most frequent ones.
 FREQUENT_WORDS = 100_000
@@ -162,20 +162,13 @@ class Lattices:
         return ids, np.diff(reached[np.searchsorted(starts, offsets)])
 
 
-_ENCODERS: dict[str, tuple[Lattices, Memory]] = {}
-
-
-def _encoder(name: str, shared) -> tuple[Lattices, Memory]:
-    """The worker's encoder and the words it knows, which later tasks of the same job find again."""
-    if name not in _ENCODERS:
-        _ENCODERS.clear()
-        lattices, frequent = shared.value
-        memory = Memory("<i4")
-        ids = [np.frombuffer(x, "<i4") for x in frequent.values()]
-        if ids:
-            memory.add(pa.array([x.replace(_SPACE, " ") for x in frequent], pa.large_string()), np.concatenate(ids), np.array([len(x) for x in ids]))
-        _ENCODERS[name] = lattices, memory
-    return _ENCODERS[name]
+def _known(frequent: dict[str, bytes]) -> Memory:
+    """A task's memory that holds the frequent words."""
+    memory = Memory("<i4")
+    ids = [np.frombuffer(x, "<i4") for x in frequent.values()]
+    if ids:
+        memory.add(pa.array([x.replace(_SPACE, " ") for x in frequent], pa.large_string()), np.concatenate(ids), np.array([len(x) for x in ids]))
+    return memory
 
 
 def _bytes_from(model: str) -> int:
@@ -190,7 +183,7 @@ def lexicon(docs: DataFrame, model: str, words: int = FREQUENT_WORDS) -> dict[st
     text = F.concat(F.lit(_SPACE), F.translate("text", " ", _SPACE))
     split = docs.filter("text <> ''").select(F.explode(F.split(text, f"(?<=[^{_SPACE}])(?={_SPACE})")).alias("word"))
     counted = split.filter(F.length("word") <= WORD_LENGTH).groupBy("word").count()
-    frequent = counted.orderBy(F.desc("count"), "word").limit(words).select("word")
+    frequent = materialize(counted.orderBy(F.desc("count"), "word").limit(words).select("word"))
     paths = folded(lattice(frequent, pieces, max(len(x[0]) for x in rows))).toArrow()
     first, out = _bytes_from(model), {}
     for batch in paths.to_batches(max_chunksize=2_000):
@@ -206,10 +199,10 @@ def encode(docs: DataFrame, model: str, words: int = FREQUENT_WORDS) -> DataFram
     ``model`` is the path of a SentencePiece file on this machine.
     """
     shared = docs.sparkSession.sparkContext.broadcast((Lattices(table(model), _bytes_from(model)), lexicon(docs, model, words)))
-    name = uuid.uuid4().hex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattices, memory = _encoder(name, shared)
+        lattices, frequent = shared.value
+        memory = _known(frequent)
         for batch in batches:
             text = batch.column("text").cast(pa.large_string())
             # The model reads every text as if it began with a space.

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 2 << 20
 #: Text whose parts are told apart at once; the more, the fewer of them are new.
-PART_BYTES = 8 << 20
+PART_BYTES = 4 << 20
 #: Odd multipliers of the hash functions; any odd 64-bit numbers would do.
 _BASE, _MIX = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 _MASK = (1 << 64) - 1
@@ -119,12 +119,12 @@ Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 class Memory:
-    """The ids of parts that a worker has met, so that equal parts are encoded once.
+    """The ids of parts that a task has met, so that equal parts are encoded once.
 
     When they take more than ``most`` bytes, only those of the text at hand stay.
     """
 
-    def __init__(self, kind: str, most: int = 128 << 20):
+    def __init__(self, kind: str, most: int = 32 << 20):
         self.parts, self.most = pa.array([], pa.large_string()), most
         self.ids, self.sizes = np.empty(0, kind), np.empty(0, np.int64)
 

@@ -75,8 +75,8 @@ def records(content: bytes) -> Iterator[tuple[int, bytes]]:
 
 
 @lru_cache(maxsize=1)
-def _loaded(definition: str, kind: str) -> tuple[Tokenizer, np.ndarray, Memory]:
-    """The tokenizer, the bytes of text that each id stands for, and the ids of parts seen before."""
+def _loaded(definition: str) -> tuple[Tokenizer, np.ndarray]:
+    """The tokenizer, and the bytes of text that each id stands for."""
     tokenizer = Tokenizer.from_str(definition)
     vocabulary = tokenizer.get_vocab()
     lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
@@ -84,7 +84,7 @@ def _loaded(definition: str, kind: str) -> tuple[Tokenizer, np.ndarray, Memory]:
         lengths[number] = len(token)  # a byte-level token has a character for each byte
     for number, token in tokenizer.get_added_tokens_decoder().items():
         lengths[number] = len(token.content.encode())
-    return tokenizer, lengths, Memory(kind)
+    return tokenizer, lengths
 
 
 def _tokenized(tokenizer: Tokenizer, lengths: np.ndarray, kind: str, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -119,9 +119,9 @@ def _tokenized(tokenizer: Tokenizer, lengths: np.ndarray, kind: str, texts: pa.A
     return np.concatenate([*order, rest]), np.concatenate(found), np.concatenate(sizes)
 
 
-def encoded(texts: pa.Array, definition: str, kind: str) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(first row, ids, borders of each text's ids) of consecutive texts. Equal parts are tokenized once."""
-    tokenizer, lengths, memory = _loaded(definition, kind)
+def encoded(texts: pa.Array, definition: str, kind: str, memory: Memory) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first row, ids, borders of each text's ids) of consecutive texts. Parts in the memory aren't tokenized again."""
+    tokenizer, lengths = _loaded(definition)
     for row, distinct, numbers, borders in parts(texts):
         places = memory.places(distinct, partial(_tokenized, tokenizer, lengths, kind))
         yield row, *laid(memory.ids, memory.sizes, places[numbers], borders)
@@ -138,9 +138,10 @@ def write(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID) -> N
     end, shared = np.array([end_id], kind).tobytes(), docs.sparkSession.sparkContext.broadcast(definition)
 
     def serialize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        memory = Memory(kind)
         for batch in batches:
             documents = batch.column("doc_id").fill_null(_NO_ID).to_pylist()
-            for row, ids, borders in encoded(batch.column("text"), shared.value, kind):
+            for row, ids, borders in encoded(batch.column("text"), shared.value, kind, memory):
                 spans = zip(documents[row:], borders[:-1].tolist(), borders[1:].tolist())
                 made = [framed(document, ids[low:high].tobytes() + end, kind) for document, low, high in spans]
                 yield pa.RecordBatch.from_arrays([pa.array(made, pa.binary())], ["record"])

@@ -126,3 +126,21 @@ def test_memory_encodes_only_what_it_does_not_know(most):
         ids, borders = laid(memory.ids, memory.sizes, places, np.arange(len(words) + 1))
         assert [ids[a:b].tobytes().decode() for a, b in zip(borders, borders[1:])] == words
     assert most < 1000 or sorted(asked) == ["a", "bcd", "ef", "ghij"]
+
+
+def test_a_worker_gives_its_memory_of_words_back(spark):
+    """Tasks that run one after the other in a worker don't add up."""
+    import resource
+
+    definition = open(TOKENIZER).read()
+
+    def task(batches):
+        memory = Memory("<u2", 1 << 20)
+        for batch in batches:
+            for _ in token_files.encoded(batch.column("text"), definition, "<u2", memory):
+                assert memory.parts.nbytes < 8 << 20
+            yield pa.RecordBatch.from_arrays([pa.array([resource.getrusage(resource.RUSAGE_SELF).ru_maxrss // 1024])], ["mb"])
+
+    docs = spark.range(12_000, numPartitions=40).select(F.expr("array_join(transform(sequence(1, 200), k -> uuid()), ' ')").alias("text"))
+    used = [x.mb for x in docs.mapInArrow(task, "mb long").collect()]
+    assert max(used) < 2 * min(used)
