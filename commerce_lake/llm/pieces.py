@@ -193,15 +193,33 @@ def lexicon(docs: DataFrame, model: str, words: int = FREQUENT_WORDS) -> dict[st
     return out
 
 
-def encode(docs: DataFrame, model: str, words: int = FREQUENT_WORDS) -> DataFrame:
+class Spelling:
+    """The text that each id of a model stands for."""
+
+    def __init__(self, model: str):
+        loaded = sentencepiece.SentencePieceProcessor(model_file=model)
+        spelled = [bytes([int(loaded.id_to_piece(k)[3:5], 16)]) if loaded.is_byte(k) else b"" if loaded.is_control(k) else loaded.id_to_piece(k).replace(_SPACE, " ").encode() for k in range(loaded.vocab_size())]
+        self.table = np.frombuffer(b"".join(spelled), np.uint8), np.array([len(x) for x in spelled])
+
+    def texts(self, ids: np.ndarray, borders: np.ndarray) -> list[str]:
+        """The text of each list of ids, without the space that the model puts before it."""
+        data, borders = laid(*self.table, ids, borders)
+        data = data.tobytes()
+        return [data[low + 1 : high].decode(errors="replace") for low, high in zip(borders[:-1].tolist(), borders[1:].tolist())]
+
+
+def encode(docs: DataFrame, model: str, words: int = FREQUENT_WORDS, decoded: bool = False) -> DataFrame:
     """Per document (doc_id, text): doc_id, ids and the checksum of its text.
 
-    ``model`` is the path of a SentencePiece file on this machine.
+    With ``decoded``, the text that the ids stand for is there too. ``model`` is the path of a
+    SentencePiece file on this machine.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((Lattices(table(model), _bytes_from(model)), lexicon(docs, model, words)))
+    spelling = Spelling(model) if decoded else None
+    shared = docs.sparkSession.sparkContext.broadcast((Lattices(table(model), _bytes_from(model)), lexicon(docs, model, words), spelling))
+    names = ["doc_id", "ids", "text_crc32"] + ["decoded"] * decoded
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattices, frequent = shared.value
+        lattices, frequent, spelling = shared.value
         memory = _known(frequent)
         for batch in batches:
             text = batch.column("text").cast(pa.large_string())
@@ -211,18 +229,17 @@ def encode(docs: DataFrame, model: str, words: int = FREQUENT_WORDS) -> DataFram
                 places = memory.places(distinct, lattices)
                 ids, borders = laid(memory.ids, memory.sizes, places[numbers], borders)
                 part = batch.slice(row, len(borders) - 1)
-                lists = pa.ListArray.from_arrays(borders.astype(np.int32), ids)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists, part.column("text_crc32")], ["doc_id", "ids", "text_crc32"])
+                columns = [part.column("doc_id"), pa.ListArray.from_arrays(borders.astype(np.int32), ids), part.column("text_crc32")]
+                yield pa.RecordBatch.from_arrays(columns + ([pa.array(spelling.texts(ids, borders), pa.string())] if spelling else []), names)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")).mapInArrow(run, f"doc_id {kind}, ids array<int>, text_crc32 long")
+    fields = f"doc_id {kind}, ids array<int>, text_crc32 long" + ", decoded string" * decoded
+    return docs.select("doc_id", "text", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")).mapInArrow(run, fields)
 
 
 def decode(encoded: DataFrame, model: str) -> DataFrame:
     """The rows with one more column, ``text``: what their ids stand for."""
-    loaded = sentencepiece.SentencePieceProcessor(model_file=model)
-    spelled = [bytes([int(loaded.id_to_piece(k)[3:5], 16)]) if loaded.is_byte(k) else b"" if loaded.is_control(k) else loaded.id_to_piece(k).replace(_SPACE, " ").encode() for k in range(loaded.vocab_size())]
-    shared = encoded.sparkSession.sparkContext.broadcast((np.frombuffer(b"".join(spelled), np.uint8), np.array([len(x) for x in spelled])))
+    shared = encoded.sparkSession.sparkContext.broadcast(Spelling(model))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -230,9 +247,8 @@ def decode(encoded: DataFrame, model: str) -> DataFrame:
                 part = batch.slice(low, 500)
                 column = part.column("ids")
                 borders = np.concatenate([[0], np.cumsum(column.value_lengths().fill_null(0).to_numpy())])
-                data, borders = laid(*shared.value, column.flatten().to_numpy(), borders)
-                data, spans = data.tobytes(), zip(column.is_valid().to_pylist(), borders[:-1].tolist(), borders[1:].tolist())
-                texts = [data[low + 1 : high].decode(errors="replace") if valid else None for valid, low, high in spans]
+                found = shared.value.texts(column.flatten().to_numpy(), borders)
+                texts = [text if valid else None for valid, text in zip(column.is_valid().to_pylist(), found)]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "text"])
 
     fields = ", ".join(f"`{x.name}` {x.dataType.simpleString()}" for x in encoded.schema)

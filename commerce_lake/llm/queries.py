@@ -56,9 +56,8 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its exact text."""
-    model = _tokenizer("piece_bpe_32k.model")
-    decoded = pieces.decode(pieces.encode(_table(spark, root, "documents"), model), model)
-    return decoded.select("doc_id", "ids", F.size("ids").alias("n_ids"), (F.crc32("text") == F.col("text_crc32")).alias("exact"))
+    coded = pieces.encode(_table(spark, root, "documents"), _tokenizer("piece_bpe_32k.model"), decoded=True)
+    return coded.select("doc_id", "ids", F.size("ids").alias("n_ids"), (F.crc32("decoded") == F.col("text_crc32")).alias("exact"))
 
 
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:

@@ -105,8 +105,8 @@ def test_pieces_equal_the_models_own(spark, frequent):
     own = sentencepiece.SentencePieceProcessor(model_file=PIECES)
     rows = [(k, text) for k, text in enumerate(odd_texts())]
     rows[15] = 15, prose(2, 300)
-    encoded = pieces.encode(documents(spark, rows), PIECES, frequent)
-    found = {x.doc_id: (list(x.ids), x.text) for x in pieces.decode(encoded, PIECES).collect()}
+    encoded = pieces.encode(documents(spark, rows), PIECES, frequent, decoded=True)
+    found = {x.doc_id: (list(x.ids), x.text) for x in pieces.decode(encoded, PIECES).filter("text = decoded").collect()}
     assert found == {k: (own.encode(text or ""), text or "") for k, text in rows}
 
 
