@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commerce_lake.functions.exprs import exact_ratio, utc_date
+from commerce_lake.session import materialize
 
 # Funnel stage columns and the exact event_type that reaches each stage.
 STAGES = (
@@ -129,6 +130,24 @@ def funnel_by_traffic_source(events: DataFrame) -> DataFrame:
     )
 
 
+def revenue_by_traffic_source(events: DataFrame, orders: DataFrame) -> DataFrame:
+    """Revenue per order date and traffic source of the session that placed the order.
+
+    ``events`` has the funnel's columns and ``text_order_id``. An order belongs to the session
+    of its earliest purchase; orders without one are a group of their own. Cancelled orders
+    don't count, and every other one counts once.
+    """
+    known = materialize(events.filter(F.col("session_id").isNotNull()))
+    bought = known.filter((F.col("event_type") == "purchase_complete") & F.col("text_order_id").isNotNull())
+    placed = bought.groupBy(F.col("text_order_id").alias("order_id")).agg(F.min_by("session_id", F.struct("event_ts", "record_offset")).alias("session_id"))
+    sources = session_summaries(known).select("session_id", "traffic_source")
+    origin = placed.join(sources, "session_id").select("order_id", F.lit(True).alias("attributed"), "traffic_source")
+    live = orders.filter(~F.col("is_cancelled")).join(origin, "order_id", "left")
+    return live.groupBy("order_date", F.coalesce("attributed", F.lit(False)).alias("attributed"), "traffic_source").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("total_amount").cast("decimal(18,2)").alias("revenue")
+    )
+
+
 def daily_sessions_estimate(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct sessions per UTC event date (HyperLogLog++).
 

@@ -1,9 +1,10 @@
 """Gold marts built from silver tables.
 
-Order lines are aggregated on their grouping key with map-side partial
-aggregation. Product ranking and velocity join the catalogue after that; category
-performance needs each line's category and joins it before. Global windows only ever see aggregated rows (one per day or per
-product), never fact rows.
+Order lines are joined with their orders once and aggregated by date and product,
+with map-side partial aggregation. Category performance, product ranking and sales
+velocity follow from these sums: an order has one date, so its count per product
+adds up over dates. The catalogue is joined after that. Global windows only ever
+see aggregated rows (one per day or per product), never fact rows.
 """
 
 from __future__ import annotations
@@ -21,15 +22,9 @@ from commerce_lake.functions.ranking import rank_desc
 MONEY = "decimal(18,2)"
 
 
-def daily_revenue(orders: DataFrame) -> DataFrame:
-    """Per order date: orders, revenue, mean order value, cancelled and completed
-    counts, completed revenue, 7-row rolling mean, previous row's revenue, growth %.
-
-    ``orders`` is silver orders; cancelled orders count here (they are excluded
-    from the other marts). Rolling mean and previous revenue step over rows in
-    date order (null date last), not calendar days.
-    """
-    per_day = orders.groupBy(F.col("order_date").alias("date")).agg(
+def daily_order_sums(orders: DataFrame) -> DataFrame:
+    """What silver orders add to each order date: counts and totals by status flag."""
+    return orders.groupBy(F.col("order_date").alias("date")).agg(
         F.count(F.lit(1)).alias("order_count"),
         F.sum("total_amount").cast(MONEY).alias("total_revenue"),
         F.count_if("is_cancelled").alias("cancelled_orders"),
@@ -39,6 +34,21 @@ def daily_revenue(orders: DataFrame) -> DataFrame:
             F.lit(0),
         ).cast(MONEY).alias("completed_revenue"),
     )
+
+
+def daily_revenue(orders: DataFrame) -> DataFrame:
+    """The daily revenue mart over silver orders; see ``revenue_by_day``."""
+    return revenue_by_day(daily_order_sums(orders))
+
+
+def revenue_by_day(per_day: DataFrame) -> DataFrame:
+    """Per order date: orders, revenue, mean order value, cancelled and completed
+    counts, completed revenue, 7-row rolling mean, previous row's revenue, growth %.
+
+    ``per_day`` is as ``daily_order_sums`` gives it; cancelled orders count here
+    (they are excluded from the other marts). Rolling mean and previous revenue
+    step over rows in date order (null date last), not calendar days.
+    """
     by_date = Window.orderBy(F.col("date").asc_nulls_last())
     last7 = by_date.rowsBetween(-6, Window.currentRow)
     prev = F.lag("total_revenue").over(by_date)
@@ -67,18 +77,33 @@ def sold_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
     return items.join(live, "order_id", "inner")
 
 
+def daily_product_sales(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Sales per order date and product, over lines of orders that are not cancelled."""
+    return sold_lines(items, orders).groupBy(F.col("order_date").alias("date"), "product_id").agg(
+        F.count_distinct("order_id").cast("bigint").alias("orders"),
+        F.count(F.lit(1)).cast("bigint").alias("lines"),
+        F.sum("quantity").cast("bigint").alias("units"),
+        F.sum("line_total").cast(MONEY).alias("revenue"),
+        F.sum("unit_price").cast(MONEY).alias("prices"),
+    )
+
+
 def category_performance(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """The category mart over silver tables; see ``categories_by_day``."""
+    return categories_by_day(daily_product_sales(items, orders), products)
+
+
+def categories_by_day(daily: DataFrame, products: DataFrame) -> DataFrame:
     """Per order date and category: lines, units, line revenue and share of the day.
 
-    Lines of cancelled orders, of unknown products and of products without a
-    category are dropped before summing. ``order_count`` counts lines.
+    ``daily`` has the sales per date and product. Unknown products and products
+    without a category are dropped before summing. ``order_count`` counts lines.
     """
     catalogue = products.filter(F.col("category").isNotNull()).select("product_id", "category")
-    lines = sold_lines(items, orders).join(catalogue, "product_id", "inner")
-    per_cat = lines.groupBy(F.col("order_date").alias("date"), "category").agg(
-        F.count(F.lit(1)).cast("bigint").alias("order_count"),
-        F.sum("quantity").cast("bigint").alias("units_sold"),
-        F.sum("line_total").cast(MONEY).alias("revenue"),
+    per_cat = daily.join(catalogue, "product_id", "inner").groupBy("date", "category").agg(
+        F.sum("lines").cast("bigint").alias("order_count"),
+        F.sum("units").cast("bigint").alias("units_sold"),
+        F.sum("revenue").cast(MONEY).alias("revenue"),
     )
     day_total = F.sum("revenue").over(Window.partitionBy("date"))
     return per_cat.select(
@@ -91,18 +116,23 @@ def category_performance(items: DataFrame, orders: DataFrame, products: DataFram
     )
 
 
-def product_sales(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """All-time sales per product over lines of non-cancelled orders."""
-    return sold_lines(items, orders).groupBy("product_id").agg(
-        F.count_distinct("order_id").cast("bigint").alias("order_count"),
-        F.sum("quantity").cast("bigint").alias("units_sold"),
-        F.sum("line_total").cast(MONEY).alias("total_revenue"),
-        F.sum("unit_price").alias("_price_sum"),
-        F.count(F.lit(1)).alias("_lines"),
+def product_sales(daily: DataFrame) -> DataFrame:
+    """All-time sales per product from the sales per date and product."""
+    return daily.groupBy("product_id").agg(
+        F.sum("orders").cast("bigint").alias("order_count"),
+        F.sum("units").cast("bigint").alias("units_sold"),
+        F.sum("revenue").cast(MONEY).alias("total_revenue"),
+        F.sum("prices").cast(MONEY).alias("_price_sum"),
+        F.sum("lines").cast("bigint").alias("_lines"),
     )
 
 
 def top_products(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """The product ranking over silver tables; see ``ranked_products``."""
+    return ranked_products(daily_product_sales(items, orders), products)
+
+
+def ranked_products(daily: DataFrame, products: DataFrame) -> DataFrame:
     """All-time product ranking by line revenue and by units, with catalogue fields.
 
     Sold products missing from the catalogue keep null name, category and price.
@@ -116,7 +146,7 @@ def top_products(items: DataFrame, orders: DataFrame, products: DataFrame) -> Da
         F.col("price").alias("list_price"),
     )
     # computed once: ranking reads the per-product table again
-    joined = materialize(product_sales(items, orders).join(catalogue, "product_id", "left"))
+    joined = materialize(product_sales(daily).join(catalogue, "product_id", "left"))
     by_revenue = rank_desc(joined, "total_revenue", "rank")
     ranked = rank_desc(by_revenue, "units_sold", "units_rank")
     return ranked.select(
@@ -140,7 +170,7 @@ def leading_products(items: DataFrame, orders: DataFrame, products: DataFrame, l
     it equal those within the whole catalogue.
     """
     order = F.col("total_revenue").desc_nulls_last()
-    first = product_sales(items, orders).orderBy(order, F.col("product_id").asc_nulls_last()).limit(limit)
+    first = product_sales(daily_product_sales(items, orders)).orderBy(order, F.col("product_id").asc_nulls_last()).limit(limit)
     ranked = first.withColumn("rank", F.rank().over(Window.orderBy(order)).cast("bigint"))
     catalogue = products.select("product_id", F.col("title").alias("product_name"), "category")
     return ranked.join(catalogue, "product_id", "left").withColumn(
@@ -154,18 +184,20 @@ def sales_velocity(
     as_of: date = AS_OF_DATE,
     days: int = SALES_LOOKBACK_DAYS,
 ) -> DataFrame:
+    """Sales velocity over silver tables; see ``velocity``."""
+    return velocity(daily_product_sales(items, orders), as_of, days)
+
+
+def velocity(daily: DataFrame, as_of: date = AS_OF_DATE, days: int = SALES_LOOKBACK_DAYS) -> DataFrame:
     """Per product: units sold per selling day over ``days`` days ending at ``as_of``.
 
     Both ends are included (``days + 1`` dates). The divisor is the number of
-    distinct dates with a sale, not ``days``.
+    dates with a sale, not ``days``.
     """
-    start = as_of - timedelta(days=days)
-    recent = orders.filter(
-        F.col("order_date").between(date_lit(start), date_lit(as_of))
-    )
-    per_product = sold_lines(items, recent).groupBy("product_id").agg(
-        F.sum("quantity").cast("bigint").alias("units_sold"),
-        F.count_distinct("order_date").cast("bigint").alias("selling_days"),
+    recent = F.col("date").between(date_lit(as_of - timedelta(days=days)), date_lit(as_of))
+    per_product = daily.filter(recent).groupBy("product_id").agg(
+        F.sum("units").cast("bigint").alias("units_sold"),
+        F.count(F.lit(1)).cast("bigint").alias("selling_days"),
     )
     return per_product.withColumn(
         "avg_daily_units_sold", exact_ratio("units_sold", "selling_days", 0, 0, 2)

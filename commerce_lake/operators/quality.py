@@ -97,6 +97,10 @@ INVENTORY_CONTRACT = tuple(
     for c in ("sku_id", "product_id", "warehouse_id", "quantity_on_hand", "reorder_point")
 )
 
+# The types that the contracts' columns are converted to before they are checked.
+ORDERS_TYPES = {"order_id": "string", "customer_id": "string", "status": "string", "total_amount": "double", "created_at": "timestamp"}
+INVENTORY_TYPES = {"sku_id": "string", "product_id": "string", "warehouse_id": "string", "quantity_on_hand": "int", "reorder_point": "int"}
+
 
 def missing_columns(df: DataFrame, checks: Sequence[Check], required: Sequence[str] = ()) -> list[str]:
     """Columns a contract needs that the frame lacks (a schema-level failure)."""
@@ -234,8 +238,8 @@ def stamp_results(rows: DataFrame, checked_at: Column) -> DataFrame:
         "table_name",
         "column_name",
         "result",
-        "failing_rows",
-        "total_rows",
+        F.col("failing_rows").cast("bigint").alias("failing_rows"),
+        F.col("total_rows").cast("bigint").alias("total_rows"),
         "details",
         checked_at.alias("checked_at"),
     )

@@ -56,21 +56,36 @@ def clean_orders(orders: DataFrame) -> DataFrame:
     return finish_orders(latest_orders(orders))
 
 
-def clean_order_items(items: DataFrame) -> DataFrame:
-    """Silver order lines: newest copy of each line, positive quantity and price only."""
-    latest = latest_per_key(
+def latest_items(items: DataFrame) -> DataFrame:
+    """Newest copy of each order line: greatest created_at (null counts as newest),
+    then the later _ingested_at."""
+    return latest_per_key(
         items, ["item_id"], [newest_first("created_at"), latest_first("_ingested_at")]
     )
+
+
+def finish_items(latest: DataFrame) -> DataFrame:
+    """Filter and shape deduplicated lines into silver order lines."""
     return latest.filter((F.col("quantity") > 0) & (F.col("unit_price") > 0)).select(
         *SILVER_ITEM_COLUMNS
     )
 
 
-def clean_products(products: DataFrame) -> DataFrame:
-    """Silver products: newest load by creation time, positive price, ratings zeroed."""
-    latest = latest_per_key(
+def clean_order_items(items: DataFrame) -> DataFrame:
+    """Silver order lines: newest copy of each line, positive quantity and price only."""
+    return finish_items(latest_items(items))
+
+
+def latest_products(products: DataFrame) -> DataFrame:
+    """Newest load of each product: greatest created_at (null counts as newest),
+    then the later updated_at."""
+    return latest_per_key(
         products, ["product_id"], [newest_first("created_at"), latest_first("updated_at")]
     )
+
+
+def finish_products(latest: DataFrame) -> DataFrame:
+    """Filter and shape deduplicated loads into silver products."""
     return latest.filter(F.col("price") > 0).select(
         "product_id",
         "title",
@@ -84,19 +99,27 @@ def clean_products(products: DataFrame) -> DataFrame:
     )
 
 
-def clean_inventory(counts: DataFrame) -> DataFrame:
-    """Silver inventory: the latest count of each SKU, repaired and flagged.
+def clean_products(products: DataFrame) -> DataFrame:
+    """Silver products: newest load by creation time, positive price, ratings zeroed."""
+    return finish_products(latest_products(products))
 
-    The latest count is the greatest last_count_date (nulls last), then the later
-    file, then the larger quantity. Negative or missing quantities become 0 and
-    ``had_negative_quantity`` records a negative raw value; a missing reorder
-    point becomes 0.
-    """
+
+def latest_counts(counts: DataFrame) -> DataFrame:
+    """Latest count of each SKU: greatest last_count_date (nulls last), then the
+    later file, then the larger quantity."""
     order = [latest_first("last_count_date")]
     if "file_date" in counts.columns:
         order.append(latest_first("file_date"))
     order.append(latest_first("quantity_on_hand"))
-    latest = latest_per_key(counts, ["sku_id"], order)
+    return latest_per_key(counts, ["sku_id"], order)
+
+
+def finish_inventory(latest: DataFrame) -> DataFrame:
+    """Repair and flag the latest counts.
+
+    Negative or missing quantities become 0 and ``had_negative_quantity`` records
+    a negative raw value; a missing reorder point becomes 0.
+    """
     q = F.col("quantity_on_hand")
     return latest.select(
         "sku_id",
@@ -111,6 +134,11 @@ def clean_inventory(counts: DataFrame) -> DataFrame:
     )
 
 
+def clean_inventory(counts: DataFrame) -> DataFrame:
+    """Silver inventory: the latest count of each SKU, repaired and flagged."""
+    return finish_inventory(latest_counts(counts))
+
+
 def line_totals(items: DataFrame) -> DataFrame:
     """Each line's total recomputed as quantity x unit_price, compared with the stored one."""
     computed = (F.col("quantity").cast("decimal(10,0)") * F.col("unit_price")).try_cast(

@@ -9,7 +9,7 @@ total rows, and a short detail.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -78,6 +78,18 @@ GOLD_SUITE = (
     + _rules("top_products", {"product_id": [NN, UQ], "rank": [NN]})
 )
 
+# Silver checks that dirty sources fail without making the marts wrong: the marts leave
+# such rows out or give them a group of their own. They warn; all other checks block gold.
+TOLERATED = frozenset({
+    "not_null_silver_orders_customer_id",
+    "not_null_silver_orders_status",
+    "accepted_values_silver_orders_status",
+    "not_null_silver_orders_order_date",
+    "not_null_silver_order_items_order_id",
+    "relationship_silver_order_items_order_id",
+    "not_null_silver_inventory_sku_id",
+})
+
 # Expectations on the daily revenue mart; a failure only warns.
 EXPECTATION_SUITE = _rules("daily_revenue", {
     "date": [NN, UQ],
@@ -104,8 +116,12 @@ def run_suite(
     tables: Mapping[str, DataFrame],
     rules: Sequence[Rule],
     failed_as: str = "fail",
+    tolerated: Collection[str] = (),
 ) -> DataFrame:
-    """Evaluate ``rules`` over ``tables`` and return one result row per rule."""
+    """Evaluate ``rules`` over ``tables`` and return one result row per rule.
+
+    A failed check has the result ``failed_as``, or ``warn`` if it is tolerated.
+    """
     frames = []
     by_table: dict[str, list[Rule]] = {}
     for rule in rules:
@@ -177,9 +193,7 @@ def run_suite(
     results = union_all(frames)
     return results.select(
         "check_name", "table_name", "column_name",
-        F.when(F.col("failing_rows") == 0, "pass").otherwise(failed_as).alias("result"),
-        # the log's counts are 32-bit; larger ones are stored as the largest it can hold
-        F.least("failing_rows", F.lit(2**31 - 1)).cast("int").alias("failing_rows"),
-        F.least("total_rows", F.lit(2**31 - 1)).cast("int").alias("total_rows"),
-        "details",
+        F.when(F.col("failing_rows") == 0, "pass")
+        .when(F.col("check_name").isin(*tolerated), "warn").otherwise(failed_as).alias("result"),
+        "failing_rows", "total_rows", "details",
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 from commerce_lake.defaults import AS_OF_TS, LAST_COUNT_FILE
 from commerce_lake.functions.exprs import ts_lit
 from commerce_lake.operators import increments as inc
+from commerce_lake.operators import quality
 from commerce_lake.operators.silver import latest_orders
 from commerce_lake.plans.lake import Lake
-from commerce_lake.sources import clickstream, feed
+from commerce_lake.sources import clickstream, feed, sinks
 
 # Load split used by the incremental-merge examples: rows ingested before it
 # form the existing table, the rest the increment.
@@ -43,6 +45,17 @@ def conform_feed_products(spark: SparkSession, root: str) -> DataFrame:
     return feed.conform_products(product_feed_ingest(spark, root))
 
 
+def product_feed_validation(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Feed records with the checks of the products contract that they fail.
+
+    With a ``lake``, every failure is appended to its quality log."""
+    records = feed.validate_feed(Lake(spark, root).raw.catalog_feed)
+    if lake is not None:
+        log = quality.quality_log_rows(feed.feed_failures(records), "products", str(uuid.uuid4()))
+        sinks.append_log(quality.stamp_results(log, F.current_timestamp()), lake, "check_results")
+    return records.drop("price_text")
+
+
 # orders
 def orders_incremental_extract(
     spark: SparkSession, root: str, as_of: datetime = AS_OF_TS

@@ -1,10 +1,10 @@
 """The daily refresh: ingest, silver, checks, gold, checks, expectations.
 
-Every step is a Spark job over whole tables; only counts, marks and step
-outcomes reach the driver. Silver and gold are rebuilt whole from the source
-tables each run; bronze keeps what each run landed. A failed ingest leaves silver
-and gold as they were, and a failed silver check
-blocks gold (the previous gold stays in place); failed expectations only warn.
+Only counts, marks and step outcomes reach the driver. Each run lands what arrived
+since the run before in bronze, folds it into silver and builds gold from silver. A
+failed ingest leaves silver and gold as they were. A failed silver check blocks gold
+(the previous gold stays in place), unless it is one that the marts tolerate; these
+and failed expectations only warn.
 Each ingest logs a 'running' row when it starts and a final row when it ends;
 every check result goes to the quality log and every step's outcome to
 ``ops/refresh_steps``.
@@ -13,6 +13,7 @@ every check result goes to the quality log and every step's outcome to
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
@@ -22,11 +23,12 @@ from pyspark.sql import functions as F
 
 from commerce_lake import session
 from commerce_lake.defaults import AS_OF_DATE, AS_OF_TS, LAST_COUNT_FILE
-from commerce_lake.functions.exprs import as_timestamp, ts_lit
+from commerce_lake.functions.exprs import as_timestamp, from_micros, ts_lit
 from commerce_lake.operators import increments as inc
 from commerce_lake.operators import marts
 from commerce_lake.operators import quality as q
 from commerce_lake.operators import suites
+from commerce_lake.plans import arrivals
 from commerce_lake.plans.lake import Lake
 from commerce_lake.sources import clickstream, feed, sinks
 
@@ -94,6 +96,56 @@ def _ingest(
     return Step(f"ingest_{source}", "success", written, note)
 
 
+#: Per source: its contract, the types its columns are converted to first, and the column
+#: that names a row in the log.
+ORDERS_RULES = q.ORDERS_CONTRACT, q.ORDERS_TYPES, "order_id"
+INVENTORY_RULES = q.INVENTORY_CONTRACT, q.INVENTORY_TYPES, "sku_id"
+
+
+def _log_failures(spark: SparkSession, lake: str, rows: DataFrame, rules: tuple, source: str, run_id: str) -> None:
+    """Validate rows and log each failure; missing values are named by their row's key."""
+    checks, types, key = rules
+    _, failures = q.validate(rows, checks, types, [key])
+    failures = failures.withColumn("failure_case", F.coalesce("failure_case", F.col(key).cast("string")))
+    _log_quality(spark, lake, q.quality_log_rows(failures, source, run_id).drop("run_id"), run_id)
+
+
+def ingest_order_rows(spark: SparkSession, root: str, lake: str, run_date: date, as_of: datetime):
+    """Land the order versions and order lines that arrived since the last run, and
+    advance the orders' mark to the newest update among them."""
+    sinks.ensure_log(spark, lake, "mark_updates", sinks.MARK_COLUMNS)
+
+    def body(run_id: str):
+        orders = arrivals.land(spark, root, lake, arrivals.ORDERS)
+        items = arrivals.land(spark, root, lake, arrivals.ITEMS)
+        rows = items.count() if items is not None else 0
+        if orders is None:
+            return rows, rows, None, None
+        _log_failures(spark, lake, orders, ORDERS_RULES, "orders", run_id)
+        known = F.when(F.col("updated_at") <= ts_lit(as_of), F.unix_micros("updated_at"))
+        count, newest = orders.agg(F.count(F.lit(1)), F.max(known)).first()
+        if newest is not None:
+            mark = from_micros(newest)
+            sinks.append_log(sinks.mark_write(spark, "orders", _now(), mark, _now()), lake, "mark_updates")
+        return rows + count, rows + count, None, None
+
+    return _ingest(spark, lake, "orders", run_date, body)
+
+
+def ingest_counts(spark: SparkSession, root: str, lake: str, run_date: date):
+    """Land the inventory count files that arrived since the last run."""
+
+    def body(run_id: str):
+        counts = arrivals.land(spark, root, lake, arrivals.INVENTORY)
+        if counts is None:
+            return 0, 0, None, None
+        _log_failures(spark, lake, counts, INVENTORY_RULES, "inventory", run_id)
+        rows = counts.count()
+        return rows, rows, None, None
+
+    return _ingest(spark, lake, "inventory", run_date, body)
+
+
 def ingest_orders(spark: SparkSession, root: str, lake: str, run_date: date, as_of: datetime):
     """Extract orders past the stored mark (plus their lines), validate, land them
     in bronze under the batch's starting mark, then advance the
@@ -108,8 +160,7 @@ def ingest_orders(spark: SparkSession, root: str, lake: str, run_date: date, as_
 
     def body(run_id: str):
         batch = inc.changed_orders(raw.shop_orders, raw.shop_customers, mark, as_of)
-        _log_quality(spark, lake, q.quality_log_rows(q.order_contract_failures(batch), "orders", run_id)
-                     .drop("run_id"), run_id)
+        _log_failures(spark, lake, batch, ORDERS_RULES, "orders", run_id)
         observed, obs = _count_while_writing(batch, "orders")
         obs_max = Observation("orders_mark")
         observed = observed.observe(obs_max, F.max("updated_at").alias("mark"))
@@ -135,12 +186,7 @@ def ingest_inventory(spark: SparkSession, root: str, lake: str, run_date: date):
 
     def body(run_id: str):
         day = inc.count_file(counts, run_date)
-        failures = q.inventory_contract_failures(day).select(
-            F.lit(run_id).alias("run_id"), "check_name", F.lit("inventory").alias("table_name"),
-            "column_name", F.lit("fail").alias("result"), F.lit(1).alias("failing_rows"),
-            F.lit(None).cast("int").alias("total_rows"), F.col("sku_id").alias("details"),
-        )
-        _log_quality(spark, lake, failures.drop("run_id"), run_id)
+        _log_failures(spark, lake, day, INVENTORY_RULES, "inventory", run_id)
         observed, obs = _count_while_writing(day, "inventory")
         sinks.write_bronze(observed, lake, "inventory", run_date, _now())
         rows = obs.get["rows"] if obs.get else 0
@@ -150,19 +196,16 @@ def ingest_inventory(spark: SparkSession, root: str, lake: str, run_date: date):
 
 
 def ingest_products(spark: SparkSession, root: str, lake: str, run_date: date):
-    """Flatten the fetched feed pages, validate them as products and land them as
-    fetched; unusable pages
-    are reported in the run log's error field."""
+    """Validate the records of the fetched feed pages and land them flattened, with the
+    loaded product table beside them; unusable pages are counted in the run log's error
+    field."""
     pages = Lake(spark, root).raw.catalog_feed
 
     def body(run_id: str):
         rows_df = feed.flatten_feed(pages)
-        conformed = feed.conform_products(rows_df)
-        _log_quality(
-            spark, lake,
-            q.quality_log_rows(q.product_contract_failures(conformed), "products", run_id).drop("run_id"),
-            run_id,
-        )
+        failures = feed.feed_failures(feed.validate_feed(pages))
+        _log_quality(spark, lake, q.quality_log_rows(failures, "products", run_id).drop("run_id"), run_id)
+        arrivals.land(spark, root, lake, arrivals.PRODUCTS)
         observed, obs = _count_while_writing(rows_df, "products")
         sinks.write_bronze(observed, lake, "products", run_date, _now())
         bad_pages = feed.failed_pages(pages).count()
@@ -188,45 +231,40 @@ def ingest_events(spark: SparkSession, root: str, lake: str, run_date: date):
     return _ingest(spark, lake, "events", run_date, body)
 
 
-def build_silver(spark: SparkSession, root: str, lake: str) -> dict[str, DataFrame]:
-    """Rebuild the four silver tables whole (stamped with the run time) and
-    return them as read back."""
-    src = Lake(spark, root)
-    built = {
-        "silver_orders": src.orders,
-        "silver_order_items": src.items,
-        "silver_products": src.products,
-        "silver_inventory": src.inventory,
-    }
-    run_at = _now()
-    return {name: sinks.write_table(df, lake, "silver", name, run_at) for name, df in built.items()}
+def update_silver(spark: SparkSession, lake: str) -> dict[str, DataFrame]:
+    """Fold the landed rows that silver hasn't seen into it; the tables as read back."""
+    with ThreadPoolExecutor(max_workers=len(arrivals.TABLES)) as pool:
+        found = {x.silver: pool.submit(arrivals.merge, spark, lake, x) for x in arrivals.TABLES}
+        return {name: table.result() for name, table in found.items()}
 
 
-def gold_marts(silver: dict[str, DataFrame], as_of: date) -> dict[str, DataFrame]:
-    """The four gold marts over silver tables."""
-    orders, items = silver["silver_orders"], silver["silver_order_items"]
-    products, inventory = silver["silver_products"], silver["silver_inventory"]
+def gold_marts(silver: dict[str, DataFrame], daily: DataFrame, as_of: date) -> dict[str, DataFrame]:
+    """The four gold marts over silver tables and the stored sales per date and product."""
+    products = silver["silver_products"]
     return {
-        "daily_revenue": marts.daily_revenue(orders),
-        "category_performance": marts.category_performance(items, orders, products),
-        "top_products": marts.top_products(items, orders, products),
-        "inventory_health": marts.inventory_health(inventory, marts.sales_velocity(items, orders, as_of)),
+        "daily_revenue": marts.daily_revenue(silver["silver_orders"]),
+        "category_performance": marts.categories_by_day(daily, products),
+        "top_products": marts.ranked_products(daily, products),
+        "inventory_health": marts.inventory_health(silver["silver_inventory"], marts.velocity(daily, as_of)),
     }
 
 
 def build_gold(spark: SparkSession, silver: dict[str, DataFrame], lake: str, as_of: date):
     """Rebuild the four gold marts whole from silver and return them as read back."""
     run_at = _now()
-    return {name: sinks.write_table(df, lake, "gold", name, run_at) for name, df in gold_marts(silver, as_of).items()}
+    sales = marts.daily_product_sales(silver["silver_order_items"], silver["silver_orders"])
+    daily = sinks.write_table(sales, lake, "gold", "daily_product_sales", run_at)
+    return {name: sinks.write_table(df, lake, "gold", name, run_at) for name, df in gold_marts(silver, daily, as_of).items()}
 
 
-def _check(spark, lake, name, tables, rules, run_id, failed_as="fail") -> tuple[Step, int]:
-    results = suites.run_suite(tables, rules, failed_as).cache()
+def _check(spark, lake, name, tables, rules, run_id, failed_as="fail", tolerated=()) -> tuple[Step, int]:
+    """The step's outcome, and the number of checks that failed and aren't tolerated."""
+    results = suites.run_suite(tables, rules, failed_as, tolerated).cache()
     _log_quality(spark, lake, results, run_id)
-    failed = results.filter(F.col("result") != "pass").count()
+    failed, blocking = results.agg(F.count_if(F.col("result") != "pass"), F.count_if(F.col("result") == "fail")).first()
     results.unpersist()
-    status = "success" if failed == 0 else ("warn" if failed_as == "warn" else "failed")
-    return Step(name, status, failed, f"{failed} of {len(rules)} checks did not pass"), failed
+    status = "success" if failed == 0 else "failed" if blocking else "warn"
+    return Step(name, status, failed, f"{failed} of {len(rules)} checks did not pass"), blocking
 
 
 def gold_and_checks(
@@ -246,9 +284,9 @@ def gold_and_checks(
 
 
 def silver_and_gold(
-    spark: SparkSession, root: str, lake: str, as_of: date, run_id: str, block_gold: bool
+    spark: SparkSession, root: str, lake: str, as_of: date, run_id: str, tolerated: Collection[str]
 ) -> list[Step]:
-    """Check the sources, build and check silver, then gold."""
+    """Check the sources, update and check silver, then build gold."""
     steps = []
     source_tables = {name: Lake(spark, root).raw.read(name) for name in
                      ("shop_orders", "shop_order_items", "shop_customers", "shop_products", "stock_counts")}
@@ -257,13 +295,13 @@ def silver_and_gold(
         sources = pool.submit(
             _check, spark, lake, "check_sources", source_tables, suites.SOURCE_SUITE, run_id, "warn"
         )
-        built = pool.submit(build_silver, spark, root, lake)
+        built = pool.submit(update_silver, spark, lake)
         steps.append(sources.result()[0])
         silver = built.result()
     steps.append(Step("build_silver", "success", None, ", ".join(sorted(silver))))
-    silver_step, silver_failed = _check(spark, lake, "check_silver", silver, suites.SILVER_SUITE, run_id)
+    silver_step, blocking = _check(spark, lake, "check_silver", silver, suites.SILVER_SUITE, run_id, tolerated=tolerated)
     steps.append(silver_step)
-    if silver_failed and block_gold:
+    if blocking:
         steps.append(Step("build_gold", "skipped", None, "silver checks failed; gold left as it was"))
     else:
         steps.extend(gold_and_checks(spark, silver, lake, as_of, run_id))
@@ -276,18 +314,20 @@ def daily_refresh(
     lake: str | None = None,
     run_date: date = LAST_COUNT_FILE,
     as_of: datetime = AS_OF_TS,
-    block_gold_on_silver_failure: bool = True,
+    tolerated: Collection[str] = suites.TOLERATED,
 ) -> DataFrame:
     """Run the whole refresh into ``lake`` (a fresh folder under the shared work
-    folder by default) and return one row per step."""
+    folder by default) and return one row per step.
+
+    Failed silver checks named in ``tolerated`` warn; others keep gold as it was."""
     session.prepare(spark)
     lake = lake or session.run_dir(spark, "refresh")
     run_id = str(uuid.uuid4())
     # the four ingests are independent: submit their Spark jobs side by side
     with ThreadPoolExecutor(max_workers=4) as pool:
         ingests = [
-            pool.submit(ingest_orders, spark, root, lake, run_date, as_timestamp(as_of)),
-            pool.submit(ingest_inventory, spark, root, lake, run_date),
+            pool.submit(ingest_order_rows, spark, root, lake, run_date, as_timestamp(as_of)),
+            pool.submit(ingest_counts, spark, root, lake, run_date),
             pool.submit(ingest_products, spark, root, lake, run_date),
             pool.submit(ingest_events, spark, root, lake, run_date),
         ]
@@ -296,7 +336,7 @@ def daily_refresh(
     if failed:
         steps.append(Step("build_silver", "skipped", None, f"{', '.join(failed)} failed; silver and gold left as they were"))
     else:
-        steps += silver_and_gold(spark, root, lake, as_timestamp(as_of).date(), run_id, block_gold_on_silver_failure)
+        steps += silver_and_gold(spark, root, lake, as_timestamp(as_of).date(), run_id, tolerated)
     rows = [(s.step, s.status, s.rows, s.detail) for s in steps]
     rows.append(("lake", "info", None, lake))
     outcome = spark.createDataFrame(rows, STEP_SCHEMA)
@@ -309,18 +349,25 @@ def daily_refresh(
 
 
 def gold_refresh(
-    spark: SparkSession, root: str, lake: str | None = None, as_of: date = AS_OF_DATE
+    spark: SparkSession,
+    root: str,
+    lake: str | None = None,
+    as_of: date = AS_OF_DATE,
+    tolerated: Collection[str] = suites.TOLERATED,
 ) -> DataFrame:
-    """Rebuild and check silver, rebuild the four gold marts, run the gold checks and
-    the daily revenue expectations, and return the logged check results.
+    """Bring silver up to date and check it, rebuild the four gold marts, run the gold
+    checks and the daily revenue expectations, and return the logged check results.
 
-    Failed silver checks are logged and don't keep gold from being built."""
+    Failed silver checks that aren't ``tolerated`` leave gold as it was."""
     session.prepare(spark)
     lake = lake or session.run_dir(spark, "gold")
     run_id = str(uuid.uuid4())
-    silver = build_silver(spark, root, lake)
-    _check(spark, lake, "check_silver", silver, suites.SILVER_SUITE, run_id)
-    gold_and_checks(spark, silver, lake, as_of, run_id)
+    for table in arrivals.TABLES:
+        arrivals.land(spark, root, lake, table)
+    silver = update_silver(spark, lake)
+    _, blocking = _check(spark, lake, "check_silver", silver, suites.SILVER_SUITE, run_id, tolerated=tolerated)
+    if not blocking:
+        gold_and_checks(spark, silver, lake, as_of, run_id)
     logged = sinks.read_log(spark, lake, "check_results", sinks.CHECK_RESULT_COLUMNS)
     return logged.filter(F.col("run_id") == run_id).drop("result_id", "checked_at")
 
@@ -344,7 +391,8 @@ def quality_suite_run(
         "silver_inventory": source.inventory,
     }
     silver = {name: session.materialize(df) for name, df in silver.items()}
-    gold = {name: session.materialize(df) for name, df in gold_marts(silver, as_of).items()}
+    daily = session.materialize(marts.daily_product_sales(silver["silver_order_items"], silver["silver_orders"]))
+    gold = {name: session.materialize(df) for name, df in gold_marts(silver, daily, as_of).items()}
     parts = [
         suites.run_suite(raw, suites.SOURCE_SUITE).withColumn("suite", F.lit("source")),
         suites.run_suite(silver, suites.SILVER_SUITE).withColumn("suite", F.lit("silver")),

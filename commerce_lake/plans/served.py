@@ -20,7 +20,7 @@ from commerce_lake.sources import sinks
 
 def _gold(spark: SparkSession, lake: str, mart: str) -> DataFrame:
     session.prepare(spark)
-    return spark.read.parquet(sinks.table_dir(lake, "gold", mart))
+    return sinks.read_table(spark, lake, "gold", mart)
 
 
 def recent_revenue(spark: SparkSession, lake: str, as_of: date = AS_OF_DATE, days: int = 30) -> DataFrame:

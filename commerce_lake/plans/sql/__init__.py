@@ -7,6 +7,7 @@ compares the results row for row.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
@@ -19,4 +20,9 @@ def names() -> list[str]:
 
 
 def load(name: str) -> str:
-    return resources.files(__name__).joinpath(f"{name}.sql").read_text()
+    """The SQL of a query. It may read the results of others by their names."""
+    text = resources.files(__name__).joinpath(f"{name}.sql").read_text()
+    others = [x for x in names() if x != name and re.search(rf"\b(FROM|JOIN) {x}\b", text)]
+    if not others:
+        return text
+    return "WITH " + ",\n".join(f"{x} AS (\n{load(x)}\n)" for x in others) + f"\nSELECT * FROM (\n{text}\n)"

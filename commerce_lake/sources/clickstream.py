@@ -9,6 +9,8 @@ Blank values are skipped, values that are not a JSON object are rejected as
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,8 +48,8 @@ def decode_records(records: DataFrame) -> DataFrame:
     """Attach the decoded event and a reject reason to every record.
 
     Adds ``is_blank``, ``reason`` (null for accepted events), the event fields,
-    ``event_ts`` (UTC) and a typed ``properties`` struct. The value is parsed
-    once per record; every field is then read from the parsed Variant.
+    ``event_ts`` (UTC), a typed ``properties`` struct and ``text_order_id``, its
+    order_id if that is text. Every field is read from the parsed Variant.
     """
     value = F.col("record_value")
     trimmed = F.btrim(value, F.lit(" \t\n\r"))
@@ -64,6 +66,8 @@ def decode_records(records: DataFrame) -> DataFrame:
     is_object = doc.isNotNull() & F.coalesce(F.col("_braced"), F.lit(False))
     event_ts = F.when(ts_text.rlike(ISO_TIMESTAMP), ts_text.try_cast("timestamp"))
     props = F.struct(*[_get(props_v, f"$.{name}", typ).alias(name) for name, typ in PROPERTY_FIELDS])
+    order = _get(props_v, "$.order_id", "variant")
+    text_order = F.when(F.schema_of_variant(order) == "STRING", _get(order, "$"))
     is_blank = F.coalesce(value.rlike(BLANK), F.lit(True))
     reason = (
         F.when(is_blank, F.lit(None))
@@ -77,6 +81,7 @@ def decode_records(records: DataFrame) -> DataFrame:
         *[_get(doc, f"$.{name}").alias(name) for name in EVENT_FIELDS],
         event_ts.alias("event_ts"),
         props.alias("properties"),
+        text_order.alias("text_order_id"),
     )
 
 

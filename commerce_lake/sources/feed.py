@@ -9,10 +9,11 @@ each page is one row, so pages spread over all tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from commerce_lake.functions.json import whole_json
+from commerce_lake.operators.quality import union_all
 
 FEED_COLUMNS = (
     "fetch_id", "product_id", "title", "category", "price", "description", "image_url",
@@ -87,20 +88,85 @@ def failed_pages(pages: DataFrame) -> DataFrame:
     )
 
 
+_BASE = ("fetch_id", "endpoint", "fetched_at")
+_RECORDS = {"primary": "$", "fallback": "$.products"}
+
+
+def _records(pages: DataFrame, shape: str) -> DataFrame:
+    """One row per record of the usable pages of one shape, with the record as ``rec``."""
+    some = parse_pages(pages).filter(F.col("shape") == shape)
+    return some.select(*_BASE, F.explode(_get(F.col("_doc"), _RECORDS[shape], "array<variant>")).alias("rec"))
+
+
 def flatten_feed(pages: DataFrame) -> DataFrame:
     """One catalogue row per product record on a usable page (repeats across
     fetches stay), in either feed shape."""
-    parsed = parse_pages(pages)
-    base = ["fetch_id", "endpoint", "fetched_at"]
-    primary = parsed.filter(F.col("shape") == "primary").select(
-        *base, F.explode(_get(F.col("_doc"), "$", "array<variant>")).alias("rec")
-    ).select(*base, *_primary(F.col("rec")))
-    fallback = parsed.filter(F.col("shape") == "fallback").select(
-        *base, F.explode(_get(F.col("_doc"), "$.products", "array<variant>")).alias("rec")
-    ).select(*base, *_fallback(F.col("rec")))
+    primary = _records(pages, "primary").select(*_BASE, *_primary(F.col("rec")))
+    fallback = _records(pages, "fallback").select(*_BASE, *_fallback(F.col("rec")))
     return primary.unionByName(fallback).select(*FEED_COLUMNS)
 
 
+# One decimal number; white space around it is ignored.
+_NUMBER_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)\s*$"
+# What a record of either shape holds where a field is missing altogether.
+_MISSING = {"primary": {}, "fallback": {"title": "", "category": "general", "price": 0.0}}
+_NUMBERS = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
+
+
+def _text(shape: str, field: str) -> Column:
+    """A text field of a record; a missing one has its default, a JSON null is null."""
+    default = F.lit(_MISSING[shape].get(field)).cast("string")
+    return F.when(_get(F.col("rec"), f"$.{field}", "variant").isNull(), default).otherwise(_get(F.col("rec"), f"$.{field}", "string"))
+
+
+def validate_feed(pages: DataFrame) -> DataFrame:
+    """Every feed record converted to the products contract's types, with the checks it fails.
+
+    Each JSON value is converted by its own type: numbers become text where text is wanted,
+    and text that holds one decimal number becomes a price. ``failed_checks`` is in
+    alphabetical order and empty for a valid record; ``price_text`` is the price as given.
+    No failure drops a record.
+    """
+    found = []
+    for shape in _RECORDS:
+        given = _get(F.col("rec"), "$.price", "variant")
+        fields = _records(pages, shape).select(
+            "fetch_id",
+            _text(shape, "id").alias("product_id"),
+            _text(shape, "title").alias("title"),
+            _text(shape, "category").alias("category"),
+            F.coalesce(F.schema_of_variant(given), F.lit("MISSING")).alias("kind"),
+            _get(given, "$", "string").alias("price_text"),
+        )
+        readable = F.col("kind").rlike(_NUMBERS) | ((F.col("kind") == "STRING") & F.col("price_text").rlike(_NUMBER_TEXT))
+        default = F.lit(_MISSING[shape].get("price")).cast("double")
+        price = F.when(F.col("kind") == "MISSING", default).when(readable, F.trim(F.regexp_replace("price_text", r"\s", "")).try_cast("double"))
+        found.append(fields.withColumn("price", price))
+    records = union_all(found)
+    # A page's records came in one row, so these groups are no larger than a page.
+    copies = F.count(F.lit(1)).over(Window.partitionBy("fetch_id", "product_id"))
+    price, kind = F.col("price"), F.col("kind")
+    checks = {
+        "price_min_exclusive": price <= 0,
+        "price_not_null": price.isNull() & kind.isin("VOID", "MISSING"),
+        "price_type": price.isNull() & ~kind.isin("VOID", "MISSING"),
+        "product_id_not_null": F.col("product_id").isNull(),
+        "product_id_unique": F.col("product_id").isNotNull() & (F.col("copies") > 1),
+        "title_not_null": F.col("title").isNull(),
+    }
+    failed = F.array_compact(F.array(*(F.when(fails, F.lit(name)) for name, fails in checks.items())))
+    return records.withColumn("copies", copies).select("fetch_id", "product_id", "title", "category", "price", failed.alias("failed_checks"), "price_text")
+
+
+def feed_failures(records: DataFrame) -> DataFrame:
+    """The failed checks of validated records, one row each, as the quality log takes them."""
+    each = records.select("*", F.explode("failed_checks").alias("failed"))
+    column = F.when(F.col("failed").startswith("price"), "price").when(F.col("failed").startswith("title"), "title").otherwise("product_id")
+    case = F.when(column == "price", F.col("price_text")).otherwise(F.col("product_id"))
+    name = F.expr("substring(failed, length(column_name) + 2)")
+    return each.select(column.alias("column_name"), "failed", case.alias("failure_case"), "product_id").select("column_name", name.alias("check_name"), "failure_case", "product_id")
+
+
 def conform_products(feed: DataFrame) -> DataFrame:
     """Fit flattened feed rows to the product table's shape and length limits."""
     return feed.select(

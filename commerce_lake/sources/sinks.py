@@ -4,13 +4,13 @@ Layout under a lake root::
 
     bronze/<source>/year=YYYY/month=MM/day=DD                 snapshots by run date
     bronze/<source>/batch_id=...                              increments by batch
-    silver/<table>, gold/<table>                              rebuilt whole each run
+    silver/<table>/v=<number>, gold/<table>/v=<number>        whole tables by version
     ops/run_events, ops/mark_updates, ops/check_results,
     ops/refresh_steps                                          append-only logs
 
-Bronze replaces only the partitions a write touches (dynamic partition
-overwrite), so re-running a day's snapshot, or an increment with the same
-batch id, rewrites the same files and duplicates nothing.
+A bronze write replaces its day's snapshot or its batch whole, also when it has no
+rows, so running one again duplicates nothing and leaves nothing old. A silver or
+gold table is written as a new version, which readers take once it is complete.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commerce_lake.functions.exprs import ts_lit
+from commerce_lake.sources.versions import finished_versions, next_version
 
 RUN_EVENT_COLUMNS = (
     "run_id string, source_name string, dag_id string, run_date date, started_at timestamp, "
@@ -33,7 +34,7 @@ MARK_COLUMNS = (
 )
 CHECK_RESULT_COLUMNS = (
     "result_id string, run_id string, check_name string, table_name string, column_name string, "
-    "result string, failing_rows int, total_rows int, details string, checked_at timestamp"
+    "result string, failing_rows bigint, total_rows bigint, details string, checked_at timestamp"
 )
 
 
@@ -50,7 +51,7 @@ def write_bronze(
     batch_id: str | None = None,
 ) -> None:
     """Land rows with ingest stamps (_ingested_at, _source, _run_date), under the
-    run date or, where it has an id, under the batch. Only that partition is
+    run date or, where it has an id, under the batch. Only that day or batch is
     replaced, so a batch tried again on a later day is still there once."""
     parts = {
         "year": f"{run_date.year:04d}",
@@ -62,18 +63,13 @@ def write_bronze(
         ts_lit(ingested_at).alias("_ingested_at"),
         F.lit(source).alias("_source"),
         F.lit(run_date.isoformat()).alias("_run_date"),
-        *[F.lit(v).alias(k) for k, v in parts.items()],
-    )
-    keys = list(parts)
-    if batch_id is not None:
-        stamped = stamped.withColumn("batch_id", F.lit(batch_id))
-        keys = ["batch_id"]
-    (
-        stamped.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*keys)
-        .parquet(table_dir(lake, "bronze", source))
     )
+    if batch_id is None:
+        folder = [f"{k}={v}" for k, v in parts.items()]
+    else:
+        stamped = stamped.withColumns({k: F.lit(v) for k, v in parts.items()})
+        folder = [f"batch_id={batch_id}"]
+    stamped.write.mode("overwrite").parquet(table_dir(lake, "bronze", source, *folder))
 
 
 def read_bronze(spark: SparkSession, lake: str, source: str, schema: str) -> DataFrame:
@@ -89,21 +85,30 @@ def write_table(
     layer: str,
     name: str,
     run_at: datetime | None = None,
-    partition_by: str | None = None,
+    version: int | None = None,
 ) -> DataFrame:
     """Replace a silver or gold table whole and return it as read back, with
-    the same columns and types (a partition column stays in its place).
+    the same columns and types.
 
-    ``run_at`` stamps every stored row with the run that built it
-    (``_run_at``); the returned frame leaves the stamp out.
+    The rows become a new version of the table, by default the next one. Until
+    it is complete, ``read_table`` gives the version before it. ``run_at``
+    stamps every stored row with the run that built it (``_run_at``); the
+    returned frame leaves the stamp out.
     """
-    path = table_dir(lake, layer, name)
+    spark, folder = df.sparkSession, table_dir(lake, layer, name)
     stored = df if run_at is None else df.withColumn("_run_at", ts_lit(run_at))
-    writer = stored.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.schema(stored.schema).parquet(path).select(*df.columns)
+    path = f"{folder}/v={next_version(spark, folder) if version is None else version}"
+    stored.write.mode("overwrite").parquet(path)
+    return spark.read.schema(stored.schema).parquet(path).select(*df.columns)
+
+
+def read_table(spark: SparkSession, lake: str, layer: str, name: str) -> DataFrame:
+    """The newest complete version of a silver or gold table, without its stamp."""
+    folder = table_dir(lake, layer, name)
+    finished = finished_versions(spark, folder)
+    if not finished:
+        raise FileNotFoundError(f"no complete version of {layer} table {name} in {lake}")
+    return spark.read.parquet(f"{folder}/v={finished[-1]}").drop("_run_at")
 
 
 def append_log(df: DataFrame, lake: str, name: str) -> None:

@@ -8,6 +8,7 @@ PLAN_MODULES = (
     "commerce_lake.plans.monitoring",
     "commerce_lake.plans.ingest",
     "commerce_lake.plans.changes",
+    "commerce_lake.plans.analysis",
     "commerce_lake.plans.refresh",
 )
 

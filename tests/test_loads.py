@@ -39,7 +39,7 @@ def test_insert_missing_is_idempotent(spark, odd_root):
 
 def test_daily_refresh_blocks_gold_when_silver_checks_fail(spark, odd_root, scratch_dir):
     lake = os.path.join(scratch_dir, "lake")
-    steps = {r.step: r for r in refresh.daily_refresh(spark, odd_root, lake).collect()}
+    steps = {r.step: r for r in refresh.daily_refresh(spark, odd_root, lake, tolerated=()).collect()}
     assert steps["ingest_orders"].status == "success"
     assert steps["check_silver"].status == "failed"
     assert steps["build_gold"].status == "skipped"
@@ -148,7 +148,7 @@ def test_reports_served_from_the_lake_equal_reports_from_raw(spark, sf_small, sc
     from commerce_lake.plans import dashboard, served
 
     lake = os.path.join(scratch_dir, "lake")
-    refresh.daily_refresh(spark, sf_small, lake, block_gold_on_silver_failure=False)
+    refresh.daily_refresh(spark, sf_small, lake)
     for name in ("recent_revenue", "revenue_summary", "recent_categories", "category_totals",
                  "top_n_products", "share_of_leader", "inventory_by_status", "inventory_alerts",
                  "dashboard_kpis", "revenue_trend"):
