@@ -1,11 +1,13 @@
-"""Products in baskets, against their list prices, and against the clickstream."""
+"""Products in baskets, against their list prices and the clickstream, and their demand."""
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commerce_lake.functions.exprs import exact_ratio
+from commerce_lake.functions.exprs import date_lit, exact_ratio
 from commerce_lake.operators.marts import MONEY, product_sales, sold_lines
 from commerce_lake.session import materialize
 
@@ -23,10 +25,12 @@ def bought_together(items: DataFrame, orders: DataFrame, block: int = BLOCK) ->
     sizes = baskets.groupBy("order_id").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
     blocks = F.ceil(F.col("size") / block).cast("int")
     dealt = baskets.join(sizes, "order_id").select("order_id", "product_id", blocks.alias("blocks"), F.pmod(F.xxhash64("product_id"), blocks).cast("int").alias("own"))
-    others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    left = dealt.select("order_id", F.col("product_id").alias("product_a"), F.col("own").alias("a"), others).withColumnRenamed("other", "b")
-    right = dealt.select("order_id", F.col("product_id").alias("product_b"), F.col("own").alias("b"), others).withColumnRenamed("other", "a")
-    pairs = left.join(right, ["order_id", "a", "b"]).filter("product_a < product_b")
+    own, last = F.col("own"), F.col("blocks") - 1
+    # Blocks are paired in one order only, so each pair of products is made once.
+    left = dealt.select("order_id", F.col("product_id").alias("p"), own.alias("first"), F.explode(F.sequence(own, last)).alias("second"))
+    right = dealt.select("order_id", F.col("product_id").alias("q"), F.explode(F.sequence(F.lit(0), own)).alias("first"), own.alias("second"))
+    pairs = left.join(right, ["order_id", "first", "second"]).filter("first < second and p <> q or p < q")
+    pairs = pairs.select(F.least("p", "q").alias("product_a"), F.greatest("p", "q").alias("product_b"))
     together = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
     counts = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
     for side in ("a", "b"):
@@ -84,3 +88,31 @@ def product_conversion(events: DataFrame, daily_sales: DataFrame) -> DataFrame:
     columns = ("view_sessions", "cart_sessions", "abandoned_sessions", "order_count", "units_sold")
     found = clicks.join(sold, "product_id", "full").select("product_id", *(F.coalesce(x, F.lit(0)).cast("bigint").alias(x) for x in columns))
     return found.withColumn("cart_pct", exact_ratio("cart_sessions", "view_sessions", 0, 0, 2, factor=100))
+
+
+#: Days that a product's level is taken from; the demand of all products is compared with as
+#: many days before.
+LEVEL_DAYS = 28
+#: Units that damp the growth of small shops, whose figures are mostly chance.
+DAMPING = 500
+
+
+def demand_forecast(daily_sales: DataFrame, start: date, days: int) -> DataFrame:
+    """Units that each product is expected to sell on each of ``days`` dates from ``start``.
+
+    A product's mean daily units over the last four weeks, moved on by half of the growth
+    of all products over the four weeks before. Only sales before ``start`` are used; every
+    product sold by then is there.
+    """
+    day = lambda back: date_lit(start - timedelta(days=back))
+    past = daily_sales.filter((F.col("date") < day(0)) & F.col("product_id").isNotNull())
+    units = lambda since, until: F.coalesce(F.sum(F.when((F.col("date") >= day(since)) & (F.col("date") < day(until)), F.col("units"))), F.lit(0))
+    levels = materialize(past.groupBy("product_id").agg(units(LEVEL_DAYS, 0).alias("last"), units(2 * LEVEL_DAYS, LEVEL_DAYS).alias("before")))
+    last, before = levels.agg(F.coalesce(F.sum("last"), F.lit(0)), F.coalesce(F.sum("before"), F.lit(0))).first()
+    growth = min(1.5, max(0.8, (last + DAMPING) / (before + DAMPING)))
+    # The level stands for the middle of its days, which lies further back for each date.
+    factors = [growth ** (((LEVEL_DAYS + 1) / 2 + ahead) / LEVEL_DAYS / 2) for ahead in range(days)]
+    dates = F.explode(F.array(*(F.struct(day(-ahead).alias("date"), F.lit(x).alias("factor")) for ahead, x in enumerate(factors))))
+    return levels.select("product_id", "last", dates.alias("d")).select(
+        "product_id", "d.date", (F.col("last") / LEVEL_DAYS * F.col("d.factor")).alias("units_forecast")
+    )

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
+from commerce_lake.defaults import AS_OF_DATE
 from commerce_lake.operators import customers, funnel, marts, order_history, products
 from commerce_lake.plans.lake import Lake
 from commerce_lake.sources import changes, clickstream
@@ -48,6 +51,13 @@ def price_realisation(spark: SparkSession, root: str) -> DataFrame:
     return products.price_realisation(lake.items, lake.orders, lake.raw.shop_products)
 
 
+def demand_forecast(
+    spark: SparkSession, root: str, start: date = AS_OF_DATE - timedelta(days=16), days: int = 14
+) -> DataFrame:
+    lake = Lake(spark, root)
+    return products.demand_forecast(marts.daily_product_sales(lake.items, lake.orders), start, days)
+
+
 def product_conversion(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
     events = clickstream.accepted_events(lake.raw.click_records, ["session_id", "event_type", "product_id"])
