@@ -24,17 +24,22 @@ def bought_together(items: DataFrame, orders: DataFrame, block: int = BLOCK) ->
     baskets = materialize(sold_lines(items, orders).filter(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct())
     sizes = baskets.groupBy("order_id").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
     blocks = F.ceil(F.col("size") / block).cast("int")
-    dealt = baskets.join(sizes, "order_id").select("order_id", "product_id", blocks.alias("blocks"), F.pmod(F.xxhash64("product_id"), blocks).cast("int").alias("own"))
+    counts = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    # A product's count travels with it, so the many pairs need no further join.
+    dealt = baskets.join(counts, "product_id").join(sizes, "order_id").select("order_id", F.struct("product_id", "n").alias("product"), blocks.alias("blocks"), F.pmod(F.xxhash64("product_id"), blocks).cast("int").alias("own"))
     own, last = F.col("own"), F.col("blocks") - 1
     # Blocks are paired in one order only, so each pair of products is made once.
-    left = dealt.select("order_id", F.col("product_id").alias("p"), own.alias("first"), F.explode(F.sequence(own, last)).alias("second"))
-    right = dealt.select("order_id", F.col("product_id").alias("q"), F.explode(F.sequence(F.lit(0), own)).alias("first"), own.alias("second"))
-    pairs = left.join(right, ["order_id", "first", "second"]).filter("first < second and p <> q or p < q")
-    pairs = pairs.select(F.least("p", "q").alias("product_a"), F.greatest("p", "q").alias("product_b"))
-    together = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
-    counts = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    for side in ("a", "b"):
-        together = together.join(counts.select(F.col("product_id").alias(f"product_{side}"), F.col("n").alias(f"orders_{side}")), f"product_{side}")
+    left = dealt.select("order_id", F.col("product").alias("p"), own.alias("first"), F.explode(F.sequence(own, last)).alias("second"))
+    right = dealt.select("order_id", F.col("product").alias("q"), F.explode(F.sequence(F.lit(0), own)).alias("first"), own.alias("second"))
+    # Few rows give many pairs, so partitions mustn't be put together by their size.
+    keys = ["order_id", "first", "second"]
+    parts = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = left.repartition(parts, *keys).join(right.repartition(parts, *keys), keys).filter("first < second and p <> q or p < q")
+    pairs = pairs.select(F.least("p", "q").alias("a"), F.greatest("p", "q").alias("b"))
+    together = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("orders_together")).select(
+        F.col("a.product_id").alias("product_a"), F.col("b.product_id").alias("product_b"), "orders_together",
+        F.col("a.n").alias("orders_a"), F.col("b.n").alias("orders_b"),
+    )
     total = baskets.agg(F.count_distinct("order_id").alias("total")).first()[0]
     chance = F.col("orders_a").cast("double") * F.col("orders_b")
     return together.select(
