@@ -4,10 +4,12 @@ A paragraph can be a whole text without line ends, so notices are looked for in
 of one and of two notices' lengths, wherever these share enough words, in order, with a
 notice. A logistic regression over hashed words and word pairs names a window's licence
 family, or none. It is trained on passages of the notices below, cut and thinned at
-random, against passages of the documents at hand. The score a window needs is set on
-passages kept from training, so that at most one ordinary passage in a thousand passes.
-A prediction counts only if the window shares enough words with a notice of that very
-family. Of windows that overlap, the best one counts.
+random, against passages of the documents at hand and notices of other licences, which
+have no family here. The score a window needs is set on passages kept from training, so
+that at most one ordinary passage in a thousand passes. A prediction counts only if the
+window shares enough words with a notice of that very family, and a word pair that no
+other licence's notices have, such as its name. Of windows that overlap, the best one
+counts.
 
 Null and empty texts have no paragraphs. Repeated rows get equal results. A document
 with several notices lists all their families, also if they stand in one paragraph.
@@ -39,6 +41,21 @@ NOTICES = {
     "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "Licensed under the Mozilla Public License, version 2.0."],
     "public-domain": ["This is free and unencumbered software released into the public domain.", "This work is dedicated to the public domain under CC0 1.0.", "This work is in the public domain."],
 }
+#: Names that notices call the families by, and licences of no family here.
+NAMES = {
+    "agpl": ["AGPL-3.0-only", "AGPL-3.0-or-later", "GNU AGPL"],
+    "apache": ["Apache-2.0", "Apache 2.0 license", "Apache License 2.0"],
+    "bsd": ["BSD-2-Clause", "BSD-3-Clause", "BSD license"],
+    "cc-by": ["CC-BY-4.0", "CC-BY-SA-4.0"],
+    "cc-by-nc": ["CC-BY-NC-4.0", "CC-BY-NC-SA-4.0"],
+    "gpl": ["GPL-2.0-only", "GPL-3.0-or-later", "GPL-2.0", "GNU GPL"],
+    "lgpl": ["LGPL-2.1-only", "LGPL-3.0-or-later", "GNU LGPL"],
+    "mit": ["MIT", "MIT license"],
+    "mpl": ["MPL-2.0", "Mozilla Public License 2.0"],
+    "public-domain": ["CC0-1.0", "Unlicense"],
+}
+OTHERS = ["Artistic-2.0", "BSL-1.0", "Boost Software License 1.0", "CDDL-1.0", "EPL-2.0", "Eclipse Public License, version 2.0", "EUPL-1.2", "European Union Public Licence", "ISC license", "OFL-1.1", "SIL Open Font License", "WTFPL", "Zlib license"]
+PHRASES = ["SPDX-License-Identifier: {}", "Licensed under {}.", "This file is licensed under the {}.", "Released under the {}."]
 FAMILIES = list(NOTICES)
 #: Documents whose paragraphs stand for text without a notice, and paragraphs used; as
 #: many passages of these are learned from.
@@ -50,7 +67,12 @@ CONFIRMED_FROM = 0.6
 _WINDOWS = 20_000
 _SLOTS = 1 << 15
 _PARAGRAPHS = separators((0x0A, 0x0A))
-_COPIES, _STEPS, _RATE, _THIN = 60, 250, 4.0, 2e-4
+_COPIES, _STEPS, _RATE, _THIN = 20, 250, 4.0, 2e-4
+
+
+def notices() -> list[list[str]]:
+    """All notices of each family, with its names in the usual phrases."""
+    return [texts + [phrase.format(name) for name in NAMES.get(family, []) for phrase in PHRASES] for family, texts in NOTICES.items()]
 
 
 @dataclass
@@ -61,6 +83,7 @@ class LicenceModel:
     used: np.ndarray  # slots with any weight
     pairs: list[list[np.ndarray]]  # word pairs of each notice
     lengths: list[int]  # words of each notice, all families in a row
+    telling: list[np.ndarray]  # word pairs that only the family's notices have
 
     def __post_init__(self) -> None:
         notices = [x for family in self.pairs for x in family]
@@ -100,18 +123,22 @@ def _confirmed(own: np.ndarray, notices: list[np.ndarray]) -> float:
 def train(ordinary: list[str], seed: int = 3) -> LicenceModel:
     """Fit the classifier with passages of ``ordinary`` paragraphs as the class without a licence."""
     random = np.random.default_rng(seed)
-    pairs = [[_pairs(x) for x in hashes_of(notices, ALPHANUMERIC)] for notices in NOTICES.values()]
-    lengths = [len(x) for notices in NOTICES.values() for x in hashes_of(notices, ALPHANUMERIC)]
-    rows, labels = [], []
-    for label, notices in enumerate(NOTICES.values()):
-        for hashed in hashes_of(notices, ALPHANUMERIC):
+    known = [hashes_of(texts, ALPHANUMERIC) for texts in notices()]
+    others = hashes_of([phrase.format(name) for name in OTHERS for phrase in PHRASES], ALPHANUMERIC)
+    pairs = [[_pairs(x) for x in family] for family in known]
+    lengths = [len(x) for family in known for x in family]
+    used = [np.unique(np.concatenate([_pairs(x) for x in family])) for family in [*known, others]]
+    telling = [np.setdiff1d(used[k], np.concatenate(used[:k] + used[k + 1 :])) for k in range(len(known))]
+    every, rows, labels = np.concatenate(used[:-1]), [], []
+    for label, family in enumerate([*known, others]):
+        for hashed in family:
             for copy in range(_COPIES):
                 length = len(hashed) if copy % 2 else int(random.integers(min(3, len(hashed)), len(hashed) + 1))
                 first = int(random.integers(0, len(hashed) - length + 1))
                 passage = hashed[first : first + length]
                 rows.append(passage if length < 6 else passage[random.random(length) > 0.1])
                 labels.append(label)
-    passages, turns = [], []
+    licences, passages, turns = len(rows), [], []
     for hashed in hashes_of(ordinary, ALPHANUMERIC):
         ends = np.cumsum(random.integers(min(lengths), 2 * max(lengths), len(hashed) // min(lengths) + 1))
         parts = np.split(hashed, ends[ends < len(hashed)])
@@ -121,14 +148,14 @@ def train(ordinary: list[str], seed: int = 3) -> LicenceModel:
     for k in np.argsort(np.concatenate([*turns, np.empty(0, np.int64)]), kind="stable")[:ORDINARY_PARAGRAPHS]:
         hashed = passages[k]
         own = _pairs(hashed)
-        if len(hashed) and max(_confirmed(own, x) for x in pairs) < CONFIRMED_FROM / 2:
+        if len(hashed) and (not np.isin(own, every).any() or max(_confirmed(own, x) for x in pairs) < CONFIRMED_FROM / 2):
             rows.append(hashed)
             labels.append(len(FAMILIES))
     labels, kept = np.array(labels), random.random(len(labels)) < 0.25
     owner = np.repeat(np.arange(len(rows)), [len(x) for x in rows])
     slots, owner, _ = _terms(np.concatenate(rows), owner)
     classes = len(FAMILIES) + 1
-    model = LicenceModel(np.zeros((_SLOTS, classes)), np.zeros(classes), 0.5, np.ones(_SLOTS, bool), pairs, lengths)
+    model = LicenceModel(np.zeros((_SLOTS, classes)), np.zeros(classes), 0.5, np.ones(_SLOTS, bool), pairs, lengths, telling)
     seen, inverse = np.unique(slots, return_inverse=True)
     scale = 1 / np.sqrt(np.bincount(owner, minlength=len(rows)))
     fitted = ~kept
@@ -143,7 +170,7 @@ def train(ordinary: list[str], seed: int = 3) -> LicenceModel:
         model.bias += _RATE * miss.sum(0)
     model.used = (model.weights != 0).any(1)
     chances = _chances(slots, owner, len(rows), model)[:, :-1].max(1)
-    plain = chances[kept & (labels == len(FAMILIES))]
+    plain = chances[licences:][kept[licences:]]
     if len(plain):
         model.least = float(max(0.5, np.quantile(plain, 1 - PASSED_ORDINARY)))
     return model
@@ -209,8 +236,9 @@ def _found(data: np.ndarray, offsets: np.ndarray, model: LicenceModel) -> tuple[
         low, high = starts[k], starts[k] + lengths[k]
         if taken[low:high].any():
             continue
-        match = _confirmed(_pairs(hashed[low:high]), model.pairs[family[k]])
-        if match >= CONFIRMED_FROM:
+        own = _pairs(hashed[low:high])
+        match = _confirmed(own, model.pairs[family[k]])
+        if match >= CONFIRMED_FROM and np.isin(own, model.telling[family[k]]).any():
             taken[low:high] = True
             place = int(owner[low])
             out.setdefault((place, int(family[k])), (int(texts[place]), int(place - first[texts[place]]), FAMILIES[family[k]], float(score[k]), match))

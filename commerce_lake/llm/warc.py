@@ -21,6 +21,7 @@ import gzip
 import hashlib
 import re
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ from pyspark.sql import functions as F
 REVISIT_BYTES = 100
 #: Records in one file at most; a reader takes a file at a time.
 FILE_RECORDS = 2_000
+#: The standard's name for revisits of an equal payload.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 _CANDIDATE = re.compile(rb"WARC/1\.0\r\n((?:[\w-]+: ?[^\r\n]*\r\n)+)\r\n")
 #: More digits than the length of any file has.
 _LENGTH_DIGITS = 18
@@ -44,8 +47,12 @@ def _line(name: str, value: Column | str) -> Column:
     return F.coalesce(F.concat(F.lit(f"{name}: "), value.cast("string"), F.lit("\r\n")), F.lit(""))
 
 
-def write(pages: DataFrame, path: str) -> None:
-    """Write a record per page (page_id, url, html) to files in ``path``."""
+def write(pages: DataFrame, path: str, date: datetime | None = None) -> None:
+    """Write a record per page (page_id, url, html) to files in ``path``.
+
+    ``date`` is when the pages were fetched, by default now.
+    """
+    written = (date or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     text = F.coalesce("html", F.lit(""))
     rows = pages.select(F.col("page_id").cast("long"), F.regexp_replace("url", r"[\r\n]", " ").alias("url"), text.alias("html"), F.sha2(text, 256).alias("digest"), F.octet_length(text).alias("size"))
     firsts = rows.filter(F.col("size") >= REVISIT_BYTES).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("copies"))
@@ -57,6 +64,8 @@ def write(pages: DataFrame, path: str) -> None:
         F.lit("WARC/1.0\r\n"),
         _line("WARC-Type", F.when(stored, "response").otherwise("revisit")),
         _line("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.col("page_id"), F.lit(">"))),
+        _line("WARC-Date", written),
+        _line("WARC-Profile", F.when(~stored, SAME_PAYLOAD)),
         _line("WARC-Target-URI", F.col("url")),
         _line("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("digest"))),
         _line("WARC-Payload-Length", F.col("size")),

@@ -127,7 +127,7 @@ def test_licences_are_found_and_named(spark):
 
 
 def test_licences_inside_long_lines(spark):
-    notices = [(family, notice) for family, texts in licences.NOTICES.items() for notice in texts]
+    notices = [(family, notice) for family, texts in zip(licences.FAMILIES, licences.notices()) for notice in texts]
     rows, expected = [], []
     for k, (family, notice) in enumerate(notices):
         for before, after in ((0, 300), (150, 150), (300, 0), (20, 20)):
@@ -139,6 +139,27 @@ def test_licences_inside_long_lines(spark):
     assert [(rows[k][1], found[k]) for k in found if found[k] != expected[k]] == []
 
 
+def test_other_notices_get_the_right_family_or_none(spark):
+    """None of these is among the notices that the classifier learns from."""
+    other = {
+        "Distributed under the terms of the MIT license.": "mit", "The source code is licensed under the Apache License 2.0, see LICENSE.": "apache",
+        "Code released under the BSD-3-Clause license by its authors.": "bsd", "This package is licensed under the GNU General Public License, version 2 or later.": "gpl",
+        "Licensed under the GNU Lesser General Public License, version 2.1.": "lgpl", "Text licensed under CC BY-NC-SA 3.0.": "cc-by-nc", "Sources are licensed under MPL-2.0 terms.": "mpl",
+        "SPDX-License-Identifier: PSF-2.0": None, "Licensed under the Microsoft Public License.": None, "Released under the Ruby License.": None, "Licensed under the PostgreSQL License, version 2.0.": None,
+        "SPDX-License-Identifier: NCSA": None, "This file is licensed under the Academic Free License 3.0.": None,
+    }
+    named = {
+        "SPDX-License-Identifier: BSD-3-Clause": "bsd", "SPDX-License-Identifier: GPL-2.0-only": "gpl", "SPDX-License-Identifier: MPL-2.0": "mpl", "Released under the Unlicense.": "public-domain",
+        "Licensed under the Eclipse Public License, version 2.0.": None, "This file is licensed under the Apache 2.0 license.": "apache", "Licensed under GPL-2.0.": "gpl",
+    }
+    texts = [f"{prose(k, 60)}\n{line}" for k, line in enumerate([*named, *other])]
+    found = {x.doc_id: x.families for x in licences.scan(documents(spark, list(enumerate(texts)))).collect()}
+    assert {line: found[k] for k, line in enumerate(named)} == {line: [family] if family else [] for line, family in named.items()}
+    wrong = {line: found[k] for k, line in enumerate([*named, *other]) if line in other and found[k] not in ([], [other[line]])}
+    assert wrong == {}
+    assert sum(bool(found[len(named) + k]) for k in range(len(other))) >= 5
+
+
 def test_ordinary_lines_come_from_many_texts(spark):
     texts = [f"{prose(k, 9)}\n{prose(k + 500, 9)}" for k in range(100)]
     long = "\n".join(f"line {k}" for k in range(3 * licences.ORDINARY_PARAGRAPHS))

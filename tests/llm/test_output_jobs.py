@@ -92,6 +92,24 @@ def test_pages_that_quote_other_archives(spark):
     assert sorted(map(tuple, found)) == [(k, url, "response", hashlib.sha256(text.encode()).hexdigest()) for k, url, text in rows]
 
 
+def test_archives_have_the_headers_that_the_standard_requires(spark):
+    import gzip
+    from datetime import datetime, timezone
+    from pathlib import Path
+
+    path = run_dir(spark, "warc")
+    pages = spark.createDataFrame([(1, "http://a/", "x" * 200), (2, "http://b/", "x" * 200), (3, None, None)], "page_id long, url string, html string")
+    warc.write(pages.coalesce(1), path, datetime(2026, 1, 2, tzinfo=timezone.utc))
+    content = b"".join(gzip.decompress(x.read_bytes()) for x in Path(path.removeprefix("file:")).glob("*.gz")).decode()
+    heads = [x.split("\r\n\r\n")[0] for x in content.split("WARC/1.0\r\n")[1:]]
+    assert len(heads) == 3
+    for head in heads:
+        names = {x.split(": ")[0] for x in head.split("\r\n")}
+        assert {"WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length"} <= names
+        assert ("WARC-Profile" in names) == ("WARC-Type: revisit" in head)
+        assert "WARC-Date: 2026-01-02T00:00:00Z" in head
+
+
 def test_empty_archive(spark):
     path = run_dir(spark, "warc")
     warc.write(spark.createDataFrame([], "page_id long, url string, html string"), path)
