@@ -16,12 +16,12 @@ between publications too.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from commerce_lake.operators import funnel
 from commerce_lake.sources import clickstream
+from commerce_lake.sources.versions import finished_versions
 from commerce_lake.streaming import state
 
 
@@ -49,11 +49,12 @@ def current_funnel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def published_funnel(spark: SparkSession, root: str) -> DataFrame:
-    """The newest published funnel version (as of the last snapshot)."""
+    """The newest published funnel version (as of the last snapshot; before it, no rows)."""
     _, funnel_root = _paths(root)
-    versions = spark.read.parquet(funnel_root)
-    newest = versions.agg(F.max("batch_id")).first()[0]
-    return versions.filter(F.col("batch_id") == newest).drop("batch_id")
+    finished = finished_versions(spark, funnel_root, "batch_id")
+    if not finished:
+        return funnel.funnel_from_summaries(spark.createDataFrame([], summary_schema()))
+    return spark.read.parquet(state.layer_path(funnel_root, finished[-1]))
 
 
 def _process(root: str, snapshot_every: int):

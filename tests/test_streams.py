@@ -149,3 +149,10 @@ def test_event_files_are_ingested_once(spark, odd_root, scratch_dir):
     assert landed.count() == want.count()
     assert landed.select("event_id").distinct().count() == want.select("event_id").distinct().count()
     assert spark.read.parquet(quarantine).count() == clickstream.rejected_records(records).count()
+
+
+def test_no_funnel_is_published_before_the_first_snapshot(spark, scratch_dir):
+    from commerce_lake.streaming import funnel
+
+    found = funnel.published_funnel(spark, scratch_dir)
+    assert found.count() == 0 and found.columns[:2] == ["date", "sessions"]
