@@ -39,6 +39,8 @@ from commerce_lake.session import materialize
 WORDS, PERCENT = 5, 80
 #: Shingles that one task holds while it looks for links in a cluster.
 PART_SHINGLES = 2_000_000
+#: Shingles that one task counts, about; more input makes more hash ranges.
+RANGE_SHINGLES = 8_000_000
 #: Places of a filter over document ids. Two ids may share one, so what passes is checked again.
 PLACES = 1 << 25
 #: Sets of each part's main group by which the parts of a cluster are connected.
@@ -86,12 +88,11 @@ def _packed(n: int, ranges: int):
                 every, owner, place = every[order], owner[order], place[order]
                 names, made = np.append(nodes, 0), []
                 edges = np.searchsorted(place, np.arange(ranges + 1))
-                for k in range(ranges):
+                for k in np.flatnonzero(np.diff(edges)).tolist():
                     own = slice(edges[k], edges[k + 1])
-                    if edges[k] < edges[k + 1]:
-                        who, counts = np.unique(owner[own], return_counts=True)
-                        hashes = ((every[own] * np.uint64(ranges)) & np.uint64(0xFFFFFFFFFFFFFFFF)) >> np.uint64(32)
-                        made.append((k, names[who].astype(np.int64).tobytes(), counts.astype(np.int32).tobytes(), hashes.astype(np.uint32).tobytes()))
+                    who, counts = np.unique(owner[own], return_counts=True)
+                    hashes = ((every[own] * np.uint64(ranges)) & np.uint64(0xFFFFFFFFFFFFFFFF)) >> np.uint64(32)
+                    made.append((k, names[who].astype(np.int64).tobytes(), counts.astype(np.int32).tobytes(), hashes.astype(np.uint32).tobytes()))
                 if settled.any():
                     some = np.flatnonzero(settled)
                     made.append((int(nodes[0] % ranges), nodes[some].astype(np.int64).tobytes(), settled[some].astype(np.int32).tobytes(), None))
@@ -230,13 +231,14 @@ def _links(sets: DataFrame, percent: int, part_shingles: int) -> DataFrame:
     return materialize(links.unionByName(find(every.unionByName(apart), "cluster", "part", "block")))
 
 
-def groups(docs: DataFrame, n: int = WORDS, percent: int = PERCENT, part_shingles: int = PART_SHINGLES) -> DataFrame:
+def groups(docs: DataFrame, n: int = WORDS, percent: int = PERCENT, part_shingles: int = PART_SHINGLES, range_shingles: int = RANGE_SHINGLES) -> DataFrame:
     """Per document (doc_id, text): doc_id, n_shingles and component_id, the group's smallest id."""
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
     signed = materialize(docs.mapInArrow(_signed(n), f"doc_id {kind}, node long, n_shingles long"))
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    total = signed.agg(F.sum("n_shingles")).first()[0] or 0
+    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // range_shingles))
 
     known = docs.filter("doc_id is not null")
     packed = known.select("text").mapInArrow(_packed(n, ranges), "range int, nodes binary, counts binary, hashes binary")

@@ -37,11 +37,11 @@ def variants(seed, size, copies, edits):
         yield " ".join(own)
 
 
-@pytest.mark.parametrize("part_shingles", [near_duplicates.PART_SHINGLES, 1500])
-def test_groups_equal_all_pairs(spark, part_shingles):
+@pytest.mark.parametrize("part_shingles, range_shingles", [(near_duplicates.PART_SHINGLES, near_duplicates.RANGE_SHINGLES), (1500, 700)])
+def test_groups_equal_all_pairs(spark, part_shingles, range_shingles):
     texts = [*odd_texts(), *variants(5, 150, 60, 2), *variants(6, 200, 40, 4), *(prose(9, 40) + " " + prose(20 + k, 60) for k in range(30))]
     rows = [(100 - k if k % 2 else 100 + k, text) for k, text in enumerate(texts)]
-    found = near_duplicates.groups(documents(spark, rows), part_shingles=part_shingles)
+    found = near_duplicates.groups(documents(spark, rows), part_shingles=part_shingles, range_shingles=range_shingles)
     assert sorted(map(tuple, found.collect())) == expected(rows)
 
 
