@@ -11,6 +11,9 @@ followed by pointer jumping, where every pointer doubles its reach in each turn,
 and only candidates on the chain are records. The other headers are read for records
 alone, as those of quoted text can hold anything.
 
+A reader takes a whole file at a time. So pages are written by classes of size, with
+fewer records in a file the larger they are.
+
 Null content is written as empty. Repeated page ids keep all their rows. An empty
 table gives an empty archive, which reads as no records.
 """
@@ -28,10 +31,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from commerce_lake.session import materialize
+
 #: Shorter pages are always stored.
 REVISIT_BYTES = 100
-#: Records in one file at most; a reader takes a file at a time.
-FILE_RECORDS = 2_000
+#: Records in one file at most, and bytes of their pages, unless one page has more.
+FILE_RECORDS, FILE_BYTES = 2_000, 128 << 20
+#: How many times larger the pages of the next class are.
+CLASS_STEP = 8
 #: The standard's name for revisits of an equal payload.
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 _CANDIDATE = re.compile(rb"WARC/1\.0\r\n((?:[\w-]+: ?[^\r\n]*\r\n)+)\r\n")
@@ -47,16 +54,26 @@ def _line(name: str, value: Column | str) -> Column:
     return F.coalesce(F.concat(F.lit(f"{name}: "), value.cast("string"), F.lit("\r\n")), F.lit(""))
 
 
-def write(pages: DataFrame, path: str, date: datetime | None = None) -> None:
+def _size_class(size: Column, file_bytes: int) -> Column:
+    """0 for pages of which a file can hold as many as it may; each class above has larger ones."""
+    share = F.greatest(F.lit(1.0), size.cast("double") * FILE_RECORDS / file_bytes)
+    return F.ceil(F.log(float(CLASS_STEP), share)).cast("int")
+
+
+def write(pages: DataFrame, path: str, date: datetime | None = None, file_bytes: int = FILE_BYTES) -> None:
     """Write a record per page (page_id, url, html) to files in ``path``.
 
-    ``date`` is when the pages were fetched, by default now.
+    ``date`` is when the pages were fetched, by default now. A file holds at most
+    ``file_bytes`` of pages and addresses, or a single page.
     """
     written = (date or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     text = F.coalesce("html", F.lit(""))
     rows = pages.select(F.col("page_id").cast("long"), F.regexp_replace("url", r"[\r\n]", " ").alias("url"), text.alias("html"), F.sha2(text, 256).alias("digest"), F.octet_length(text).alias("size"))
+    rows = rows.withColumn("class", _size_class(F.col("size") + F.coalesce(F.octet_length("url"), F.lit(0)), file_bytes))
+    classes = sorted(x[0] for x in rows.select("class").distinct().collect()) or [0]
     firsts = rows.filter(F.col("size") >= REVISIT_BYTES).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("copies"))
     firsts = firsts.filter("copies > 1").select("digest", "first")
+    firsts = materialize(firsts) if len(classes) > 1 else firsts
     rows = rows.join(firsts, "digest", "left").withColumn("refers_to", F.when(F.col("page_id") != F.col("first"), F.col("first")))
     stored = F.col("refers_to").isNull()
     body = F.when(stored, F.col("html")).otherwise("")
@@ -75,7 +92,10 @@ def write(pages: DataFrame, path: str, date: datetime | None = None) -> None:
         F.lit("\r\n"),
         body,
     )
-    rows.select(record).write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", FILE_RECORDS).option("compression", "gzip").text(path)
+    for k in classes:
+        out = rows.filter(F.col("class") == k).select(record).write.mode("error" if k == classes[0] else "append")
+        out = out.option("maxRecordsPerFile", max(1, FILE_RECORDS // CLASS_STEP**k))
+        out.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path)
 
 
 def _page(value: bytes | None) -> int | None:

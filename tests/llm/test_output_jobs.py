@@ -52,6 +52,19 @@ def test_token_files_round_trip(spark):
     assert sorted(map(tuple, found)) == expected
 
 
+def test_token_files_are_bounded_by_bytes(spark):
+    rows = [(k, prose(k, 1 + 400 * (k % 5))) for k in range(60)]
+    path = run_dir(spark, "tokens")
+    token_files.write(documents(spark, rows), path, TOKENIZER, file_bytes=5_000)
+    tokenizer, start = Tokenizer.from_file(TOKENIZER), 0
+    found = token_files.read_index(spark, path).orderBy("doc_id").collect()
+    for (doc, text), x in zip(rows, found, strict=True):
+        assert (x.doc_id, x.start, x.n_tokens) == (doc, start, len(tokenizer.encode(text, add_special_tokens=False).ids) + 1)
+        assert x.offset < 5_000
+        start += x.n_tokens
+    assert len({x.file for x in found}) > 10
+
+
 def test_token_files_of_no_documents_and_damage(spark):
     path = run_dir(spark, "tokens")
     token_files.write(documents(spark, []), path, TOKENIZER)
@@ -78,6 +91,22 @@ def test_archive_round_trip(spark):
     assert sorted(map(tuple, found)) == expected
 
 
+def test_archive_files_are_bounded_by_bytes(spark):
+    """Large pages share a file with few others; copies of one are still found among all."""
+    import gzip
+    from pathlib import Path
+
+    sizes = [10, 900, 900, 5_000, 40_000, 40_000, 300_000, 2_500_000]
+    rows = [(k, f"http://a.example/{k}", chr(97 + k % 16) * sizes[k % 8]) for k in range(64)]
+    path = run_dir(spark, "warc")
+    warc.write(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), path, file_bytes=1_000_000)
+    found = {x.page_id: (x.payload_bytes, x.payload_digest, x.refers_to) for x in warc.read(spark, path).collect()}
+    assert found == {k: (len(text), hashlib.sha256(text.encode()).hexdigest(), k % 16 if k >= 16 and len(text) >= 100 else None) for k, _, text in rows}
+    for file in Path(path.removeprefix("file:")).glob("*.gz"):
+        content = gzip.decompress(file.read_bytes())
+        assert content.count(b"WARC/1.0\r\n") == 1 or sum(len(x) for x in content.split(b"\r\n\r\n")[1::2]) <= 1_000_000
+
+
 def test_pages_that_quote_other_archives(spark):
     # Made-up records as other programs write them; they are text of the pages here.
     quoted = [
