@@ -11,9 +11,9 @@ A record is
 Numbers are little-endian. The masked checksum of data that itself holds checksums stays useful: the CRC is
 rotated right by 15 bits and a constant is added. Spark's text writer puts the
 records into files, so any store that Spark writes to will do, and a task that
-runs again leaves no half file. The files are in the order of the documents: by
-part, then by volume. A task begins a new volume after so many bytes, since a reader
-takes a whole file at a time. The
+runs again leaves no half file. The files are in the order of the documents. A task
+hands over all records of a file as one line of text, so that bytes bound a file and
+not the number of its records: a reader takes a whole file at a time. The
 index has a row per record: its document, file, offset and length, the number of
 its ids and of all ids before it, which is what a shuffled reader needs.
 
@@ -40,8 +40,8 @@ from commerce_lake.llm.textops import Memory, joined, laid, parts, raw
 from commerce_lake.session import materialize
 
 END_ID = 0
-#: Records in one file at most, and bytes after which no other record begins in it.
-FILE_RECORDS, FILE_BYTES = 5_000, 64 << 20
+#: Bytes of a file after which no other record begins in it.
+FILE_BYTES = 16 << 20
 #: Parts of texts that go through the tokenizer at once.
 TOGETHER = 2_000
 _HEAD = struct.Struct("<QI")
@@ -129,6 +129,11 @@ def encoded(texts: pa.Array, definition: str, kind: str, memory: Memory) -> Iter
         yield row, *laid(memory.ids, memory.sizes, places[numbers], borders)
 
 
+def _whole(records: list[bytes]) -> pa.RecordBatch:
+    """A file's content but for its last line feed, which the text writer adds."""
+    return pa.RecordBatch.from_arrays([pa.array([b"\n".join(records)], pa.binary())], ["file"])
+
+
 def write(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID, file_bytes: int = FILE_BYTES) -> None:
     """Write the ids of every whole text to ``path``/records, in ascending order of doc_id.
 
@@ -141,21 +146,23 @@ def write(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID, file
     end, shared = np.array([end_id], kind).tobytes(), docs.sparkSession.sparkContext.broadcast(definition)
 
     def serialize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory, place, written = Memory(kind), 0, 0
+        memory, file, size = Memory(kind), [], 0
         for batch in batches:
             documents = batch.column("doc_id").fill_null(_NO_ID).to_pylist()
             for row, ids, borders in encoded(batch.column("text"), shared.value, kind, memory):
                 spans = zip(documents[row:], borders[:-1].tolist(), borders[1:].tolist())
-                made = [framed(document, ids[low:high].tobytes() + end, kind) for document, low, high in spans]
-                begins = written + np.cumsum([0, *map(len, made)])
-                places = np.arange(place, place + len(made))
-                yield pa.RecordBatch.from_arrays([pa.array(begins[:-1] // file_bytes), pa.array(places), pa.array(made, pa.binary())], ["volume", "place", "record"])
-                place, written = place + len(made), int(begins[-1])
+                for document, low, high in spans:
+                    file.append(framed(document, ids[low:high].tobytes() + end, kind))
+                    size += len(file[-1]) + 1
+                    if size >= file_bytes:
+                        yield _whole(file)
+                        file, size = [], 0
+        if file:
+            yield _whole(file)
 
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    lines = ordered.mapInArrow(serialize, "volume long, place long, record binary").sortWithinPartitions("volume", "place")
-    lines = lines.select("volume", F.col("record").cast("string"))
-    lines.write.partitionBy("volume").option("maxRecordsPerFile", FILE_RECORDS).text(f"{path}/records")
+    files = ordered.mapInArrow(serialize, "file binary").select(F.col("file").cast("string"))
+    files.write.option("maxRecordsPerFile", 1).text(f"{path}/records")
     _write_index(docs.sparkSession, path)
 
 
@@ -184,7 +191,7 @@ def _write_index(spark: SparkSession, path: str) -> None:
     files = spark.read.schema("path string, modificationTime timestamp, length long, content binary").format("binaryFile").load(f"{path}/records")
     kinds = "doc_id long, file string, offset long, length long, n_tokens long, ids_crc32 long"
     found = materialize(files.select("path", "content").mapInArrow(_scan, kinds))
-    place = [F.regexp_extract("file", r"volume=(\d+)/part-(\d+)-.*?(\d+)\.txt$", k).cast("long") for k in (2, 1, 3)]
+    place = [F.regexp_extract("file", r"part-(\d+)-.*?(\d+)\.txt$", k).cast("long") for k in (1, 2)]
     before = Window.rowsBetween(Window.unboundedPreceding, -1)
     totals = found.groupBy("file").agg(F.sum("n_tokens").alias("own"))
     totals = totals.select("file", F.coalesce(F.sum("own").over(before.orderBy(*place)), F.lit(0)).alias("earlier"))
