@@ -34,7 +34,9 @@ FREQUENT_WORDS = 100_000
 #: Longer words are rare and leave the table of words to the tasks.
 WORD_LENGTH = 40
 #: Words whose lattices a task holds at once.
-WORDS_AT_ONCE = 30_000
+WORDS_AT_ONCE = 4_000
+#: Rows, and bytes of their text, that a task encodes at once.
+ROWS_AT_ONCE, BYTES_AT_ONCE = 1_000, 1 << 20
 #: Below this number of words, their edges are folded word by word.
 FEW_WORDS = 50
 _SPACE = "▁"
@@ -208,6 +210,21 @@ class Spelling:
         return [data[low + 1 : high].decode(errors="replace") for low, high in zip(borders[:-1].tolist(), borders[1:].tolist())]
 
 
+def coded(rows: pa.RecordBatch, lattices: Lattices, memory: Memory, spelling: Spelling | None = None) -> Iterator[pa.RecordBatch]:
+    """The rows (doc_id, text, text_crc32) with ids for their text, and with what these stand for if ``spelling`` is given."""
+    text = rows.column("text").cast(pa.large_string())
+    # The model reads every text as if it began with a space.
+    text = pc.if_else(pc.equal(text, ""), text, pc.binary_join_element_wise(pa.scalar("", pa.large_string()), text, pa.scalar(" ", pa.large_string())))
+    for row, distinct, numbers, borders in parts(text, BYTES_AT_ONCE):
+        places = memory.places(distinct, lattices)
+        ids, borders = laid(memory.ids, memory.sizes, places[numbers], borders)
+        part = rows.slice(row, len(borders) - 1)
+        columns = {"doc_id": part.column("doc_id"), "ids": pa.ListArray.from_arrays(borders.astype(np.int32), ids), "text_crc32": part.column("text_crc32")}
+        if spelling:
+            columns["decoded"] = pa.array(spelling.texts(ids, borders), pa.string())
+        yield pa.RecordBatch.from_pydict(columns)
+
+
 def encode(docs: DataFrame, model: str, words: int = FREQUENT_WORDS, decoded: bool = False) -> DataFrame:
     """Per document (doc_id, text): doc_id, ids and the checksum of its text.
 
@@ -216,21 +233,15 @@ def encode(docs: DataFrame, model: str, words: int = FREQUENT_WORDS, decoded: bo
     """
     spelling = Spelling(model) if decoded else None
     shared = docs.sparkSession.sparkContext.broadcast((Lattices(table(model), _bytes_from(model)), lexicon(docs, model, words), spelling))
-    names = ["doc_id", "ids", "text_crc32"] + ["decoded"] * decoded
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattices, frequent, spelling = shared.value
         memory = _known(frequent)
         for batch in batches:
-            text = batch.column("text").cast(pa.large_string())
-            # The model reads every text as if it began with a space.
-            text = pc.if_else(pc.equal(text, ""), text, pc.binary_join_element_wise(pa.scalar("", pa.large_string()), text, pa.scalar(" ", pa.large_string())))
-            for row, distinct, numbers, borders in parts(text):
-                places = memory.places(distinct, lattices)
-                ids, borders = laid(memory.ids, memory.sizes, places[numbers], borders)
-                part = batch.slice(row, len(borders) - 1)
-                columns = [part.column("doc_id"), pa.ListArray.from_arrays(borders.astype(np.int32), ids), part.column("text_crc32")]
-                yield pa.RecordBatch.from_arrays(columns + ([pa.array(spelling.texts(ids, borders), pa.string())] if spelling else []), names)
+            for low in range(0, batch.num_rows, ROWS_AT_ONCE):
+                yield from coded(batch.slice(low, ROWS_AT_ONCE), lattices, memory, spelling)
+                # Arrow would keep what it has freed, and numpy and Spark couldn't use it.
+                pa.default_memory_pool().release_unused()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     fields = f"doc_id {kind}, ids array<int>, text_crc32 long" + ", decoded string" * decoded

@@ -87,13 +87,13 @@ def joined(data: np.ndarray) -> np.ndarray:
     return ends
 
 
-def parts(column: pa.Array) -> Iterator[tuple[int, pa.Array, np.ndarray, np.ndarray]]:
+def parts(column: pa.Array, size: int = PART_BYTES) -> Iterator[tuple[int, pa.Array, np.ndarray, np.ndarray]]:
     """(first row, distinct parts, number of each part, borders) of consecutive rows.
 
     A part begins with a text, and with each space after anything but white space. The
     parts of a row are those between its two borders; null and empty texts have none.
     """
-    for row, data, offsets in slices(column, PART_BYTES):
+    for row, data, offsets in slices(column, size):
         first = data == 0x20
         first[1:] &= ~joined(data)[:-1]
         first[offsets[:-1][offsets[:-1] < offsets[1:]]] = True

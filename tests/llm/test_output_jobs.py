@@ -157,6 +157,27 @@ def test_pieces_equal_the_models_own(spark, frequent):
     assert found == {k: (own.encode(text or ""), text or "") for k, text in rows}
 
 
+def test_pieces_of_a_large_batch_take_little_memory():
+    """What a task holds doesn't follow the size of its batch or its number of new words."""
+    import tracemalloc
+
+    import sentencepiece
+
+    texts = [" ".join(f"{hash((k, j)) % 10**12:x}" for j in range(700)) for k in range(1_000)]
+    rows = pa.RecordBatch.from_pydict({"doc_id": pa.array(range(1_000)), "text": pa.array(texts), "text_crc32": pa.array([0] * 1_000)})
+    own = sentencepiece.SentencePieceProcessor(model_file=PIECES)
+    lattices, memory = pieces.Lattices(pieces.table(PIECES), own.piece_to_id("<0x00>")), Memory("<i4")
+    tracemalloc.start()
+    try:
+        found = [(part.column("doc_id")[0].as_py(), part.column("ids")[0].as_py(), part.num_rows) for part in pieces.coded(rows, lattices, memory)]
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sum(x[2] for x in found) == 1_000
+    assert all(ids == own.encode(texts[k]) for k, ids, _ in found)
+    assert most < 80 << 20, most
+
+
 @pytest.mark.parametrize("most", [0, 60, 1 << 20])
 def test_memory_encodes_only_what_it_does_not_know(most):
     asked = []
